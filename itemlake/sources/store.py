@@ -84,7 +84,15 @@ def lines_of(spark, root, exports: DataFrame) -> DataFrame:
     against a small side that Spark broadcasts when its size allows.
     """
     ex = exports.select("export_id", "encoding")
-    return item_lines(spark, root).join(ex, "export_id")
+    lines = item_lines(spark, root)
+    out = lines.join(ex, "export_id")
+    # Parsing is CPU-bound Python: when the dump has fewer splits than the
+    # cluster has cores (a few large files), spread the selected lines first.
+    # Large dumps already have far more splits than cores and are not shuffled.
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
 
 
 def lines_with_encoding(spark, root) -> DataFrame:
