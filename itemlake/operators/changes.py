@@ -201,3 +201,70 @@ def current_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
                     F.when(~touched, F.col("s.snap.line_id")).alias("line_id"),
                     F.when(touched, F.col("c.last.seq")).alias("seq"),
                     nodes.alias("nodes")))
+
+
+# Reference SQL (DuckDB dialect, over the store tables registered as views)
+# stating what the change-feed reports return; tests compare the reports
+# with these.
+
+DISTINCT_CHANGES_SQL = """
+SELECT change_id, any_value(table_id) AS table_id, any_value(seq) AS seq, any_value(op) AS op,
+       any_value(pk) AS pk, any_value(sk) AS sk, any_value(changed_at) AS changed_at,
+       any_value(arrived_at) AS arrived_at, count(*) AS n_copies
+FROM item_changes GROUP BY change_id"""
+
+DEDUPE_CHANGE_EVENTS_SQL = DISTINCT_CHANGES_SQL
+
+CURRENT_STATE_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL})
+SELECT table_id, pk, sk, arg_max(op, seq) AS last_op, max(seq) AS last_seq,
+       arg_max(changed_at, seq) AS last_changed_at, arg_max(op, seq) <> 'REMOVE' AS alive,
+       count(*) AS n_changes
+FROM d GROUP BY table_id, pk, sk"""
+
+POINT_IN_TIME_STATE_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL}),
+l AS (SELECT table_id, pk, sk, arg_max(op, seq) AS op, max(seq) AS seq,
+             arg_max(changed_at, seq) AS changed_at
+      FROM d WHERE changed_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'
+      GROUP BY table_id, pk, sk)
+SELECT table_id, pk, sk, seq, changed_at FROM l WHERE op <> 'REMOVE'"""
+
+ITEM_VERSION_HISTORY_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL})
+SELECT seq, table_id, pk, sk, op, changed_at AS valid_from,
+       lead(changed_at) OVER w AS valid_to, lead(seq) OVER w IS NULL AS is_current,
+       op = 'REMOVE' AS is_deleted
+FROM d WINDOW w AS (PARTITION BY table_id, pk, sk ORDER BY seq)"""
+
+LATE_CHANGE_REPORT_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL}),
+x AS (SELECT table_id, (epoch_us(arrived_at) - epoch_us(changed_at)) / 1e6 AS delay FROM d)
+SELECT table_id, count(*) AS n_changes, count(*) FILTER (WHERE delay > 3600) AS n_late,
+       (count(*) FILTER (WHERE delay > 3600)) / count(*) AS share_late,
+       max(delay) AS max_delay_s
+FROM x GROUP BY table_id"""
+
+OUT_OF_ORDER_CHANGES_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL})
+SELECT a.seq, a.table_id, a.pk, a.sk, a.arrived_at, max(b.seq) AS overtaken_by
+FROM d a JOIN d b
+  ON a.table_id = b.table_id AND a.pk = b.pk AND a.sk IS NOT DISTINCT FROM b.sk
+ AND b.seq > a.seq AND b.arrived_at < a.arrived_at
+GROUP BY a.seq, a.table_id, a.pk, a.sk, a.arrived_at"""
+
+HOTTEST_CHANGED_KEYS_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL}),
+c AS (SELECT table_id, pk, sk, count(*) AS n_changes FROM d GROUP BY table_id, pk, sk)
+SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, table_id, pk, sk NULLS FIRST) AS INTEGER)
+       AS rank, table_id, pk, sk, n_changes
+FROM c ORDER BY rank LIMIT 10"""
+
+DAILY_CHANGE_SUMMARY_SQL = f"""
+WITH d AS ({DISTINCT_CHANGES_SQL})
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, table_id,
+       count(*) FILTER (WHERE op = 'INSERT') AS n_insert,
+       count(*) FILTER (WHERE op = 'MODIFY') AS n_modify,
+       count(*) FILTER (WHERE op = 'REMOVE') AS n_remove,
+       count(DISTINCT (pk, sk)) AS n_keys
+FROM d GROUP BY ALL"""

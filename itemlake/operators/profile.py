@@ -324,7 +324,7 @@ def sampled_profile(spark: SparkSession, root: str, fraction: float = 0.1,
                     F.lit(fraction).alias("fraction"))
 
 
-def crawl_table(spark: SparkSession, root: str, table_id: int, view_name: str | None = None
+def crawl_table(spark: SparkSession, root: str, table_id: int = 103, view_name: str | None = None
                 ) -> DataFrame:
     """Discovers one table's schema and registers its snapshot as a source
     view with one column per top-level path. Returns the schema rows (path,

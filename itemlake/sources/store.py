@@ -8,12 +8,17 @@ here collects data to the driver except the tag table, whose size is checked.
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemlake.functions import itemjson
 
+# The parser travels with the job, so Python workers need only PySpark and
+# PyArrow, not this package.
+cloudpickle.register_pickle_by_value(itemjson)
+
 STORE_TABLES = ("source_tables", "export_runs", "item_lines", "item_changes",
                 "tag_codes", "target_columns")
 
@@ -143,12 +148,13 @@ def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
     out_schema = parsed_schema(T.StructType(keep))
     keep_names = [f.name for f in keep]
     parsed_arrow_fields = itemjson.PARSED_FIELDS
+    parse_line = itemjson.parse_line
 
     def run(batches):
         for b in batches:
             texts = b.column("__text").to_pylist()
             flags = b.column("__tagged").to_pylist()
-            results = [itemjson.parse_line(t, bool(f), tags, nodes, plain, canon)
+            results = [parse_line(t, bool(f), tags, nodes, plain, canon)
                        for t, f in zip(texts, flags)]
             cols = [b.column(n) for n in keep_names]
             fields = [b.schema.field(n) for n in keep_names]
