@@ -54,9 +54,10 @@ def declarations(spark: SparkSession, root: str, table_id: int | None = None) ->
     return out
 
 
-def mapped_columns(decls: list[Declaration], nodes: Column = F.col("nodes")) -> list[Column]:
+def mapped_columns(decls: list[Declaration], nodes: Column | None = None) -> list[Column]:
     """One Column per declaration: the value at its source path cast to its
     type, named by its target name."""
+    nodes = F.col("nodes") if nodes is None else nodes
     return [casts.cast_node(casts.node_at(nodes, d.source_path), d.data_type, nodes)
             .alias(d.target_name) for d in decls]
 
@@ -226,10 +227,9 @@ def validate_target_declarations(spark: SparkSession, root: str) -> DataFrame:
     return unknown.unionByName(dup).unionByName(absent).unionByName(bad_ord)
 
 
-_INFERRED_FAMILY = (F.when(F.col("inferred_type").isin("bigint", "double")
-                           | F.col("inferred_type").startswith("decimal"), F.lit("number"))
-                    .when(F.col("inferred_type").isin("string", "boolean", "binary", "struct", "array"),
-                          F.col("inferred_type")))
+def _inferred_family(t: Column) -> Column:
+    return (F.when(t.isin("bigint", "double") | t.startswith("decimal"), F.lit("number"))
+            .when(t.isin("string", "boolean", "binary", "struct", "array"), t))
 
 
 def declared_vs_inferred_types(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +240,7 @@ def declared_vs_inferred_types(spark: SparkSession, root: str) -> DataFrame:
     inf = profile.infer(profile.profile(scan.valid_snapshot_items(spark, root, canon=False)))
     inf = inf.select("table_id", F.col("path").alias("profile_path"), F.col("type").alias("inferred_type"))
     j = dd.join(inf, ["table_id", "profile_path"], "left")
-    fam = _INFERRED_FAMILY
+    fam = _inferred_family(F.col("inferred_type"))
     same = F.when(F.col("family").isNotNull() & fam.isNotNull(), F.col("family") == fam)
     return j.select("column_id", "table_id", F.col("target_type").alias("declared_type"),
                     "inferred_type", same.alias("same_family"))
