@@ -283,7 +283,7 @@ def top_values_per_path(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return ranked.select("table_id", "path", "rank", "value", "n_items")
 
 
-def distinct_values_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def distinct_values_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct values of each top-level path per table (strings,
     numbers and booleans; a value is its kind and text), by HyperLogLog++."""
     items = scan.valid_snapshot_items(spark, root, canon=False)

@@ -223,7 +223,7 @@ def _key_sketch(rsd: float):
     return F.approx_count_distinct(F.struct("pk", "sk"), rsd).cast("double").alias("approx_keys")
 
 
-def daily_key_estimates(feed: DataFrame, rsd: float = 0.02, lateness_days: int = 3) -> DataFrame:
+def daily_key_estimates(feed: DataFrame, rsd: float = 0.01, lateness_days: int = 3) -> DataFrame:
     """Estimated distinct keys changed per UTC day and table (HyperLogLog++
     state per open day window; the watermark bounds the open windows)."""
     return (feed.withWatermark("changed_at", f"{lateness_days} days")
@@ -232,7 +232,7 @@ def daily_key_estimates(feed: DataFrame, rsd: float = 0.02, lateness_days: int =
             .select(changes.utc_day(F.col("w.start")).alias("day"), "table_id", "approx_keys"))
 
 
-def daily_key_estimates_batch(feed: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_key_estimates_batch(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (feed.groupBy(changes.utc_day(F.col("changed_at")).alias("day"), "table_id")
             .agg(_key_sketch(rsd)))
 
