@@ -175,7 +175,8 @@ def current_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
             .groupBy(*KEY).agg(F.max_by(F.struct("line_id", "nodes"), "line_id").alias("snap")))
     ch = applicable_changes(spark, root, with_image=True).where(F.col("table_id") == F.lit(table_id))
     upserts = ch.where(F.col("op").isin("INSERT", "MODIFY"))
-    parsed = store.parse_text(upserts, tags, text_col="new_image", tagged=True, canon=False)
+    parsed = store.parse_text(upserts.select(*KEY, "seq", "new_image"), tags, text_col="new_image",
+                              tagged=True, canon=False, keep_text=False)
     good = parsed.where(F.col("status") == "ok").select(*KEY, "seq", "nodes")
     per_key = (ch.select(*KEY, "seq", "op", F.lit(None).cast(good.schema["nodes"].dataType).alias("nodes"),
                          F.lit(False).alias("good"))

@@ -314,8 +314,10 @@ def sampled_profile(spark: SparkSession, root: str, fraction: float = 0.1,
     """
     tags = store.tag_table(spark, root)
     lines = store.lines_of(spark, root, store.snapshot_exports(spark, root))
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    items = store.parse_text(sample, tags, canon=False).where(F.col("status") == "ok")
+    sample = (lines.select("line_id", "table_id", "encoding", "line")
+              .sample(withReplacement=False, fraction=fraction, seed=seed))
+    items = (store.parse_text(sample, tags, canon=False, keep_text=False)
+             .where(F.col("status") == "ok"))
     p = profile(items)
     return p.select("table_id", "path", "kind",
                     F.col("n_items").alias("n_sampled"),

@@ -14,16 +14,20 @@ from itemlake.sources import store
 
 
 def parsed_lines(spark: SparkSession, root: str, exports: DataFrame | None = None, *,
-                 nodes: bool = True, plain: bool = False, canon: bool = True) -> DataFrame:
+                 nodes: bool = True, plain: bool = False, canon: bool = True,
+                 keep_line: bool = False) -> DataFrame:
     """Dump lines of ``exports`` (all exports when None), parsed.
 
-    Columns: line_id, export_id, table_id, file_name, line_no, line, encoding,
-    scan_status, status, n_attributes, canon, plain, nodes.
+    Columns: line_id, export_id, table_id, encoding, line_bytes (UTF-8 length
+    of the line), the line itself with ``keep_line``, then scan_status,
+    status, n_attributes, canon, plain and nodes.
     """
     tags = store.tag_table(spark, root)
     lines = (store.lines_with_encoding(spark, root) if exports is None
              else store.lines_of(spark, root, exports))
-    return store.parse_text(lines, tags, nodes=nodes, plain=plain, canon=canon)
+    lines = lines.select("line_id", "export_id", "table_id", "encoding",
+                         F.octet_length("line").cast("long").alias("line_bytes"), "line")
+    return store.parse_text(lines, tags, nodes=nodes, plain=plain, canon=canon, keep_text=keep_line)
 
 
 def snapshot_items(spark: SparkSession, root: str, **kw) -> DataFrame:
@@ -41,7 +45,7 @@ def scan_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per dump line: whether it is one JSON object with no repeated
     member name, its number of top-level members, and its text when corrupt.
     The typed encoding is not checked here."""
-    p = parsed_lines(spark, root, nodes=False, canon=False)
+    p = parsed_lines(spark, root, nodes=False, canon=False, keep_line=True)
     valid = F.col("scan_status") == "ok"
     return p.select(
         "line_id", "table_id", "export_id",
@@ -60,7 +64,7 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def quarantine_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every dump line that cannot become an item, with its reason and text."""
-    return quarantine(parsed_lines(spark, root, nodes=False, canon=False))
+    return quarantine(parsed_lines(spark, root, nodes=False, canon=False, keep_line=True))
 
 
 def corrupt_line_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +108,7 @@ def item_size_stats(spark: SparkSession, root: str) -> DataFrame:
     """Item sizes per table: count, total, average and largest UTF-8 byte
     length of the valid snapshot lines, and how many exceed 16 KiB."""
     items = valid_snapshot_items(spark, root, nodes=False, canon=False)
-    size = F.octet_length("line").cast("long")
+    size = F.col("line_bytes")
     return (items.groupBy("table_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.sum(size).alias("total_bytes"),

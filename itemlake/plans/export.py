@@ -60,7 +60,7 @@ def stage_lines(spark: SparkSession, root: str, exports: DataFrame, *, canon: bo
     discovery and projection all read the parsed rows instead of parsing
     again, and a lost executor recomputes from the staged files."""
     path = f"{catalog.checkpoint_root(spark)}/parsed-{catalog.new_run_id()}"
-    parsed = scan.parsed_lines(spark, root, exports, canon=canon).drop("plain")
+    parsed = scan.parsed_lines(spark, root, exports, canon=canon, keep_line=True).drop("plain")
     parsed.write.partitionBy("table_id").parquet(path)
     return spark.read.schema(parsed.schema).parquet(path)
 

@@ -131,20 +131,23 @@ def parsed_schema(extra: T.StructType) -> T.StructType:
 
 def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
                tagged: Column | bool | None = None, *, nodes: bool = True,
-               plain: bool = False, canon: bool = True) -> DataFrame:
+               plain: bool = False, canon: bool = True, keep_text: bool = True) -> DataFrame:
     """Adds the parse result of ``text_col`` to every row of ``df``.
 
     ``tagged`` says which rows use the typed encoding: a boolean Column, a
     constant, or None to use ``encoding == 'tagged'``. The other columns pass
-    through unchanged. Runs as an Arrow-batched map over partitions, so it is
-    narrow: no shuffle, and it stays within the input's partitioning.
+    through unchanged, and the text itself only with ``keep_text``: a Python
+    stage is opaque to column pruning, so callers select what they need
+    before it. Runs as an Arrow-batched map over partitions: narrow, no
+    shuffle.
     """
     if tagged is None:
         tagged = F.col("encoding") == F.lit("tagged")
     elif isinstance(tagged, bool):
         tagged = F.lit(tagged)
-    src = df.withColumn("__tagged", tagged.cast("boolean")).withColumn("__text", F.col(text_col))
-    keep = [f for f in src.schema.fields if f.name not in ("__tagged", "__text")]
+    src = df.withColumn("__tagged", tagged.cast("boolean"))
+    keep = [f for f in src.schema.fields
+            if f.name != "__tagged" and (keep_text or f.name != text_col)]
     out_schema = parsed_schema(T.StructType(keep))
     keep_names = [f.name for f in keep]
     parsed_arrow_fields = itemjson.PARSED_FIELDS
@@ -152,7 +155,7 @@ def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
 
     def run(batches):
         for b in batches:
-            texts = b.column("__text").to_pylist()
+            texts = b.column(text_col).to_pylist()
             flags = b.column("__tagged").to_pylist()
             results = [parse_line(t, bool(f), tags, nodes, plain, canon)
                        for t, f in zip(texts, flags)]
@@ -163,4 +166,4 @@ def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
                 fields.append(pa.field(name, typ))
             yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(fields))
 
-    return src.select(*keep_names, "__tagged", "__text").mapInArrow(run, out_schema)
+    return src.mapInArrow(run, out_schema)

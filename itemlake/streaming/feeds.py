@@ -68,7 +68,8 @@ def run_item_lines_to_table(spark: SparkSession, source: str, tags: dict[str, st
     lines = stream_source(spark, source, store.item_lines(spark, os.path.dirname(source)).schema
                           if source.endswith(".parquet") else spark.read.parquet(source).schema)
     tagged = F.lit(False) if encoding_of is None else encoding_of
-    parsed = store.parse_text(lines, tags, tagged=tagged, nodes=False, canon=False)
+    parsed = store.parse_text(lines.select("line_id", "export_id", "table_id", "line"), tags,
+                              tagged=tagged, nodes=False, canon=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -271,7 +272,7 @@ def run_first_seen_attributes(spark: SparkSession, root: str, source: str, out:
             .dropDuplicates(["change_id", "arrived_at"]))
     parsed = store.parse_text(feed.select("change_id", "table_id", "seq", "changed_at", "arrived_at",
                                           "new_image"),
-                              tags, text_col="new_image", tagged=True, canon=False)
+                              tags, text_col="new_image", tagged=True, canon=False, keep_text=False)
     attrs = (parsed.where(F.col("status") == "ok")
              .select("table_id", "seq", "changed_at",
                      F.explode(F.array_distinct(F.transform(
