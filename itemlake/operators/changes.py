@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemlake.operators import keys as keys_mod
-from itemlake.operators import scan
+from itemlake.operators import ordered, scan
 from itemlake.sources import store
 
 KEY = ["table_id", "pk", "sk"]
@@ -76,13 +76,17 @@ def point_in_time_state(spark: SparkSession, root: str,
 
 def item_version_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per change with the span in which that version held: until the
-    key's next change by seq."""
-    w = Window.partitionBy(*KEY).orderBy("seq")
-    nxt = F.lead("changed_at").over(w)
-    return (distinct_changes(spark, root)
-            .select("seq", *KEY, "op", F.col("changed_at").alias("valid_from"),
-                    nxt.alias("valid_to"), F.lead("seq").over(w).isNull().alias("is_current"),
-                    (F.col("op") == "REMOVE").alias("is_deleted")))
+    key's next change by seq.
+
+    The next change is found within chunks of each key's seq range, so a key
+    that changes far more often than the others is split over many tasks.
+    """
+    ch = distinct_changes(spark, root).select("seq", *KEY, "op", "changed_at")
+    nxt = ordered.with_next(ch, KEY, F.col("seq"), ["changed_at"])
+    return nxt.select("seq", *KEY, "op", F.col("changed_at").alias("valid_from"),
+                      F.col("next_changed_at").alias("valid_to"),
+                      F.col("next_order").isNull().alias("is_current"),
+                      (F.col("op") == "REMOVE").alias("is_deleted"))
 
 
 def late_change_report(spark: SparkSession, root: str, late_after_s: float = 3600.0) -> DataFrame:
@@ -100,13 +104,15 @@ def late_change_report(spark: SparkSession, root: str, late_after_s: float = 360
 
 def out_of_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes that reached the feed after a later change (higher seq) of the
-    same key, with the highest seq among those that overtook them."""
-    arrived = F.unix_micros("arrived_at")
-    w = (Window.partitionBy(*KEY).orderBy(arrived)
-         .rangeBetween(Window.unboundedPreceding, -1))
-    return (distinct_changes(spark, root)
-            .withColumn("before", F.max("seq").over(w))
-            .where(F.col("before") > F.col("seq"))
+    same key, with the highest seq among those that overtook them.
+
+    The running maximum of seq by arrival is computed within chunks of each
+    key's arrival range and carried across chunks, so a hot key is split over
+    many tasks.
+    """
+    ch = distinct_changes(spark, root).select("seq", *KEY, "arrived_at")
+    before = ordered.with_max_before(ch, KEY, F.unix_micros("arrived_at"), "seq", "before")
+    return (before.where(F.col("before") > F.col("seq"))
             .select("seq", *KEY, "arrived_at", F.col("before").alias("overtaken_by")))
 
 
