@@ -324,23 +324,3 @@ def sampled_profile(spark: SparkSession, root: str, fraction: float = 0.1,
                     F.round(F.col("n_items") / F.lit(fraction)).cast("long").alias("est_items"),
                     "n_spellings", "max_int_digits", "max_scale",
                     F.lit(fraction).alias("fraction"))
-
-
-def crawl_table(spark: SparkSession, root: str, table_id: int = 103, view_name: str | None = None
-                ) -> DataFrame:
-    """Discovers one table's schema and registers its snapshot as a source
-    view with one column per top-level path. Returns the schema rows (path,
-    type, is_choice, ordinal). An empty snapshot registers nothing."""
-    from itemlake.plans import source_view
-    items = (scan.valid_snapshot_items(spark, root, canon=False)
-             .where(F.col("table_id") == F.lit(table_id)))
-    inf = infer(profile(items)).cache()
-    schema_rows = inf.select("path", "type", "is_choice", "depth").collect() \
-        if inf.limit(source_view.MAX_COLUMNS + 1).count() <= source_view.MAX_COLUMNS \
-        else source_view.too_wide(table_id)
-    if schema_rows:
-        name = view_name or source_view.default_view_name(spark, root, table_id)
-        source_view.register(items, [r for r in schema_rows if r["depth"] == 1], name)
-    w = Window.orderBy("path")
-    return inf.select("path", "type", "is_choice",
-                      F.row_number().over(w).cast("int").alias("ordinal"))

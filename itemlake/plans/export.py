@@ -122,11 +122,6 @@ def _typed(n: Column, type_text: str) -> Column:
     return F.when(k == "number", t.try_cast(type_text))
 
 
-# Member of a choice struct for each family, and its type.
-CHOICE_MEMBERS = {"boolean": "boolean", "number": "double", "string": "string",
-                  "binary": "binary", "map": "string", "list": "string"}
-
-
 def _choice_struct(n: Column, families: list[str]) -> Column:
     k, t = n["kind"], n["text"]
     members = []
@@ -383,7 +378,7 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
     """
     db = db or catalog.database(spark)
     parsed = stage_lines(spark, root, store.snapshot_exports(spark, root))
-    outcome = plan_all(spark, root, parsed).cache()
+    outcome = plan_all(spark, root, parsed)
     todo = outcome.where(F.col("status") == "exported").select("table_id", "target_name").collect()
     key = run_key(spark, root, policy, how) if resume else None
     done = _finished(spark, key) if resume else {}

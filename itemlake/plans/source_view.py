@@ -3,10 +3,11 @@ top-level attribute path, as a crawler would."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemlake.functions import names
+from itemlake.operators import profile
 from itemlake.sources import store
 
 # The widest schema brought to the driver; items that use data values as
@@ -76,3 +77,29 @@ def register(items: DataFrame, top_rows, view_name: str) -> DataFrame:
     view = items.select(*cols)
     view.createOrReplaceTempView(view_name)
     return view
+
+
+def crawl_table(spark: SparkSession, root: str, table_id: int = 103,
+                view_name: str | None = None) -> DataFrame:
+    """Discovers one table's schema over all valid items of its snapshot and
+    registers the snapshot as a source view (``src_<published name>`` unless
+    named), replacing an earlier view of the table. Returns one row per path
+    at any depth: path, type, is_choice and its ordinal in code-point order.
+    An empty snapshot registers nothing.
+
+    The snapshot is parsed once into a staged table; discovery, the schema
+    brought to the driver (bounded by ``MAX_COLUMNS``) and the view all read
+    the staged rows.
+    """
+    from itemlake.plans import export
+    exports = store.snapshot_exports(spark, root).where(F.col("table_id") == F.lit(table_id))
+    items = export.stage_lines(spark, root, exports).where(F.col("status") == "ok")
+    inf = profile.infer(profile.profile(items))
+    rows = inf.select("path", "type", "is_choice", "depth").limit(MAX_COLUMNS + 1).collect()
+    if len(rows) > MAX_COLUMNS:
+        too_wide(table_id)
+    if rows:
+        register(items, [r for r in rows if r["depth"] == 1],
+                 view_name or default_view_name(spark, root, table_id))
+    return inf.select("path", "type", "is_choice",
+                      F.row_number().over(Window.orderBy("path")).cast("int").alias("ordinal"))
