@@ -244,3 +244,84 @@ def declared_vs_inferred_types(spark: SparkSession, root: str) -> DataFrame:
     same = F.when(F.col("family").isNotNull() & fam.isNotNull(), F.col("family") == fam)
     return j.select("column_id", "table_id", F.col("target_type").alias("declared_type"),
                     "inferred_type", same.alias("same_family"))
+
+
+def name_token(name: Column) -> Column:
+    """The last word of a camelCase or snake_case name, lower-cased:
+    createdAt and shipped_at both give ``at``."""
+    return F.lower(F.regexp_extract(name, r"([A-Z][a-z0-9]*|[a-z0-9]+)$", 1))
+
+
+def default_target_type(inferred: Column) -> Column:
+    """The declared type an inferred type maps to when nothing is learned:
+    itself, with maps published as JSON text and lists as string arrays."""
+    return (F.when(inferred == "struct", F.lit("string"))
+            .when(inferred == "array", F.lit("array<string>"))
+            .otherwise(inferred))
+
+
+def type_class(inferred: Column) -> Column:
+    """An inferred type without its parameters: decimal(7,2) gives decimal."""
+    return F.regexp_replace(inferred, r"\(.*\)$", "")
+
+
+def learn_target_types(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From declared examples (inferred_type, token, declared_type): the most
+    frequent declared type per (inferred type class, name token), and per
+    class alone; ties go to the smaller type text."""
+    examples = examples.withColumn("inferred_type", type_class(F.col("inferred_type")))
+    counts = examples.groupBy("inferred_type", "token", "declared_type").agg(F.count(F.lit(1)).alias("n"))
+    pick = F.min_by(F.struct("declared_type", "n"), F.struct((-F.col("n")).alias("neg"), "declared_type"))
+    by_both = counts.groupBy("inferred_type", "token").agg(pick.alias("b"))
+    per_type = (counts.groupBy("inferred_type", "declared_type").agg(F.sum("n").alias("n"))
+                .groupBy("inferred_type").agg(pick.alias("t")))
+    return by_both, per_type
+
+
+def suggest_for(targets: DataFrame, examples: DataFrame) -> DataFrame:
+    """Suggested declared types for ``targets`` (rows with inferred_type and
+    token) learned from ``examples``: by type and name token, else by type,
+    else the default mapping. Adds suggested_type, basis and support."""
+    by_both, per_type = learn_target_types(examples)
+    t = targets.withColumn("__class", type_class(F.col("inferred_type")))
+    j = (t.join(by_both.withColumnRenamed("inferred_type", "__class"), ["__class", "token"], "left")
+         .join(per_type.withColumnRenamed("inferred_type", "__class"), "__class", "left"))
+    return j.select(
+        *targets.columns,
+        F.coalesce("b.declared_type", "t.declared_type", default_target_type(F.col("inferred_type")))
+        .alias("suggested_type"),
+        F.when(F.col("b").isNotNull(), F.lit("type_and_name"))
+        .when(F.col("t").isNotNull(), F.lit("type")).otherwise(F.lit("default")).alias("basis"),
+        F.coalesce("b.n", "t.n", F.lit(0)).alias("support"))
+
+
+def declared_examples(spark: SparkSession, root: str, inf: DataFrame) -> DataFrame:
+    """Declared columns with a known type joined to the inferred type of their
+    source path: table_id, inferred_type, token, declared_type."""
+    dd = declarations_frame(spark, declarations(spark, root)).where("known")
+    last = F.element_at(F.split("source_path", r"\."), -1)
+    return (dd.join(inf.select("table_id", F.col("path").alias("profile_path"), F.col("type")
+                               .alias("inferred_type")), ["table_id", "profile_path"])
+            .select("table_id", "inferred_type", name_token(last).alias("token"),
+                    F.col("target_type").alias("declared_type")))
+
+
+def suggest_target_types(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed declared types for the top-level attributes of tables that
+    have no declarations, learned from the tables that do: the declared type
+    most often given to attributes of the same inferred type and the same
+    last name word."""
+    items = scan.valid_snapshot_items(spark, root, canon=False)
+    inf = profile.infer(profile.profile(items))
+    examples = declared_examples(spark, root, inf)
+    declared_tables = store.target_columns(spark, root).select("table_id").distinct()
+    n = F.col("n")
+    spelling = (profile.top_level_nodes(items, "table_id")
+                .groupBy("table_id", n["ppath"].alias("path")).agg(F.min(n["name"]).alias("name")))
+    targets = (inf.where(F.col("depth") == 1)
+               .join(declared_tables, "table_id", "left_anti")
+               .join(spelling, ["table_id", "path"])
+               .select("table_id", "path", F.col("type").alias("inferred_type"),
+                       name_token(F.col("name")).alias("token")))
+    return suggest_for(targets, examples.drop("table_id")).select(
+        "table_id", "path", "inferred_type", "suggested_type", "basis", "support")
