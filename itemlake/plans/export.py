@@ -81,20 +81,32 @@ def write_quarantine(parsed: DataFrame, target: str) -> str:
     return path
 
 
-def discovered_schema(valid: DataFrame, max_columns: int = source_view.MAX_COLUMNS) -> list[dict]:
-    """Inferred schema rows of one table (path, type, is_choice, families,
-    depth, spellings), brought to the driver with a bound on their number."""
+def discovered_schemas(valid: DataFrame, n_tables: int = 1,
+                       max_columns: int = source_view.MAX_COLUMNS) -> dict[int, list[dict]]:
+    """Inferred schema rows per table (path, type, is_choice, families,
+    depth, spellings) from one aggregation pass over ``valid``, brought to the
+    driver with a bound of ``max_columns`` paths per table."""
     inf = profile.infer(profile.profile(valid))
     n = F.col("n")
     spell = (profile.top_level_nodes(valid, "table_id")
-             .groupBy(n["ppath"].alias("path"))
+             .groupBy("table_id", n["ppath"].alias("path"))
              .agg(F.array_sort(F.collect_set(n["name"])).alias("spellings")))
-    rows = (inf.join(spell, "path", "left")
-            .select("path", "type", "is_choice", "families", "depth", "spellings")
-            .limit(max_columns + 1).collect())
-    if len(rows) > max_columns:
-        raise ValueError(f"more than {max_columns} attribute paths")
-    return [r.asDict() for r in rows]
+    limit = max_columns * max(1, n_tables)
+    rows = (inf.join(spell, ["table_id", "path"], "left")
+            .select("table_id", "path", "type", "is_choice", "families", "depth", "spellings")
+            .limit(limit + 1).collect())
+    out: dict[int, list[dict]] = {}
+    for r in rows:
+        out.setdefault(r["table_id"], []).append(r.asDict())
+    if len(rows) > limit or any(len(v) > max_columns for v in out.values()):
+        raise ValueError(f"more than {max_columns} attribute paths in a table")
+    return out
+
+
+def discovered_schema(valid: DataFrame, max_columns: int = source_view.MAX_COLUMNS) -> list[dict]:
+    """Inferred schema rows of one table's valid items."""
+    schemas = discovered_schemas(valid, 1, max_columns)
+    return next(iter(schemas.values()), [])
 
 
 def _top_candidates(path: str, policy: str) -> Column:
@@ -387,16 +399,21 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
             cols = spark.read.parquet(rec["location"]).schema
             catalog.replace_external_table(spark, db, rec["target_name"], cols, rec["location"])
 
+    pending = [r for r in todo if r["table_id"] not in done]
+    # Discovery of every pending table in one aggregation pass.
+    ids = [r["table_id"] for r in pending]
+    schemas = discovered_schemas(parsed.where((F.col("status") == "ok") & F.col("table_id").isin(ids)),
+                                 len(ids)) if ids else {}
+
     def one(row):
         valid = parsed.where((F.col("table_id") == F.lit(row["table_id"])) & (F.col("status") == "ok"))
-        schema = discovered_schema(valid)
-        table, rows, _ = export_discovered(valid, row["target_name"], schema, policy=policy, how=how, db=db)
+        table, rows, _ = export_discovered(valid, row["target_name"], schemas[row["table_id"]],
+                                           policy=policy, how=how, db=db)
         if resume:
             _mark_finished(spark, key, row["table_id"], row["target_name"],
                            catalog.table_location(spark, row["target_name"], db), rows)
         return rows
 
-    pending = [r for r in todo if r["table_id"] not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
         for r in pending:

@@ -1,8 +1,9 @@
 """Reading a key-value store's exports: tables, export runs, dump lines and
 change feed, and turning dump lines into parsed items.
 
-All readers take the folder that holds the store's Parquet tables. Nothing
-here collects data to the driver except the tag table, whose size is checked.
+All readers take the folder that holds the store's Parquet tables. Only
+metadata reaches the driver, with checked sizes: the tag table and the ids of
+the exports a job reads.
 """
 
 from __future__ import annotations
@@ -82,15 +83,24 @@ def previous_exports(spark, root) -> DataFrame:
             .select("table_id", "export_id", "started_at", "encoding"))
 
 
+# Export ids brought to the driver to filter the dump scan; export runs are
+# metadata, one row per export, far below this.
+MAX_EXPORT_IDS = 100000
+
+
 def lines_of(spark, root, exports: DataFrame) -> DataFrame:
     """Dump lines of the given exports, with the export's encoding.
 
-    ``exports`` is a per-export frame (one row per export), so the join is
-    against a small side that Spark broadcasts when its size allows.
+    The export ids go into the scan as a literal filter, which Parquet uses
+    to skip row groups (and a dump partitioned by export to skip folders);
+    the encoding comes from a join with the one-row-per-export frame.
     """
     ex = exports.select("export_id", "encoding")
+    ids = [r[0] for r in ex.select("export_id").distinct().limit(MAX_EXPORT_IDS + 1).collect()]
+    if len(ids) > MAX_EXPORT_IDS:
+        raise ValueError(f"more than {MAX_EXPORT_IDS} exports selected")
     lines = item_lines(spark, root)
-    out = lines.join(ex, "export_id")
+    out = lines.where(F.col("export_id").isin(ids)).join(ex, "export_id")
     # Parsing is CPU-bound Python: when the dump has fewer splits than the
     # cluster has cores (a few large files), spread the selected lines first.
     # Large dumps already have far more splits than cores and are not shuffled.
