@@ -175,8 +175,7 @@ def current_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
     key's last removal, else the snapshot line when no removal was taken.
     """
     tags = store.tag_table(spark, root)
-    items = (scan.valid_snapshot_items(spark, root, canon=False)
-             .where(F.col("table_id") == F.lit(table_id)))
+    items = scan.valid_snapshot_items(spark, root, [table_id], canon=False)
     snap = (keys_mod.with_keys(spark, root, items)
             .groupBy(*KEY).agg(F.max_by(F.struct("line_id", "nodes"), "line_id").alias("snap")))
     ch = applicable_changes(spark, root, with_image=True).where(F.col("table_id") == F.lit(table_id))

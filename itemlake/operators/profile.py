@@ -139,7 +139,7 @@ def schema_drift_between_exports(spark: SparkSession, root: str) -> DataFrame:
 def attribute_fill_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often each path reached through maps alone is present, and present
     with a non-null value, per table."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     per_table = items.groupBy("table_id").agg(F.count(F.lit(1)).alias("n_items"))
     n = F.col("n")
     fill = (nodes_of(items, "table_id")
@@ -156,7 +156,7 @@ def choice_examples(spark: SparkSession, root: str) -> DataFrame:
     """One example value for each non-null kind of each mixed-type path: the
     value in the item with the smallest line_id holding that kind there, the
     first in list order for list elements."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     prof = profile(items)
     choices = infer(prof).where("is_choice").select("table_id", "path")
     n = F.col("n")
@@ -223,7 +223,7 @@ def dedupe_columns(spark: SparkSession, root: str) -> DataFrame:
     """Top-level names that differ only by case: their spellings, the one the
     ``first`` rule keeps, and how many values that rule loses compared with
     taking the first non-null spelling."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     n = F.col("n")
     groups = (top_level_nodes(items, "table_id")
               .groupBy("table_id", F.lower(n["name"]).alias("name_lower"))

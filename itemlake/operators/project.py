@@ -68,8 +68,7 @@ def apply_mapping_frame(items: DataFrame, decls: list[Declaration], keep=("line_
 
 
 def table_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
-    return (scan.valid_snapshot_items(spark, root, canon=False)
-            .where(F.col("table_id") == F.lit(table_id)))
+    return scan.valid_snapshot_items(spark, root, [table_id], canon=False)
 
 
 def apply_mapping(spark: SparkSession, root: str, table_id: int = 109) -> DataFrame:
@@ -112,7 +111,7 @@ def choice_values(items: DataFrame, choices: DataFrame) -> DataFrame:
 def make_struct(spark: SparkSession, root: str) -> DataFrame:
     """Every value of each top-level mixed-type path, split by kind into one
     member per kind, so that no value is lost."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     inf = profile.infer(profile.profile(items))
     choices = (inf.where(F.col("is_choice") & (F.col("depth") == 1)
                          & ~F.col("path").contains(".") & ~F.col("path").contains("[]"))
@@ -174,7 +173,7 @@ def published_column_stats(spark: SparkSession, root: str) -> DataFrame:
     """Row, null and distinct counts of every declared column of the typed
     tables built from the declarations."""
     decls = declarations(spark, root)
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     nodes = F.col("nodes")
 
     def fields(d, n):
@@ -311,7 +310,7 @@ def suggest_target_types(spark: SparkSession, root: str) -> DataFrame:
     have no declarations, learned from the tables that do: the declared type
     most often given to attributes of the same inferred type and the same
     last name word."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+    items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     inf = profile.infer(profile.profile(items))
     examples = declared_examples(spark, root, inf)
     declared_tables = store.target_columns(spark, root).select("table_id").distinct()

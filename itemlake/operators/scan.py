@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlake.sources import store
+from itemlake.sources import staging, store
 
 
 def parsed_lines(spark: SparkSession, root: str, exports: DataFrame | None = None, *,
@@ -30,15 +30,24 @@ def parsed_lines(spark: SparkSession, root: str, exports: DataFrame | None = Non
     return store.parse_text(lines, tags, nodes=nodes, plain=plain, canon=canon, keep_text=keep_line)
 
 
-def snapshot_items(spark: SparkSession, root: str, **kw) -> DataFrame:
+def snapshot_items(spark: SparkSession, root: str, tables: list[int] | None = None,
+                   **kw) -> DataFrame:
     """Parsed lines of each table's snapshot (its latest COMPLETED export),
-    valid or not."""
-    return parsed_lines(spark, root, store.snapshot_exports(spark, root), **kw)
-
-
-def valid_snapshot_items(spark: SparkSession, root: str, **kw) -> DataFrame:
-    """Valid, decoded items of each table's snapshot: one row per line."""
-    return snapshot_items(spark, root, **kw).where(F.col("status") == "ok")
+    valid or not; only of ``tables`` when given, which are selected before
+    the dump is read, so other tables' lines are neither read nor parsed."""
+    exports = store.snapshot_exports(spark, root)
+    if tables is not None:
+        exports = exports.where(F.col("table_id").isin(list(tables)))
+    return parsed_lines(spark, root, exports, **kw)
+
+
+def valid_snapshot_items(spark: SparkSession, root: str, tables: list[int] | None = None, *,
+                         staged: bool = False, **kw) -> DataFrame:
+    """Valid, decoded items of each table's snapshot: one row per line. With
+    ``staged`` the parsed items are written once to the checkpoint folder, for
+    jobs that read them more than once."""
+    items = snapshot_items(spark, root, tables, **kw).where(F.col("status") == "ok")
+    return staging.stage(items, "items", ["table_id"]) if staged else items
 
 
 def scan_items(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,13 @@ created them.
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from itemlake.sources import staging
+
 # Settings read from the session, with defaults below the warehouse folder.
 DATABASE_CONF = "itemlake.publish.database"
 ROOT_CONF = "itemlake.publish.root"
@@ -39,18 +39,8 @@ def publish_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemlake"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir`` when
-    the cluster names one, else a folder below the publish root."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = publish_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", d)
-    return d.rstrip("/")
-
-
-def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+checkpoint_root = staging.checkpoint_root
+new_run_id = staging.new_run_id
 
 
 def qualified(spark: SparkSession, table: str, db: str | None = None) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from itemlake.functions import casts, names
 from itemlake.operators import profile, project, scan
 from itemlake.plans import catalog, source_view
-from itemlake.sources import store
+from itemlake.sources import staging, store
 
 # Concurrent table writes of one all-tables export.
 EXPORT_THREADS = 4
@@ -59,10 +59,8 @@ def stage_lines(spark: SparkSession, root: str, exports: DataFrame, *, canon: bo
     table in the checkpoint folder, partitioned by table, so that counting,
     discovery and projection all read the parsed rows instead of parsing
     again, and a lost executor recomputes from the staged files."""
-    path = f"{catalog.checkpoint_root(spark)}/parsed-{catalog.new_run_id()}"
     parsed = scan.parsed_lines(spark, root, exports, canon=canon, keep_line=True).drop("plain")
-    parsed.write.partitionBy("table_id").parquet(path)
-    return spark.read.schema(parsed.schema).parquet(path)
+    return staging.stage(parsed, "parsed", ["table_id"])
 
 
 def line_counts(parsed: DataFrame) -> DataFrame:
