@@ -139,10 +139,13 @@ def switch_location(spark: SparkSession, db: str, table: str, schema: T.StructTy
 
 def full_refresh(df: DataFrame, table: str, *, db: str | None = None, root: str | None = None,
                  partition_by: list[str] | None = None,
-                 properties: dict[str, str] | None = None) -> DataFrame:
+                 properties: dict[str, str] | None = None,
+                 remove_previous: bool = False) -> DataFrame:
     """Replaces the contents of ``db.table`` with ``df``: writes a new snapshot
-    folder, switches the table to it, then removes the previous snapshot if
-    this process created it. Returns the published table."""
+    folder and switches the table to it. With ``remove_previous`` the previous
+    snapshot is then removed, if this process created it; by default it is
+    kept, since frames read from the table earlier in the session still read
+    it. Returns the published table."""
     spark = df.sparkSession
     db = db or database(spark)
     folder = new_snapshot_folder(spark, table, root)
@@ -151,7 +154,7 @@ def full_refresh(df: DataFrame, table: str, *, db: str | None = None, root: str
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     previous = switch_location(spark, db, table, df.schema, folder, partition_by, properties)
-    if previous and qualify_path(spark, previous) != qualify_path(spark, folder):
+    if remove_previous and previous and qualify_path(spark, previous) != qualify_path(spark, folder):
         remove_created(spark, previous)
     return spark.table(qualified(spark, table, db))
 

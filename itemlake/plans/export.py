@@ -183,7 +183,8 @@ def discovered_columns(schema: list[dict], policy: str = "identifier", how: str
 def export_declared(spark: SparkSession, root: str, table_id: int, export_id: int | None = None,
                     *, target: str | None = None, db: str | None = None,
                     extra: dict[str, Column] | None = None,
-                    partition_by: list[str] | None = None) -> ExportResult:
+                    partition_by: list[str] | None = None,
+                    remove_previous: bool = False) -> ExportResult:
     """Exports one table typed by its declared target columns.
 
     ``export_id`` picks an export other than the snapshot; ``extra`` adds
@@ -211,12 +212,13 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     extra_cols = [v.alias(k) for k, v in (extra or {}).items()]
     out = valid.select(*project.mapped_columns(decls), *extra_cols, *flags)
     table, rows, colstats = _publish_with_flags(out, [d.target_name for d in decls], target, db,
-                                                partition_by)
+                                                partition_by, remove_previous)
     return ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
                         colstats, schema, table, qpath)
 
 
-def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partition_by):
+def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partition_by,
+                        remove_previous: bool = False):
     """Writes ``df`` as the new snapshot of ``target``, observing on the write
     pass the rows written and, per column in ``flags``, the values published
     and the values lost: present in the source (``__p_<name>``, a column of
@@ -229,7 +231,8 @@ def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partit
         metrics.append(F.count_if(F.col(f"`{name}`").isNotNull()).alias(f"nn_{name}"))
         metrics.append(F.count_if(F.col(f"`__p_{name}`") & F.col(f"`{name}`").isNull()).alias(f"lost_{name}"))
     observed = df.observe(obs, *metrics).select(*[F.col(f"`{c}`") for c in data_cols])
-    table = catalog.full_refresh(observed, target, db=db, partition_by=partition_by)
+    table = catalog.full_refresh(observed, target, db=db, partition_by=partition_by,
+                                 remove_previous=remove_previous)
     m = obs.get
     cols = [{"name": n, "n_published": m.get(f"nn_{n}", 0), "n_lost": m.get(f"lost_{n}", 0)}
             for n in flags]
@@ -280,12 +283,14 @@ def _two_completed(spark, root, table_id):
 
 def refresh_published_table(spark: SparkSession, root: str, table_id: int = 119) -> DataFrame:
     """Publishes a table's earlier COMPLETED export, then refreshes it from the
-    latest one: the table ends with exactly the latest export's items."""
+    latest one: the table ends with exactly the latest export's items. The
+    new snapshot is written before the switch, and the earlier snapshot,
+    written by this run, is removed after it."""
     exports = _two_completed(spark, root, table_id)
     target = target_name_of(spark, root, table_id) + "_refreshed"
     res = None
-    for export_id in exports:
-        res = export_declared(spark, root, table_id, export_id, target=target)
+    for i, export_id in enumerate(exports):
+        res = export_declared(spark, root, table_id, export_id, target=target, remove_previous=i > 0)
     return res.table if res and res.table is not None else _empty_declared(spark, root, table_id)
 
 

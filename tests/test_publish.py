@@ -46,7 +46,10 @@ def test_previous_snapshot_removed_only_when_created_here(spark):
     catalog.full_refresh(df, t)
     loc1 = catalog.table_location(spark, t)
     catalog.full_refresh(df, t)
-    assert not catalog.path_exists(spark, loc1)
+    loc2 = catalog.table_location(spark, t)
+    assert catalog.path_exists(spark, loc1)
+    catalog.full_refresh(df, t, remove_previous=True)
+    assert not catalog.path_exists(spark, loc2) and catalog.path_exists(spark, loc1)
     assert catalog.remove_created(spark, "/tmp") is False
 
 
@@ -84,3 +87,13 @@ def test_resume_equals_uninterrupted_run(spark, sf):
         if status == "exported":
             assert spark.table(f"resumed.{target}").count() == written
             assert rows(spark.table(f"resumed.{target}")) == rows(spark.table(f"full_run.{target}"))
+
+
+def test_refresh_removes_only_its_own_earlier_snapshot(spark, sf):
+    from itemlake.plans import export
+    first = export.refresh_published_table(spark, sf, 119)
+    kept = sorted((tuple(r) for r in first.collect()), key=repr)
+    again = export.refresh_published_table(spark, sf, 119)
+    # The frame from the first run still reads its own snapshot.
+    assert sorted((tuple(r) for r in first.collect()), key=repr) == kept
+    assert sorted((tuple(r) for r in again.collect()), key=repr) == kept
