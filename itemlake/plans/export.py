@@ -24,7 +24,7 @@ from itemlake.plans import catalog, source_view
 from itemlake.sources import staging, store
 
 # Concurrent table writes of one all-tables export.
-EXPORT_THREADS = 4
+EXPORT_THREADS = 8
 
 
 @dataclass

@@ -161,19 +161,15 @@ def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
     out_schema = parsed_schema(T.StructType(keep))
     keep_names = [f.name for f in keep]
     parsed_arrow_fields = itemjson.PARSED_FIELDS
-    parse_line = itemjson.parse_line
+    parse_batch = itemjson.parse_batch
 
     def run(batches):
         for b in batches:
-            texts = b.column(text_col).to_pylist()
-            flags = b.column("__tagged").to_pylist()
-            results = [parse_line(t, bool(f), tags, nodes, plain, canon)
-                       for t, f in zip(texts, flags)]
-            cols = [b.column(n) for n in keep_names]
-            fields = [b.schema.field(n) for n in keep_names]
-            for name, typ in parsed_arrow_fields:
-                cols.append(pa.array([r[name] for r in results], type=typ))
-                fields.append(pa.field(name, typ))
+            arrays = parse_batch(b.column(text_col).to_pylist(), b.column("__tagged").to_pylist(),
+                                 tags, nodes, plain, canon)
+            cols = [b.column(n) for n in keep_names] + arrays
+            fields = [b.schema.field(n) for n in keep_names] + \
+                [pa.field(name, typ) for name, typ in parsed_arrow_fields]
             yield pa.RecordBatch.from_arrays(cols, schema=pa.schema(fields))
 
     return src.mapInArrow(run, out_schema)
