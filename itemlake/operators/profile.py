@@ -9,10 +9,10 @@ the data to one row per (table, path, kind) before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlake.functions import casts, names
+from itemlake.functions import names
 from itemlake.operators import scan
 from itemlake.sources import store
 
@@ -254,9 +254,11 @@ def item_shape_counts(spark: SparkSession, root: str) -> DataFrame:
     shape = F.array_join(F.array_sort(F.array_distinct(F.transform(
         F.filter("nodes", lambda x: x["depth"] == 1), lambda x: F.lower(x["name"])))), ",")
     counts = items.groupBy("table_id", shape.alias("shape")).agg(F.count(F.lit(1)).alias("n_items"))
-    w = Window.partitionBy("table_id")
-    return counts.select("table_id", "shape", "n_items",
-                         (F.col("n_items") / F.sum("n_items").over(w)).alias("share"))
+    # Totals from the shape counts, joined back: a table with very many shapes
+    # is not gathered into one task as a window over the table would.
+    totals = counts.groupBy("table_id").agg(F.sum("n_items").alias("total"))
+    return counts.join(totals, "table_id").select(
+        "table_id", "shape", "n_items", (F.col("n_items") / F.col("total")).alias("share"))
 
 
 def _top_scalar_values(items: DataFrame) -> DataFrame:
