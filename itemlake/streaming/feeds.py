@@ -96,23 +96,78 @@ def stream_item_lines_to_table(spark: SparkSession, root: str) -> DataFrame:
                         "line_id long, export_id long, table_id long, n_attributes int")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """The rows written under ``path`` by all micro-batches (folders
+    ``batch_id=N``); ``keep_batch`` keeps the batch id column."""
     if not catalog.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    df = spark.read.parquet(path)
+    return df if keep_batch else df.drop("batch_id")
 
 
 # --- change feed merged into the current table ----------------------------
 
+# Micro-batches between compactions of the change-feed deltas.
+COMPACT_EVERY = 10
+DELTA_SCHEMA = "table_id long, pk string, sk string, seq long, op string"
+
+
+def _last_per_key(df: DataFrame) -> DataFrame:
+    return (df.groupBy("table_id", "pk", "sk")
+            .agg(F.max_by(F.struct("seq", "op"), "seq").alias("last"))
+            .select("table_id", "pk", "sk", F.col("last.seq").alias("seq"),
+                    F.col("last.op").alias("op")))
+
+
+def _compactions(spark: SparkSession, out: str) -> list[int]:
+    p, fs = catalog._hadoop_path(spark, out + "/compacted")
+    if not fs.exists(p):
+        return []
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(_jvm_path(spark, st.getPath().toString() + "/_SUCCESS")):
+            done.append(int(name.split("=")[1]))
+    return sorted(done)
+
+
+def _jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def applied_changes(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """The last applied change per key (removals kept as tombstones): the
+    latest compaction (at or before ``upto``) plus the deltas after it."""
+    done = [c for c in _compactions(spark, out) if upto is None or c <= upto]
+    parts = []
+    after = -1
+    if done:
+        after = done[-1]
+        parts.append(spark.read.schema(DELTA_SCHEMA).parquet(f"{out}/compacted/upto={after}"))
+    deltas = read_batches(spark, out + "/deltas", DELTA_SCHEMA + ", batch_id long", keep_batch=True)
+    cond = F.col("batch_id") > after
+    if upto is not None:
+        cond = cond & (F.col("batch_id") <= upto)
+    parts.append(deltas.where(cond).drop("batch_id"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return _last_per_key(union)
+
+
 def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: str,
-                             checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                             checkpoint: str, available_now: bool = True,
+                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Applies the change feed to the table snapshots incrementally.
 
     Each micro-batch reduces its changes to the last one per key (by seq) and
-    appends that delta under its batch folder; the current table is the base
-    snapshot keys merged with all deltas by highest seq, removals kept as
-    tombstones, so a late change loses to a higher seq that arrived first and
-    a redelivered change is applied once.
+    writes that delta under its batch folder; every ``compact_every`` batches
+    the deltas so far are folded into one compacted table, so reading the
+    current table costs one compaction plus a few deltas. The current table
+    is the base snapshot keys merged with the applied changes by highest seq,
+    removals kept as tombstones, so a late change loses to a higher seq that
+    arrived first and a redelivered change is applied once. A replayed batch
+    rewrites the same folders with the same rows.
     """
     snap = store.snapshot_exports(spark, root).select("table_id", F.col("started_at").alias("snap_at"))
     feed = stream_source(spark, source, store.item_changes(spark, root).schema)
@@ -121,11 +176,10 @@ def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: s
              .select("table_id", "pk", "sk", "seq", "op"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.groupBy("table_id", "pk", "sk")
-                 .agg(F.max_by(F.struct("seq", "op"), "seq").alias("last"))
-                 .select("table_id", "pk", "sk", F.col("last.seq").alias("seq"),
-                         F.col("last.op").alias("op")))
-        delta.write.mode("overwrite").parquet(_batch_folder(out + "/deltas", batch_id))
+        _last_per_key(batch).write.mode("overwrite").parquet(_batch_folder(out + "/deltas", batch_id))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            folded = applied_changes(spark, out, upto=batch_id)
+            folded.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
 
     w = taken.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -133,12 +187,9 @@ def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: s
 
 
 def current_table(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The merged current table: snapshot keys updated by all applied deltas."""
+    """The merged current table: snapshot keys updated by all applied changes."""
     base = keys_mod.snapshot_keys(spark, root).select("table_id", "pk", "sk", "line_id")
-    deltas = read_batches(spark, out + "/deltas",
-                          "table_id long, pk string, sk string, seq long, op string")
-    last = (deltas.groupBy("table_id", "pk", "sk")
-            .agg(F.max_by(F.struct("seq", "op"), "seq").alias("last")))
+    last = applied_changes(spark, out).select("table_id", "pk", "sk", F.struct("seq", "op").alias("last"))
     s, c = base.alias("s"), last.alias("c")
     cond = (F.col("s.table_id") == F.col("c.table_id")) & (F.col("s.pk") == F.col("c.pk")) \
         & F.col("s.sk").eqNullSafe(F.col("c.sk"))
