@@ -79,6 +79,15 @@ def write_quarantine(parsed: DataFrame, target: str) -> str:
     return path
 
 
+def write_quarantine_all(parsed: DataFrame) -> str:
+    """Writes the corrupt lines of every table in one pass, one folder per
+    table (``table_id=N``), with their reasons and text."""
+    spark = parsed.sparkSession
+    path = f"{catalog.publish_root(spark)}/_quarantine/all/run-{catalog.new_run_id()}"
+    scan.quarantine(parsed).write.partitionBy("table_id").parquet(path)
+    return path
+
+
 def discovered_schemas(valid: DataFrame, n_tables: int = 1,
                        max_columns: int = source_view.MAX_COLUMNS) -> dict[int, list[dict]]:
     """Inferred schema rows per table (path, type, is_choice, families,
@@ -394,6 +403,7 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
     db = db or catalog.database(spark)
     parsed = stage_lines(spark, root, store.snapshot_exports(spark, root))
     outcome = plan_all(spark, root, parsed)
+    write_quarantine_all(parsed)
     todo = outcome.where(F.col("status") == "exported").select("table_id", "target_name").collect()
     key = run_key(spark, root, policy, how) if resume else None
     done = _finished(spark, key) if resume else {}

@@ -73,6 +73,10 @@ def test_scan_reasons(spark, store_root):
 def test_export_all_on_small_store(spark, store_root):
     out = {r["table_id"]: tuple(r)[2:] for r in export.export_all(spark, store_root, db="small").collect()}
     assert out == {1: ("exported", 5, 2, 3)}
+    from itemlake.plans import catalog
+    import glob
+    q = glob.glob(catalog.publish_root(spark).replace("file:", "") + "/_quarantine/all/run-*/table_id=1")
+    assert q and sum(spark.read.parquet(d).count() for d in q[-1:]) == 2
     t = spark.table("small.odd_table")
     assert t.count() == 3
     assert t.schema["v"].dataType.simpleString() == "struct<number:double,string:string>"
