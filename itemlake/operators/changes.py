@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from itemlake.operators import keys as keys_mod
 from itemlake.operators import ordered, scan
+from itemlake.plans import catalog
 from itemlake.sources import store
 
 KEY = ["table_id", "pk", "sk"]
@@ -149,9 +150,16 @@ def applicable_changes(spark: SparkSession, root: str, with_image: bool = False)
             .where(F.col("changed_at") >= F.col("snap_at")).drop("snap_at"))
 
 
-def merge_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Each table's snapshot brought up to date by its change feed: one row
-    per key alive at the end, from the snapshot or from its last change."""
+def merge_change_feed(spark: SparkSession, root: str, table: str = "current_keys") -> DataFrame:
+    """Each table's snapshot brought up to date by its change feed, written
+    as the published table ``table``: one row per key alive at the end, from
+    the snapshot or from its last change."""
+    return catalog.full_refresh(merged_keys(spark, root), table)
+
+
+def merged_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The keys alive after applying the change feed to each table's
+    snapshot (see ``merge_change_feed``), as a frame."""
     snap = keys_mod.snapshot_keys(spark, root).select(*KEY, "line_id")
     last = _last_change(applicable_changes(spark, root)).select(*KEY, "last")
     s, c = snap.alias("s"), last.alias("c")

@@ -53,8 +53,13 @@ def valid_snapshot_items(spark: SparkSession, root: str, tables: list[int] | Non
 def scan_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per dump line: whether it is one JSON object with no repeated
     member name, its number of top-level members, and its text when corrupt.
-    The typed encoding is not checked here."""
-    p = parsed_lines(spark, root, nodes=False, canon=False, keep_line=True)
+    The typed encoding is not checked here. Corrupt lines are also written,
+    with their reasons, to a quarantine folder (one folder per export)."""
+    p = staging.stage(parsed_lines(spark, root, nodes=False, canon=False, keep_line=True),
+                      "scanned", ["export_id"])
+    (p.where(F.col("scan_status") != "ok")
+     .select("line_id", "table_id", "export_id", F.col("scan_status").alias("reason"), "line")
+     .write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "scan")))
     valid = F.col("scan_status") == "ok"
     return p.select(
         "line_id", "table_id", "export_id",
@@ -104,9 +109,12 @@ def top_level(parsed: DataFrame, *cols) -> DataFrame:
 
 def decode_tagged_items(spark: SparkSession, root: str) -> DataFrame:
     """Plain values of typed-encoding items: one row per top-level attribute of
-    each decodable line of a ``tagged`` export."""
-    p = parsed_lines(spark, root, tagged_exports(spark, root), canon=False).where(F.col("status") == "ok")
-    t = top_level(p, "line_id")
+    each decodable line of a ``tagged`` export. Lines that fail the JSON check
+    or decoding are written, with their reasons, to a quarantine folder."""
+    parsed = staging.stage(parsed_lines(spark, root, tagged_exports(spark, root), canon=False,
+                                        keep_line=True), "decoded", ["export_id"])
+    quarantine(parsed).write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "decode"))
+    t = top_level(parsed.where(F.col("status") == "ok"), "line_id")
     return t.select(
         "line_id", F.col("n.name").alias("attribute"),
         F.coalesce("n.set_kind", "n.kind").alias("kind"), F.col("n.text").alias("value"),

@@ -33,10 +33,7 @@ def database(spark: SparkSession) -> str:
 def publish_root(spark: SparkSession) -> str:
     """Where published tables keep their snapshot folders: the session setting
     ``itemlake.publish.root``, else a folder below the warehouse."""
-    root = spark.conf.get(ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemlake"
+    return staging.output_root(spark)
 
 
 checkpoint_root = staging.checkpoint_root

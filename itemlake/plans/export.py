@@ -160,8 +160,8 @@ def _choice_struct(n: Column, families: list[str]) -> Column:
 
 
 def discovered_columns(schema: list[dict], policy: str = "identifier", how: str = "coalesce"
-                       ) -> list[tuple[str, Column, Column]]:
-    """(column name, value, source present) per top-level path kept by
+                       ) -> list[tuple[str, Column, Column, str]]:
+    """(column name, value, source present, path) per top-level path kept by
     ``policy``. Spellings differing by case are merged: ``coalesce`` takes the
     first non-null value in code-point order of spelling, ``first`` always
     reads the first passing spelling. Choices become structs with one member
@@ -185,7 +185,7 @@ def discovered_columns(schema: list[dict], policy: str = "identifier", how: str
                  else _typed(n, r["type"]))
         any_src = F.exists(F.filter("nodes", lambda x: (x["depth"] == 1) & (x["ppath"] == F.lit(r["path"]))),
                            lambda x: x["kind"] != "null")
-        out.append((source_view.column_name(r["path"]), value, any_src))
+        out.append((source_view.column_name(r["path"]), value, any_src, r["path"]))
     return out
 
 
@@ -253,9 +253,13 @@ def export_discovered(valid: DataFrame, target: str, schema: list[dict], *, poli
     """Publishes one table's valid items with columns from the discovered
     schema."""
     cols = discovered_columns(schema, policy, how)
-    df = valid.select(*[v.alias(name) for name, v, _ in cols],
-                      *[p.alias(f"__p_{name}") for name, _, p in cols])
-    return _publish_with_flags(df, [name for name, _, _ in cols], target, db, None)
+    df = valid.select(*[v.alias(name) for name, v, _, _ in cols],
+                      *[p.alias(f"__p_{name}") for name, _, p, _ in cols])
+    table, rows, stats = _publish_with_flags(df, [name for name, _, _, _ in cols], target, db, None)
+    path_of = {name: path for name, _, _, path in cols}
+    for st in stats:
+        st["path"] = path_of[st["name"]]
+    return table, rows, stats
 
 
 # --- queries over one table ------------------------------------------------
@@ -390,18 +394,21 @@ def _mark_finished(spark: SparkSession, key: str, table_id: int, target: str, lo
 
 
 def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", how: str = "coalesce",
-               resume: bool = False, db: str | None = None, stop_after: int | None = None
-               ) -> DataFrame:
+               resume: bool = False, db: str | None = None, stop_after: int | None = None,
+               column_stats: dict | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """Exports every store table with valid items to its own published table
     and returns each table's outcome.
 
     With ``resume``, finished tables are recorded under the publish root and a
     restarted run skips them; an unfinished table is rewritten whole into a
     new snapshot folder, so no reader sees a half-written table. ``stop_after``
-    stops the run after that many tables (for restarts).
+    stops the run after that many tables (for restarts). ``column_stats``, a
+    dict, receives per table the counts observed on each write pass.
+    ``parsed`` passes snapshot lines the caller has already staged.
     """
     db = db or catalog.database(spark)
-    parsed = stage_lines(spark, root, store.snapshot_exports(spark, root))
+    if parsed is None:
+        parsed = stage_lines(spark, root, store.snapshot_exports(spark, root))
     outcome = plan_all(spark, root, parsed)
     write_quarantine_all(parsed)
     todo = outcome.where(F.col("status") == "exported").select("table_id", "target_name").collect()
@@ -420,8 +427,10 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
 
     def one(row):
         valid = parsed.where((F.col("table_id") == F.lit(row["table_id"])) & (F.col("status") == "ok"))
-        table, rows, _ = export_discovered(valid, row["target_name"], schemas[row["table_id"]],
-                                           policy=policy, how=how, db=db)
+        table, rows, stats = export_discovered(valid, row["target_name"], schemas[row["table_id"]],
+                                               policy=policy, how=how, db=db)
+        if column_stats is not None:
+            column_stats[row["table_id"]] = stats
         if resume:
             _mark_finished(spark, key, row["table_id"], row["target_name"],
                            catalog.table_location(spark, row["target_name"], db), rows)

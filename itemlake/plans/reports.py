@@ -17,38 +17,38 @@ def trimmed_lower(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def load_report(spark: SparkSession, root: str, policy: str = "strict") -> DataFrame:
+def load_report(spark: SparkSession, root: str, policy: str = "strict", how: str = "first") -> DataFrame:
     """What an all-tables export with the ``strict`` name policy and the
     ``first`` spelling rule does to each top-level path of each exported table:
     its type, whether it is kept, the items holding a value, and how many of
     those values are published as NULL.
 
-    Computed in the discovery pass: per item, the spellings holding a non-null
-    value are aggregated to counts per spelling set before any join.
+    The export runs (into the ``<database>_<policy>`` database): source
+    values are counted in the discovery pass, published and lost values are
+    observed on each table's write pass. Paths no spelling of which passes the
+    policy are not published, so all their values are lost.
     """
+    db = f"{catalog.database(spark)}_{policy}"
+    stats: dict = {}
     parsed = export.stage_lines(spark, root, store.snapshot_exports(spark, root))
-    outcome = export.plan_all(spark, root, parsed).where(F.col("status") == "exported").select("table_id")
-    valid = parsed.where(F.col("status") == "ok").join(outcome, "table_id", "left_semi")
+    outcome = export.export_all(spark, root, policy=policy, how=how, db=db, column_stats=stats,
+                                parsed=parsed)
+    exported = outcome.where(F.col("status") == "exported").select("table_id")
+    valid = parsed.where(F.col("status") == "ok").join(exported, "table_id", "left_semi")
     inf = profile.infer(profile.profile(valid)).where(F.col("depth") == 1)
     n = F.col("n")
-    kept_spelling = (profile.top_level_nodes(valid, "table_id")
-                     .where(names.passes(n["name"], policy))
-                     .groupBy("table_id", n["ppath"].alias("path"))
-                     .agg(F.min(n["name"]).alias("kept_spelling")))
-    sets = profile.nonnull_spellings(valid, "table_id")
-    per_path = (sets.join(kept_spelling, ["table_id", "path"], "left")
-                .groupBy("table_id", "path")
-                .agg(F.sum(F.when(F.size("nn") > 0, F.col("n_items")).otherwise(0)).alias("n_non_null"),
-                     F.sum(F.when((F.size("nn") > 0)
-                                  & (F.col("kept_spelling").isNull()
-                                     | ~F.array_contains("nn", F.col("kept_spelling"))),
-                                  F.col("n_items")).otherwise(0)).alias("n_lost"),
-                     F.max(F.col("kept_spelling").isNotNull()).alias("kept")))
-    return (inf.join(per_path, ["table_id", "path"], "left")
+    source = (profile.top_level_nodes(valid, "table_id")
+              .groupBy("table_id", n["ppath"].alias("path"))
+              .agg(F.count_if(n["first_nn"]).alias("n_non_null")))
+    observed = spark.createDataFrame(
+        [(tid, st["path"], st["n_lost"]) for tid, cols in stats.items() for st in cols],
+        "table_id long, path string, n_lost_published long")
+    return (inf.join(source, ["table_id", "path"], "left")
+            .join(observed, ["table_id", "path"], "left")
             .select("table_id", "path", "type",
-                    F.coalesce("kept", F.lit(False)).alias("kept"),
+                    F.col("n_lost_published").isNotNull().alias("kept"),
                     F.coalesce("n_non_null", F.lit(0)).cast("long").alias("n_non_null"),
-                    F.coalesce("n_lost", F.lit(0)).cast("long").alias("n_lost")))
+                    F.coalesce("n_lost_published", "n_non_null", F.lit(0)).cast("long").alias("n_lost")))
 
 
 def join_published_tables(spark: SparkSession, root: str, orders_table: int = 101,

@@ -18,15 +18,27 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where outputs live: the ``itemlake.publish.root`` setting, else a
+    folder below the warehouse."""
+    root = spark.conf.get("itemlake.publish.root", None)
+    if root:
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemlake"
+
+
+def quarantine_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run's quarantined lines."""
+    return f"{output_root(spark)}/_quarantine/{job}/run-{new_run_id()}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir`` when
     the cluster names one; otherwise a folder below the warehouse (or the
     ``itemlake.publish.root`` setting), which is then set for the session."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        root = spark.conf.get("itemlake.publish.root", None) or (
-            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemlake")
-        d = root.rstrip("/") + "/_checkpoints"
+        d = output_root(spark) + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
