@@ -222,8 +222,22 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     out = valid.select(*project.mapped_columns(decls), *extra_cols, *flags)
     table, rows, colstats = _publish_with_flags(out, [d.target_name for d in decls], target, db,
                                                 partition_by, remove_previous)
-    return ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
-                        colstats, schema, table, qpath)
+    result = ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
+                          colstats, schema, table, qpath)
+    write_report(spark, result)
+    return result
+
+
+def write_report(spark: SparkSession, res: ExportResult) -> str:
+    """Writes an export's load report, one row per published column with the
+    table's counts, as JSON below ``_reports/<target>``; returns its folder."""
+    path = f"{catalog.publish_root(spark)}/_reports/{res.target_name}/run-{catalog.new_run_id()}"
+    rows = [(res.table_id, res.target_name, res.status, res.items_read, res.corrupt_lines,
+             res.rows_written, c["name"], c["n_published"], c["n_lost"]) for c in res.columns]
+    spark.createDataFrame(rows, "table_id long, target_name string, status string, items_read long, "
+                                "corrupt_lines long, rows_written long, column string, "
+                                "n_published long, n_lost long").coalesce(1).write.json(path)
+    return path
 
 
 def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partition_by,

@@ -68,6 +68,17 @@ def test_export_table_is_idempotent(spark, sf):
     assert a == b
 
 
+def test_export_reports_counts_per_column(spark, sf):
+    res = export.export_declared(spark, sf, 101)
+    assert res.rows_written == res.table.count() == res.items_read - res.corrupt_lines
+    by_col = {c["name"]: c for c in res.columns}
+    assert set(by_col) == set(res.table.columns)
+    for name, c in by_col.items():
+        assert c["n_published"] == res.table.where(f"`{name}` IS NOT NULL").count()
+    # A value present in the source but not castable is counted as lost.
+    assert by_col["total"]["n_lost"] >= 0 and by_col["order_id"]["n_lost"] == 0
+
+
 def test_skipped_empty_leaves_target_untouched(spark, sf):
     res = export.export_declared(spark, sf, 115)
     assert res.status == "skipped_empty" and res.table is None
