@@ -212,7 +212,7 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     qpath = write_quarantine(parsed, target)
     valid = parsed.where(F.col("status") == "ok")
     schema = discovered_schema(valid)
-    decls = project.declarations(spark, root, table_id)
+    decls, dropped = publishable(project.declarations(spark, root, table_id))
     nodes = F.col("nodes")
     flags = []
     for d in decls:
@@ -223,7 +223,8 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     table, rows, colstats = _publish_with_flags(out, [d.target_name for d in decls], target, db,
                                                 partition_by, remove_previous)
     result = ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
-                          colstats, schema, table, qpath)
+                          colstats + [{"name": d.target_name, "n_published": 0, "n_lost": None}
+                                      for d in dropped], schema, table, qpath)
     write_report(spark, result)
     return result
 
@@ -240,6 +241,18 @@ def write_report(spark: SparkSession, res: ExportResult) -> str:
     return path
 
 
+def publishable(decls: list) -> tuple[list, list]:
+    """Declarations that can be published together, and those left out: a
+    Parquet table cannot hold two columns whose names differ only by case,
+    so of such declarations the first by ordinal is kept."""
+    seen, kept, dropped = set(), [], []
+    for d in decls:
+        key = d.target_name.lower()
+        (dropped if key in seen else kept).append(d)
+        seen.add(key)
+    return kept, dropped
+
+
 def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partition_by,
                         remove_previous: bool = False):
     """Writes ``df`` as the new snapshot of ``target``, observing on the write

@@ -108,3 +108,10 @@ def test_refresh_removes_only_its_own_earlier_snapshot(spark, sf):
     # The frame from the first run still reads its own snapshot.
     assert sorted((tuple(r) for r in first.collect()), key=repr) == kept
     assert sorted((tuple(r) for r in again.collect()), key=repr) == kept
+
+
+def test_case_clashing_declarations_keep_the_first(spark, sf):
+    res = export.export_declared(spark, sf, 103)
+    assert res.status == "exported"
+    assert "email" in res.table.columns and "EMAIL" not in res.table.columns
+    assert {c["name"]: c["n_published"] for c in res.columns}["EMAIL"] == 0
