@@ -19,14 +19,19 @@ CHUNKS = 1024
 
 def _chunked(df: DataFrame, key: list[str], order: Column, chunks: int) -> DataFrame:
     """Adds ``__k`` (the key as a struct), ``__o`` (the ordering value, a
-    long) and ``__c`` (its chunk: equal ranges of the ordering values)."""
-    d = df.withColumn("__k", F.struct(*key)).withColumn("__o", order.cast("long"))
-    bounds = d.agg(F.min("__o").alias("lo"), F.max("__o").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return d.withColumn("__c", F.lit(0).cast("long"))
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = max(1, (hi - lo) // chunks + 1)
-    return d.withColumn("__c", F.floor((F.col("__o") - F.lit(lo)) / F.lit(width)).cast("long"))
+    long) and ``__c`` (its chunk). Chunk borders are approximate quantiles of
+    the ordering values, so chunks hold similar numbers of rows and a key
+    holding a large share of the rows spans a like share of the chunks,
+    however narrow its range of values. Chunks grow with the ordering value,
+    and equal values share a chunk."""
+    from pyspark.ml.feature import Bucketizer
+    d = (df.withColumn("__k", F.struct(*key)).withColumn("__o", order.cast("long"))
+         .withColumn("__od", F.col("__o").cast("double")))
+    probs = [i / chunks for i in range(1, chunks)]
+    bounds = sorted(set(d.approxQuantile("__od", probs, 1.0 / (4 * chunks)))) if chunks > 1 else []
+    splits = [float("-inf")] + bounds + [float("inf")]
+    out = Bucketizer(splits=splits, inputCol="__od", outputCol="__cd", handleInvalid="keep").transform(d)
+    return out.withColumn("__c", F.col("__cd").cast("long")).drop("__od", "__cd")
 
 
 def with_next(df: DataFrame, key: list[str], order: Column, cols: list[str],
