@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from itemlake.functions import minhash
 from itemlake.operators import scan
 from itemlake.plans import catalog
+from itemlake.sources import staging
 
 # Banding for a similarity threshold near 0.5: three hashes per band, forty
 # bands; a pair at similarity 0.5 becomes a candidate with probability 0.995.
@@ -33,8 +34,11 @@ def connected_labels(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     """Smallest vertex id of each vertex's connected component, by repeated
     min-label propagation over ``edges`` (group, id_a, id_b). Each round's
     labels are written to the checkpoint folder, which cuts the lineage."""
-    both = (edges.select(group, F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-            .unionByName(edges.select(group, F.col("id_b").alias("src"), F.col("id_a").alias("dst"))))
+    # The edges are read every round, so they are written once.
+    both = staging.stage(
+        edges.select(group, F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+        .unionByName(edges.select(group, F.col("id_b").alias("src"), F.col("id_a").alias("dst"))),
+        "edges")
     labels = vertices.select(group, F.col(vid).alias("v"), F.col(vid).alias("label"))
     base = f"{catalog.checkpoint_root(spark)}/labels-{catalog.new_run_id()}"
     for rnd in range(MAX_ROUNDS):
@@ -59,7 +63,9 @@ def item_shape_clusters(spark: SparkSession, root: str, threshold: float = 0.5)
     shape. One row per (table, shape) with its items, its cluster, and the
     cluster's items, shapes and the names all its shapes share."""
     items = scan.valid_snapshot_items(spark, root, canon=False)
-    shapes = item_shapes(items)
+    # Shapes are read by the candidate search, the propagation and the
+    # summaries: staged once, the items are parsed once.
+    shapes = staging.stage(item_shapes(items), "shapes", ["table_id"])
     pairs = minhash.similar_pairs(shapes, "table_id", "shape", "names", threshold,
                                   SHAPE_BANDS, SHAPE_ROWS)
     labels = connected_labels(spark, shapes, pairs, "table_id", "shape")
