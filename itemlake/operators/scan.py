@@ -145,6 +145,6 @@ def reencoded_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_plain_json_lines(lines: DataFrame, path: str) -> None:
-    """Writes plain JSON-lines files, one folder per export."""
-    (lines.select("export_id", "line")
-     .write.mode("overwrite").partitionBy("export_id").text(path))
+    """Writes plain JSON-lines files to a new folder ``path``, one folder per
+    export below it; an existing ``path`` is an error, never replaced."""
+    lines.select("export_id", "line").write.partitionBy("export_id").text(path)

@@ -417,7 +417,9 @@ def _mark_finished(spark: SparkSession, key: str, table_id: int, target: str, lo
                    rows: int) -> None:
     rec = spark.createDataFrame([(table_id, target, location, rows)],
                                 "table_id long, target_name string, location string, rows_written long")
-    rec.coalesce(1).write.mode("overwrite").json(f"{_progress_path(spark, key)}/table_id={table_id}")
+    path = f"{_progress_path(spark, key)}/table_id={table_id}"
+    if not catalog.path_exists(spark, path + "/_SUCCESS"):
+        rec.coalesce(1).write.mode("overwrite").json(path)
 
 
 def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", how: str = "coalesce",

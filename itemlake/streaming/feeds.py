@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landing dump lines and the change feed.
 
 Every job reads its source with the file stream source, keeps its progress
-and state in a checkpoint folder, and writes its output so that replaying a
-micro-batch after a restart overwrites what that batch wrote before: outputs
-are exactly-once whatever the batch boundaries.
+and state in a checkpoint folder, and writes each micro-batch's output to its
+own folder; a batch replayed after a restart keeps the output it already
+committed, so outputs are exactly-once whatever the batch boundaries.
 
 ``run_*`` functions start a stream and return its StreamingQuery; the
 ``*_job`` functions run one over a whole source until it is drained
@@ -47,6 +47,15 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Writes one micro-batch's output. A replayed batch finds its output
+    already committed (``_SUCCESS``) and keeps it, since the batch's rows are
+    the same; only a batch's own unfinished output is written over."""
+    if catalog.path_exists(df.sparkSession, path + "/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
 def _drain(q: StreamingQuery) -> None:
     q.awaitTermination()
     if q.exception() is not None:
@@ -73,12 +82,12 @@ def run_item_lines_to_table(spark: SparkSession, source: str, tags: dict[str, st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        (b.where(F.col("scan_status") == "ok")
-         .select("line_id", "export_id", "table_id", "n_attributes")
-         .write.mode("overwrite").parquet(_batch_folder(out + "/items", batch_id)))
-        (b.where(F.col("scan_status") != "ok")
-         .select("line_id", "table_id", "export_id", F.col("scan_status").alias("reason"), "line")
-         .write.mode("overwrite").parquet(_batch_folder(out + "/quarantine", batch_id)))
+        _write_once(b.where(F.col("scan_status") == "ok")
+                    .select("line_id", "export_id", "table_id", "n_attributes"),
+                    _batch_folder(out + "/items", batch_id))
+        _write_once(b.where(F.col("scan_status") != "ok")
+                    .select("line_id", "table_id", "export_id", F.col("scan_status").alias("reason"), "line"),
+                    _batch_folder(out + "/quarantine", batch_id))
         b.unpersist()
 
     w = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -176,10 +185,10 @@ def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: s
              .select("table_id", "pk", "sk", "seq", "op"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _last_per_key(batch).write.mode("overwrite").parquet(_batch_folder(out + "/deltas", batch_id))
+        _write_once(_last_per_key(batch), _batch_folder(out + "/deltas", batch_id))
         if compact_every and batch_id % compact_every == compact_every - 1:
             folded = applied_changes(spark, out, upto=batch_id)
-            folded.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
+            _write_once(folded, f"{out}/compacted/upto={batch_id}")
 
     w = taken.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -343,10 +352,10 @@ def run_first_seen_attributes(spark: SparkSession, root: str, source: str, out:
                   .select("table_id", "attribute", F.col("f.first_seq").alias("first_seq"),
                           F.col("f.first_changed_at").alias("first_changed_at"),
                           F.col("n_changes").cast("long")))
-        merged.write.mode("overwrite").parquet(_batch_folder(out + "/state", batch_id))
-        (cur.join(prev.select("table_id", "attribute"), ["table_id", "attribute"], "left_anti")
-         .withColumn("alert_batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(_batch_folder(out + "/alerts", batch_id)))
+        _write_once(merged, _batch_folder(out + "/state", batch_id))
+        _write_once(cur.join(prev.select("table_id", "attribute"), ["table_id", "attribute"], "left_anti")
+                    .withColumn("alert_batch", F.lit(batch_id)),
+                    _batch_folder(out + "/alerts", batch_id))
 
     w = attrs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
