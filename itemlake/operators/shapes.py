@@ -7,16 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlake.functions import minhash
+from itemlake.functions import components, minhash
 from itemlake.operators import scan
-from itemlake.plans import catalog
 from itemlake.sources import staging
 
 # Banding for a similarity threshold near 0.5: three hashes per band, forty
 # bands; a pair at similarity 0.5 becomes a candidate with probability 0.995.
 SHAPE_BANDS, SHAPE_ROWS = 40, 3
-# Label propagation stops when no label changes, or after this many rounds.
-MAX_ROUNDS = 50
 
 
 def item_shapes(items: DataFrame) -> DataFrame:
@@ -29,31 +26,15 @@ def item_shapes(items: DataFrame) -> DataFrame:
             .withColumn("shape", F.array_join("names", ",")))
 
 
-def connected_labels(spark: SparkSession, vertices: DataFrame, edges: DataFrame, group: str,
-                     vid: str) -> DataFrame:
-    """Smallest vertex id of each vertex's connected component, by repeated
-    min-label propagation over ``edges`` (group, id_a, id_b). Each round's
-    labels are written to the checkpoint folder, which cuts the lineage."""
-    # The edges are read every round, so they are written once.
-    both = staging.stage(
-        edges.select(group, F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
-        .unionByName(edges.select(group, F.col("id_b").alias("src"), F.col("id_a").alias("dst"))),
-        "edges")
-    labels = vertices.select(group, F.col(vid).alias("v"), F.col(vid).alias("label"))
-    base = f"{catalog.checkpoint_root(spark)}/labels-{catalog.new_run_id()}"
-    for rnd in range(MAX_ROUNDS):
-        offered = (both.join(labels.withColumnRenamed("v", "src"), [group, "src"])
-                   .groupBy(group, F.col("dst").alias("v")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, [group, "v"], "left")
-               .select(group, "v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("moved")))
-        path = f"{base}/round={rnd}"
-        new.write.parquet(path)
-        new = spark.read.parquet(path)
-        labels = new.select(group, "v", "label")
-        if new.where("moved").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("v", vid)
+def connected_labels(vertices: DataFrame, edges: DataFrame, group: str, vid: str) -> DataFrame:
+    """Smallest vertex id of each vertex's connected component over ``edges``
+    (group, id_a, id_b), as ``label``; a vertex without edges is its own."""
+    found = components.connected_components(edges.select(
+        F.struct(F.col(group).alias("g"), F.col("id_a").alias("id")).alias("src"),
+        F.struct(F.col(group).alias("g"), F.col("id_b").alias("id")).alias("dst")))
+    found = found.select(F.col("v.g").alias(group), F.col("v.id").alias(vid), F.col("component.id").alias("__c"))
+    return (vertices.select(group, vid).join(found, [group, vid], "left")
+            .select(group, vid, F.coalesce("__c", vid).alias("label")))
 
 
 def item_shape_clusters(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
@@ -68,7 +49,7 @@ def item_shape_clusters(spark: SparkSession, root: str, threshold: float = 0.5)
     shapes = staging.stage(item_shapes(items), "shapes", ["table_id"])
     pairs = minhash.similar_pairs(shapes, "table_id", "shape", "names", threshold,
                                   SHAPE_BANDS, SHAPE_ROWS)
-    labels = connected_labels(spark, shapes, pairs, "table_id", "shape")
+    labels = connected_labels(shapes, pairs, "table_id", "shape")
     s = shapes.join(labels, ["table_id", "shape"]).withColumnRenamed("label", "cluster")
     per_cluster = s.groupBy("table_id", "cluster").agg(
         F.sum("n_items").alias("cluster_items"), F.count(F.lit(1)).alias("cluster_shapes"))

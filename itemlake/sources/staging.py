@@ -9,6 +9,7 @@ recomputes from them instead of from the dump.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,21 +35,37 @@ def quarantine_folder(spark: SparkSession, job: str) -> str:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir`` when
-    the cluster names one; otherwise a folder below the warehouse (or the
-    ``itemlake.publish.root`` setting), which is then set for the session."""
+    the cluster names one, otherwise a folder below the output root. Executors
+    on other machines can't read a local folder, so there the fallback raises
+    unless it lies in a shared store."""
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = output_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", d)
-    return d.rstrip("/")
+    if d:
+        return d.rstrip("/")
+    d = output_root(spark) + "/_checkpoints"
+    one_machine = re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master)
+    if not one_machine and spark._jvm.org.apache.hadoop.fs.Path(d).getFileSystem(
+            spark._jsc.hadoopConfiguration()).getScheme() == "file":
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {d} is local")
+    return d
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name below the checkpoint root. The folder goes when the
+    application ends: frames that read it can live that long."""
+    path = f"{checkpoint_root(spark)}/{name}-{new_run_id()}"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(place)
+    fs.deleteOnExit(place)
+    return path
 
 
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` to a new folder below the checkpoint root and returns the
     written table."""
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/{name}-{new_run_id()}"
-    writer = df.write
+    path = new_folder(spark, name)
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
