@@ -24,7 +24,6 @@ SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 # Segments and borders that a task remembers; both are forgotten when full.
 REMEMBERED = 300_000
-FAR = float("inf")
 
 
 class Transducer:
@@ -37,7 +36,14 @@ class Transducer:
             self.written[i] = piece.encode()
         for byte, i in enumerate(byte_ids):
             self.written[i] = bytes([byte])
-        self.starts = {p[:k] for p in ids for k in range(1, len(p) + 1)}
+        self.code = [np.int32(i).tobytes() for i in range(size)]
+        # The arcs of the piece machine by character; "" leads to the id of the piece that ends there.
+        self.arcs: dict = {}
+        for piece, i in ids.items():
+            node = self.arcs
+            for c in piece:
+                node = node.setdefault(c, {})
+            node[""] = i
         joined = {c for p in ids if len(p) > 1 for c in p}
         letters = re.escape("".join(sorted(joined - {SPACE})))
         # Paths of segments are independent where no piece crosses: after a character of no
@@ -79,39 +85,43 @@ class Transducer:
             k = min(pairs)[1]
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def _border(self, a: str, b: str) -> float:
-        """Weight of going from piece ``a`` to piece ``b``: 0, or infinite if a merge crosses."""
-        weight = self.borders.get((a, b))
-        if weight is None:
+    def _free(self, a: int, b: int) -> bool:
+        """Whether piece ``b`` may follow piece ``a``: no merge crosses their border."""
+        key = a << 32 | b
+        free = self.borders.get(key)
+        if free is None:
             if len(self.borders) >= REMEMBERED:
                 self.borders.clear()
-            weight = self.borders[a, b] = 0.0 if self._merged(a + b) == [a, b] else FAR
-        return weight
+            pair = [self.written[a].decode(), self.written[b].decode()]
+            free = self.borders[key] = self._merged("".join(pair)) == pair
+        return free
 
     def _path(self, text: str) -> bytes:
-        """Ids (4 bytes each) of the shortest path through a segment."""
-        n = len(text)
-        cost, came, last = [0.0] + [FAR] * n, [0] * (n + 1), [""] * (n + 1)
+        """Ids (4 bytes each) of the shortest path through a segment. Borders weigh nothing
+        or are infinitely far, so at most one finite path reaches a place: the first found."""
+        n, borders, arcs = len(text), self.borders, self.arcs
+        came, last = [-1] * (n + 1), [-1] * (n + 1)
+        came[0] = 0
         for i in range(n):
-            if cost[i] == FAR:
+            if came[i] < 0:
                 continue
-            end = i + 1
-            while end <= n and (piece := text[i:end]) in self.starts:
-                if piece in self.ids:
-                    weight = cost[i] + 1 + (self._border(last[i], piece) if last[i] else 0.0)
-                    if weight < cost[end]:
-                        cost[end], came[end], last[end] = weight, i, piece
+            before, node, end = last[i], arcs, i
+            while end < n and (node := node.get(text[end])) is not None:
                 end += 1
-            if text[i] not in self.ids and cost[i] + 1 < cost[i + 1]:
-                cost[i + 1], came[i + 1], last[i + 1] = cost[i] + 1, i, ""
+                piece = node.get("")
+                if piece is not None and came[end] < 0 and (
+                        before < 0 or borders.get(before << 32 | piece) or self._free(before, piece)):
+                    came[end], last[end] = i, piece
+            if end == i and came[i + 1] < 0:
+                came[i + 1] = i
         path, at = [], n
         while at:
-            if last[at]:
-                path.append([self.ids[last[at]]])
-            else:
-                path.append([self.byte_ids[b] for b in text[came[at]:at].encode("utf-8", "replace")])
-            at = came[at]
-        return np.array([i for part in reversed(path) for i in part], np.int32).tobytes()
+            start = came[at]
+            path.append(self.code[last[at]] if last[at] >= 0 else
+                        b"".join(self.code[self.byte_ids[b]] for b in text[start:at].encode("utf-8", "replace")))
+            at = start
+        path.reverse()
+        return b"".join(path)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
