@@ -25,7 +25,7 @@ from itemlake.llm import textbytes
 from itemlake.sources import staging
 
 LENGTH = 100
-GRAM = 24
+GRAM = 40
 # Rows with a null id come after all others, as one document.
 LAST_ID = 2 ** 63 - 1
 
@@ -85,7 +85,7 @@ def _string_rows(batches):
             # A second hash of the first half tells apart what the first doesn't.
             yield pa.RecordBatch.from_arrays([
                 pa.array(textbytes.span_hashes(data, at, at + LENGTH, powers).view(np.int64)),
-                pa.array(textbytes.span_hashes(data, at, at + LENGTH // 2, powers).view(np.int64)),
+                pa.array(textbytes.span_hashes(data, at, at + LENGTH // 2, powers).astype(np.uint32).view(np.int32)),
                 pa.array(np.full(len(at), i)), pa.array(at.astype(np.int32))], names=["a", "b", "id", "start"])
 
 
@@ -107,7 +107,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     mixed = (shared.where("mixed").groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "strings")).alias("s"))
              .groupBy("s.id").agg(F.collect_list(F.struct("s.start", "s.strings")).alias("parts")))
     strings = staging.stage(docs.join(mixed, "id").select("id", "text", "parts")
-                            .mapInArrow(_string_rows, "a long, b long, id long, start int"), "strings")
+                            .mapInArrow(_string_rows, "a long, b int, id long, start int"), "strings")
     return whole.unionByName(_later(strings, ["a", "b"], F.lit(1)))
 
 
