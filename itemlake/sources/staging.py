@@ -8,12 +8,21 @@ recomputes from them instead of from the dump.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import re
+import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writes under way, and the setting before the first of them.
+_INSIDE: list[int] = []
+_BEFORE: list[str] = []
+_LOCK = threading.Lock()
+
 
 def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -60,6 +69,24 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextlib.contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark removes a query's shuffle files when the query ends, not when the
+    driver happens to collect its garbage. Its setting is put back afterwards."""
+    with _LOCK:
+        if not _INSIDE:
+            _BEFORE.append(spark.conf.get(FREE_SHUFFLES, "false"))
+            spark.conf.set(FREE_SHUFFLES, "true")
+        _INSIDE.append(1)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _INSIDE.pop()
+            if not _INSIDE:
+                spark.conf.set(FREE_SHUFFLES, _BEFORE.pop())
+
+
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` to a new folder below the checkpoint root and returns the
     written table."""
@@ -68,5 +95,6 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with freed_shuffles(spark):
+        writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
