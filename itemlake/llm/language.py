@@ -22,8 +22,8 @@ UNKNOWN = "und"
 GRAM = 5
 SLOTS = 1 << 22
 HASHES = 2
-# Training reads at most so many labelled documents, the first by a hash of their id, and of
-# each language keeps at most so many n-grams, the most frequent.
+# Training reads at most so many labelled documents of a language, chosen by a hash of their
+# id, and of each language keeps at most so many n-grams, the most frequent.
 SAMPLE_DOCS = 8_000
 GRAMS_PER_LANGUAGE = 100_000
 # Below this share of known n-grams a text counts as no language at all.
@@ -86,18 +86,20 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", sample_docs: int = SAMPLE_D
     the driver gets at most ``grams_per_language`` n-grams of each."""
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     order = F.xxhash64(F.col(id_col))
-    # Hash values are uniform: the threshold that keeps about sample_docs of n rows.
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    limit = F.least(F.lit(1.0), F.lit(float(sample_docs)) / F.col("n")) * F.lit(2.0 ** 64) - F.lit(2.0 ** 63)
-    sample = (usable.join(sizes, "lang").where(order.cast("double") <= limit)
-              .select("lang", prepared(F.col("text")).alias("text")))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(65).collect()
+    if len(sizes) > 64:
+        raise ValueError("more than 64 languages; a filter word has 64 bits")
+    # Hash values are uniform: the bound below which about sample_docs of n rows lie.
+    chosen = F.lit(False)
+    for r in sizes:
+        bound = (min(1.0, sample_docs / r["n"]) - 0.5) * 2.0 ** 64
+        chosen = chosen | ((F.col("lang") == r["lang"]) & (order.cast("double") <= bound))
+    sample = usable.where(chosen).select("lang", prepared(F.col("text")).alias("text"))
     counts = (sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1"))
     # The most frequent n-grams, by a count threshold per language: no sort of a whole language.
     levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).collect()
     languages = sorted({r["lang"] for r in levels})
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a filter word has 64 bits")
     least = {}
     for lang in languages:
         kept = 0

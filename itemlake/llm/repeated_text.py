@@ -99,16 +99,17 @@ def _later(rows: DataFrame, key: list[str], strings) -> DataFrame:
 def repeats(docs: DataFrame) -> DataFrame:
     """(id, start, strings): runs of strings in ``docs`` (id, text) that start earlier too."""
     found = docs.mapInArrow(_segment_rows, "anchor long, content long, id long, start int, strings int")
-    often = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-             .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = staging.stage(found.join(often, "anchor"), "segments")
-    whole = _later(shared, ["anchor", "content"], F.col("strings"))
+    whole = staging.stage(_later(shared, ["anchor", "content"], F.col("strings")), "runs")
     # Of equal segments, the earliest stands for all.
-    mixed = (shared.where("mixed").groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "strings")).alias("s"))
-             .groupBy("s.id").agg(F.collect_list(F.struct("s.start", "s.strings")).alias("parts")))
+    kinds = staging.stage(shared.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "strings")).alias("s")), "kinds")
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    mixed = (kinds.join(several, "anchor").groupBy("s.id")
+             .agg(F.collect_list(F.struct("s.start", "s.strings")).alias("parts")))
     strings = staging.stage(docs.join(mixed, "id").select("id", "text", "parts")
                             .mapInArrow(_string_rows, "a long, b int, id long, start int"), "strings")
-    return whole.unionByName(_later(strings, ["a", "b"], F.lit(1)))
+    return whole.unionByName(staging.stage(_later(strings, ["a", "b"], F.lit(1)), "runs"))
 
 
 def _cut(batches):
