@@ -19,16 +19,17 @@ on the session's ANSI setting:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemlake.functions.itemjson import XSEP
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-FRACTION_TEXT = r"^-?[0-9]+[.][0-9]+$"
-NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})Z?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+FRACTION_TEXT = r"^-?[0-9]+[.][0-9]+\z"
+NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])Z?\z"
 # Epoch seconds that give a timestamp between years 1 and 9999.
 MIN_EPOCH, MAX_EPOCH = -62135596800, 253402300799
 
@@ -45,7 +46,7 @@ def parse_type(spark: SparkSession, text: str | None) -> T.DataType | None:
         return None
     try:
         return spark.range(0).select(F.lit(None).cast(t).alias("v")).schema["v"].dataType
-    except Exception:
+    except AnalysisException:
         return None
 
 

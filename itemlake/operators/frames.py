@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import OrderedDict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +104,7 @@ def apply_mapping(df: DataFrame, mappings: list[tuple[str, str, str, str]] | Non
     for src, src_type, dst, dst_type in mappings:
         try:
             dt = df.select(_col(src)).schema.fields[0].dataType
-        except Exception:
+        except AnalysisException:
             cols.append(F.lit(None).cast(dst_type).alias(dst))
             continue
         if isinstance(dt, T.VariantType):
@@ -124,7 +125,7 @@ def select_fields(df: DataFrame, paths: list[str]) -> DataFrame:
     for p in paths:
         try:
             df.select(_col(p))
-        except Exception:
+        except AnalysisException:
             continue
         top, _, rest = p.partition(".")
         members.setdefault(top, [])

@@ -29,7 +29,7 @@ def _chunked(df: DataFrame, key: list[str], order: Column, chunks: int) -> DataF
          .withColumn("__od", F.col("__o").cast("double")))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(d.approxQuantile("__od", probs, 1.0 / (4 * chunks)))) if chunks > 1 else []
-    splits = [float("-inf")] + bounds + [float("inf")]
+    splits = [float("-inf")] + (bounds or [0.0]) + [float("inf")]
     out = Bucketizer(splits=splits, inputCol="__od", outputCol="__cd", handleInvalid="keep").transform(d)
     return out.withColumn("__c", F.col("__cd").cast("long")).drop("__od", "__cd")
 

@@ -14,10 +14,6 @@ from itemlake.functions import casts, itemjson
 from itemlake.operators import profile, scan
 from itemlake.sources import store
 
-# Declarations describe target tables and are brought to the driver to build
-# the projection; more than this many is not a schema.
-MAX_DECLARATIONS = 100000
-
 
 @dataclass(frozen=True)
 class Declaration:
@@ -40,9 +36,7 @@ def declarations(spark: SparkSession, root: str, table_id: int | None = None) ->
     df = store.target_columns(spark, root)
     if table_id is not None:
         df = df.where(F.col("table_id") == F.lit(table_id))
-    rows = df.limit(MAX_DECLARATIONS + 1).collect()
-    if len(rows) > MAX_DECLARATIONS:
-        raise ValueError(f"more than {MAX_DECLARATIONS} target declarations")
+    rows = df.collect()
     types: dict[str, T.DataType | None] = {}
     out = []
     for r in sorted(rows, key=lambda r: (r["table_id"], r["ordinal"], r["column_id"])):

@@ -88,31 +88,27 @@ def write_quarantine_all(parsed: DataFrame) -> str:
     return path
 
 
-def discovered_schemas(valid: DataFrame, n_tables: int = 1,
-                       max_columns: int = source_view.MAX_COLUMNS) -> dict[int, list[dict]]:
+def discovered_schemas(valid: DataFrame) -> dict[int, list[dict]]:
     """Inferred schema rows per table (path, type, is_choice, families,
-    depth, spellings) from one aggregation pass over ``valid``, brought to the
-    driver with a bound of ``max_columns`` paths per table."""
+    depth, spellings) from one aggregation pass over ``valid``; the driver gets the
+    top-level paths, which are the columns to publish."""
     inf = profile.infer(profile.profile(valid))
     n = F.col("n")
     spell = (profile.top_level_nodes(valid, "table_id")
              .groupBy("table_id", n["ppath"].alias("path"))
              .agg(F.array_sort(F.collect_set(n["name"])).alias("spellings")))
-    limit = max_columns * max(1, n_tables)
     rows = (inf.join(spell, ["table_id", "path"], "left")
             .select("table_id", "path", "type", "is_choice", "families", "depth", "spellings")
-            .limit(limit + 1).collect())
+            .where("depth = 1").collect())
     out: dict[int, list[dict]] = {}
     for r in rows:
         out.setdefault(r["table_id"], []).append(r.asDict())
-    if len(rows) > limit or any(len(v) > max_columns for v in out.values()):
-        raise ValueError(f"more than {max_columns} attribute paths in a table")
     return out
 
 
-def discovered_schema(valid: DataFrame, max_columns: int = source_view.MAX_COLUMNS) -> list[dict]:
+def discovered_schema(valid: DataFrame) -> list[dict]:
     """Inferred schema rows of one table's valid items."""
-    schemas = discovered_schemas(valid, 1, max_columns)
+    schemas = discovered_schemas(valid)
     return next(iter(schemas.values()), [])
 
 
@@ -217,11 +213,12 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     flags = []
     for d in decls:
         n = casts.node_at(nodes, d.source_path)
-        flags.append((n.isNotNull() & (n["kind"] != "null")).alias(f"__p_{d.target_name}"))
+        flags.append((n.isNotNull() & (n["kind"] != "null")).alias(present(d.target_name)))
     extra_cols = [v.alias(k) for k, v in (extra or {}).items()]
     out = valid.select(*project.mapped_columns(decls), *extra_cols, *flags)
-    table, rows, colstats = _publish_with_flags(out, [d.target_name for d in decls], target, db,
-                                                partition_by, remove_previous)
+    table, rows, colstats = _publish_with_flags(
+        out, [d.target_name for d in decls] + list(extra or {}), [d.target_name for d in decls], target, db,
+        partition_by, remove_previous)
     result = ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
                           colstats + [{"name": d.target_name, "n_published": 0, "n_lost": None}
                                       for d in dropped], schema, table, qpath)
@@ -241,6 +238,9 @@ def write_report(spark: SparkSession, res: ExportResult) -> str:
     return path
 
 
+PLACEHOLDER = "item"
+
+
 def publishable(decls: list) -> tuple[list, list]:
     """Declarations that can be published together, and those left out: a
     Parquet table cannot hold two columns whose names differ only by case,
@@ -253,19 +253,23 @@ def publishable(decls: list) -> tuple[list, list]:
     return kept, dropped
 
 
-def _publish_with_flags(df: DataFrame, flags: list[str], target: str, db, partition_by,
+def present(name: str) -> str:
+    """Column that tells whether an item has the attribute of column ``name``. No attribute
+    has such a name: published names hold no spaces."""
+    return f"{name} present"
+
+
+def _publish_with_flags(df: DataFrame, data_cols: list[str], flags: list[str], target: str, db, partition_by,
                         remove_previous: bool = False):
     """Writes ``df`` as the new snapshot of ``target``, observing on the write
     pass the rows written and, per column in ``flags``, the values published
-    and the values lost: present in the source (``__p_<name>``, a column of
-    ``df``) but NULL when published."""
+    and the values lost: present in the source (the column ``present(name)`` of ``df``) but NULL when published."""
     spark = df.sparkSession
-    data_cols = [c for c in df.columns if not c.startswith("__p_")]
     obs = Observation(f"load_{target}_{catalog.new_run_id()}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     for name in flags:
         metrics.append(F.count_if(F.col(f"`{name}`").isNotNull()).alias(f"nn_{name}"))
-        metrics.append(F.count_if(F.col(f"`__p_{name}`") & F.col(f"`{name}`").isNull()).alias(f"lost_{name}"))
+        metrics.append(F.count_if(F.col(f"`{present(name)}`") & F.col(f"`{name}`").isNull()).alias(f"lost_{name}"))
     observed = df.observe(obs, *metrics).select(*[F.col(f"`{c}`") for c in data_cols])
     table = catalog.full_refresh(observed, target, db=db, partition_by=partition_by,
                                  remove_previous=remove_previous)
@@ -280,9 +284,13 @@ def export_discovered(valid: DataFrame, target: str, schema: list[dict], *, poli
     """Publishes one table's valid items with columns from the discovered
     schema."""
     cols = discovered_columns(schema, policy, how)
+    if not cols:
+        # Parquet needs a column: without any name to publish, the rows are kept with this one.
+        cols = [(PLACEHOLDER, F.lit(True), F.lit(False), None)]
     df = valid.select(*[v.alias(name) for name, v, _, _ in cols],
-                      *[p.alias(f"__p_{name}") for name, _, p, _ in cols])
-    table, rows, stats = _publish_with_flags(df, [name for name, _, _, _ in cols], target, db, None)
+                      *[p.alias(present(name)) for name, _, p, _ in cols])
+    table, rows, stats = _publish_with_flags(df, [name for name, _, _, _ in cols],
+                                             [name for name, _, _, path in cols if path], target, db, None)
     path_of = {name: path for name, _, _, path in cols}
     for st in stats:
         st["path"] = path_of[st["name"]]
@@ -444,15 +452,16 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
     key = run_key(spark, root, policy, how) if resume else None
     done = _finished(spark, key) if resume else {}
     for tid, rec in done.items():
-        if not catalog.table_exists(spark, rec["target_name"], db):
+        # Another export may have switched the table since: back to this run's snapshot.
+        if (not catalog.table_exists(spark, rec["target_name"], db)
+                or catalog.table_location(spark, rec["target_name"], db) != rec["location"]):
             cols = spark.read.parquet(rec["location"]).schema
             catalog.replace_external_table(spark, db, rec["target_name"], cols, rec["location"])
 
     pending = [r for r in todo if r["table_id"] not in done]
     # Discovery of every pending table in one aggregation pass.
     ids = [r["table_id"] for r in pending]
-    schemas = discovered_schemas(parsed.where((F.col("status") == "ok") & F.col("table_id").isin(ids)),
-                                 len(ids)) if ids else {}
+    schemas = discovered_schemas(parsed.where((F.col("status") == "ok") & F.col("table_id").isin(ids))) if ids else {}
 
     def one(row):
         valid = parsed.where((F.col("table_id") == F.lit(row["table_id"])) & (F.col("status") == "ok"))

@@ -10,14 +10,6 @@ from itemlake.functions import names
 from itemlake.operators import profile
 from itemlake.sources import store
 
-# The widest schema brought to the driver; items that use data values as
-# attribute names have no bounded schema and are refused.
-MAX_COLUMNS = 10000
-
-
-def too_wide(table_id) -> list:
-    raise ValueError(f"table {table_id} has more than {MAX_COLUMNS} attribute paths")
-
 
 def default_view_name(spark: SparkSession, root: str, table_id: int) -> str:
     row = (store.source_tables(spark, root).where(F.col("table_id") == F.lit(table_id))
@@ -69,7 +61,7 @@ def variant_value(n: Column) -> Column:
 def register(items: DataFrame, top_rows, view_name: str) -> DataFrame:
     """Registers ``items`` (one row per valid line) as ``view_name`` with one
     column per top-level path; choices stay VARIANT."""
-    cols = [F.col("line_id")]
+    cols = []
     for r in sorted(top_rows, key=lambda r: r["path"]):
         n = top_value(F.col("nodes"), r["path"])
         v = variant_value(n) if r["is_choice"] else scalar_value(n, r["type"])
@@ -88,18 +80,16 @@ def crawl_table(spark: SparkSession, root: str, table_id: int = 103,
     An empty snapshot registers nothing.
 
     The snapshot is parsed once into a staged table; discovery, the schema
-    brought to the driver (bounded by ``MAX_COLUMNS``) and the view all read
-    the staged rows.
+    and the view both read the staged rows. The driver gets the top-level paths
+    only, which are the view's columns.
     """
     from itemlake.plans import export
     exports = store.snapshot_exports(spark, root).where(F.col("table_id") == F.lit(table_id))
     items = export.stage_lines(spark, root, exports).where(F.col("status") == "ok")
     inf = profile.infer(profile.profile(items))
-    rows = inf.select("path", "type", "is_choice", "depth").limit(MAX_COLUMNS + 1).collect()
-    if len(rows) > MAX_COLUMNS:
-        too_wide(table_id)
+    rows = inf.select("path", "type", "is_choice", "depth").where("depth = 1").collect()
     if rows:
-        register(items, [r for r in rows if r["depth"] == 1],
+        register(items, rows,
                  view_name or default_view_name(spark, root, table_id))
     return inf.select("path", "type", "is_choice",
                       F.row_number().over(Window.orderBy("path")).cast("int").alias("ordinal"))

@@ -23,11 +23,6 @@ cloudpickle.register_pickle_by_value(itemjson)
 STORE_TABLES = ("source_tables", "export_runs", "item_lines", "item_changes",
                 "tag_codes", "target_columns")
 
-# The tag table is a fixed vocabulary of the encoding; a larger one is not a
-# tag table.
-MAX_TAGS = 1000
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one store table, ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -56,9 +51,7 @@ def target_columns(spark, root):
 def tag_table(spark: SparkSession, root: str) -> dict[str, str]:
     """The tag-to-kind table of the typed encoding, as a small dict that ships
     with the parsing tasks."""
-    rows = read_table(spark, root, "tag_codes").select("tag", "kind").limit(MAX_TAGS + 1).collect()
-    if len(rows) > MAX_TAGS:
-        raise ValueError(f"tag table has more than {MAX_TAGS} rows")
+    rows = read_table(spark, root, "tag_codes").select("tag", "kind").collect()
     return {r["tag"]: r["kind"] for r in rows if r["tag"] is not None}
 
 
@@ -83,11 +76,6 @@ def previous_exports(spark, root) -> DataFrame:
             .select("table_id", "export_id", "started_at", "encoding"))
 
 
-# Export ids brought to the driver to filter the dump scan; export runs are
-# metadata, one row per export, far below this.
-MAX_EXPORT_IDS = 100000
-
-
 def lines_of(spark, root, exports: DataFrame) -> DataFrame:
     """Dump lines of the given exports, with the export's encoding.
 
@@ -96,9 +84,7 @@ def lines_of(spark, root, exports: DataFrame) -> DataFrame:
     the encoding comes from a join with the one-row-per-export frame.
     """
     ex = exports.select("export_id", "encoding")
-    ids = [r[0] for r in ex.select("export_id").distinct().limit(MAX_EXPORT_IDS + 1).collect()]
-    if len(ids) > MAX_EXPORT_IDS:
-        raise ValueError(f"more than {MAX_EXPORT_IDS} exports selected")
+    ids = [r[0] for r in ex.select("export_id").distinct().collect()]
     lines = item_lines(spark, root)
     out = lines.where(F.col("export_id").isin(ids)).join(ex, "export_id")
     # Parsing is CPU-bound Python: when the dump has fewer splits than the

@@ -22,15 +22,14 @@ from itemlake.operators import changes, keys as keys_mod
 from itemlake.plans import catalog
 from itemlake.sources import store
 
-# Files per micro-batch when draining a landing folder.
-FILES_PER_BATCH = 1
+# Size of a micro-batch when draining a landing folder.
+BATCH_BYTES = 1 << 30
 
 
-def stream_source(spark: SparkSession, source: str, schema, files_per_batch: int = FILES_PER_BATCH
-                  ) -> DataFrame:
+def stream_source(spark: SparkSession, source: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Streams Parquet files from ``source``: a landing folder, or a single
     file, which is read as its folder restricted to that file name."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if source.endswith(".parquet") and not catalog.path_exists(spark, source + "/_SUCCESS") \
             and not _is_dir(spark, source):
         folder, name = os.path.split(source.rstrip("/"))
@@ -166,7 +165,7 @@ def applied_changes(spark: SparkSession, out: str, upto: int | None = None) -> D
 
 def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: str,
                              checkpoint: str, available_now: bool = True,
-                             compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                             compact_every: int = COMPACT_EVERY, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Applies the change feed to the table snapshots incrementally.
 
     Each micro-batch reduces its changes to the last one per key (by seq) and
@@ -179,7 +178,7 @@ def run_change_feed_to_table(spark: SparkSession, root: str, source: str, out: s
     rewrites the same folders with the same rows.
     """
     snap = store.snapshot_exports(spark, root).select("table_id", F.col("started_at").alias("snap_at"))
-    feed = stream_source(spark, source, store.item_changes(spark, root).schema)
+    feed = stream_source(spark, source, store.item_changes(spark, root).schema, batch_bytes)
     taken = (feed.join(snap, "table_id")
              .where(F.col("changed_at") >= F.col("snap_at"))
              .select("table_id", "pk", "sk", "seq", "op"))
@@ -280,22 +279,27 @@ def _with_open_windows(closed: DataFrame, everything: DataFrame, key: list[str])
     return closed.unionByName(open_rows.select(*closed.columns))
 
 
-def _key_sketch(rsd: float):
-    return F.approx_count_distinct(F.struct("pk", "sk"), rsd).cast("double").alias("approx_keys")
+# Registers of a day's sketch, as a power of 2: a standard error under 1%.
+SKETCH_SIZE = 14
+SKETCH_SCHEMA = "day date, table_id long, keys binary"
+
 
+def run_daily_key_sketches(feed: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Writes, for each micro-batch, a sketch of the distinct keys changed per UTC day and
+    table. Sketches merge in any order, so late and repeated records need no watermark."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        key = F.xxhash64(F.to_json(F.struct("pk", "sk"), {"ignoreNullFields": "false"}))
+        _write_once(batch.groupBy(changes.utc_day(F.col("changed_at")).alias("day"), "table_id")
+                    .agg(F.hll_sketch_agg(key, SKETCH_SIZE).alias("keys")), _batch_folder(out, batch_id))
 
-def daily_key_estimates(feed: DataFrame, rsd: float = 0.01, lateness_days: int = 3) -> DataFrame:
-    """Estimated distinct keys changed per UTC day and table (HyperLogLog++
-    state per open day window; the watermark bounds the open windows)."""
-    return (feed.withWatermark("changed_at", f"{lateness_days} days")
-            .groupBy(F.window("changed_at", "1 day").alias("w"), "table_id")
-            .agg(_key_sketch(rsd))
-            .select(changes.utc_day(F.col("w.start")).alias("day"), "table_id", "approx_keys"))
+    return (feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
-def daily_key_estimates_batch(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return (feed.groupBy(changes.utc_day(F.col("changed_at")).alias("day"), "table_id")
-            .agg(_key_sketch(rsd)))
+def daily_key_estimates(spark: SparkSession, out: str) -> DataFrame:
+    """Estimated distinct keys per day and table from the sketches of all micro-batches."""
+    return (read_batches(spark, out, SKETCH_SCHEMA).groupBy("day", "table_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("keys")).cast("double").alias("approx_keys")))
 
 
 def stream_distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -304,83 +308,60 @@ def stream_distinct_keys_approx(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "daily_keys")
     source = f"{root.rstrip('/')}/item_changes.parquet"
     feed = stream_source(spark, source, store.item_changes(spark, root).schema)
-    q = (daily_key_estimates(feed).writeStream.outputMode("append").format("parquet")
-         .option("path", run + "/out").option("checkpointLocation", run + "/checkpoint")
-         .trigger(availableNow=True).start())
-    _drain(q)
-    closed = read_batches(spark, run + "/out", "day date, table_id long, approx_keys double")
-    return _with_open_windows(closed, daily_key_estimates_batch(store.item_changes(spark, root)),
-                              ["day", "table_id"])
+    _drain(run_daily_key_sketches(feed, run + "/out", run + "/checkpoint"))
+    return daily_key_estimates(spark, run + "/out")
 
 
 # --- attributes appearing in changed items ---------------------------------
 
+ATTRIBUTE_SCHEMA = "table_id long, change_id long, seq long, changed_at timestamp, attributes array<string>"
+
+
 def run_first_seen_attributes(spark: SparkSession, root: str, source: str, out: str,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Tracks, per table and top-level attribute of decodable change images,
-    the lowest seq holding it and the number of changes holding it.
+    """Follows which top-level attributes the decodable change images hold.
 
-    Redelivered records are dropped with state bounded by a watermark on
-    arrival time (copies are identical rows). The per-attribute state is a
-    small table rewritten by each micro-batch into its own folder; attributes
-    not in the previous state are written as alert rows.
-    """
+    Each micro-batch writes the attributes of its distinct changes into its own folder.
+    Records can come late, repeated or in any order: repeats are removed by change id
+    when the folders are read together. An attribute that no batch had before is written
+    as an alert row; the alerts are also the list of known attributes."""
     tags = store.tag_table(spark, root)
     feed = (stream_source(spark, source, store.item_changes(spark, root).schema)
-            .where(F.col("new_image").isNotNull())
-            .withWatermark("arrived_at", "2 days")
-            .dropDuplicates(["change_id", "arrived_at"]))
-    parsed = store.parse_text(feed.select("change_id", "table_id", "seq", "changed_at", "arrived_at",
-                                          "new_image"),
+            .where(F.col("new_image").isNotNull()))
+    parsed = store.parse_text(feed.select("change_id", "table_id", "seq", "changed_at", "new_image"),
                               tags, text_col="new_image", tagged=True, canon=False, keep_text=False)
-    attrs = (parsed.where(F.col("status") == "ok")
-             .select("table_id", "seq", "changed_at",
-                     F.explode(F.array_distinct(F.transform(
-                         F.filter("nodes", lambda x: x["depth"] == 1), lambda x: x["name"])))
-                     .alias("attribute")))
-    schema = "table_id long, attribute string, first_seq long, first_changed_at timestamp, n_changes long"
+    names = F.array_distinct(F.transform(F.filter("nodes", lambda x: x["depth"] == 1), lambda x: x["name"]))
+    held = (parsed.where(F.col("status") == "ok")
+            .select("table_id", "change_id", "seq", "changed_at", names.alias("attributes")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_state(spark, out + "/state", batch_id, schema)
-        cur = (batch.groupBy("table_id", "attribute")
-               .agg(F.min(F.struct("seq", "changed_at")).alias("f"), F.count(F.lit(1)).alias("n"))
-               .select("table_id", "attribute", F.col("f.seq").alias("first_seq"),
-                       F.col("f.changed_at").alias("first_changed_at"), F.col("n").alias("n_changes")))
-        merged = (prev.unionByName(cur).groupBy("table_id", "attribute")
-                  .agg(F.min(F.struct("first_seq", "first_changed_at")).alias("f"),
-                       F.sum("n_changes").alias("n_changes"))
-                  .select("table_id", "attribute", F.col("f.first_seq").alias("first_seq"),
-                          F.col("f.first_changed_at").alias("first_changed_at"),
-                          F.col("n_changes").cast("long")))
-        _write_once(merged, _batch_folder(out + "/state", batch_id))
-        _write_once(cur.join(prev.select("table_id", "attribute"), ["table_id", "attribute"], "left_anti")
-                    .withColumn("alert_batch", F.lit(batch_id)),
+        path = _batch_folder(out + "/changes", batch_id)
+        _write_once(batch.dropDuplicates(["change_id"]), path)
+        known = (read_batches(spark, out + "/alerts", "table_id long, attribute string, batch_id long", keep_batch=True)
+                 .where(F.col("batch_id") < batch_id) if batch_id and catalog.path_exists(spark, out + "/alerts")
+                 else spark.createDataFrame([], "table_id long, attribute string"))
+        new = (spark.read.schema(ATTRIBUTE_SCHEMA).parquet(path)
+               .select("table_id", F.explode("attributes").alias("attribute")).distinct())
+        _write_once(new.join(known.select("table_id", "attribute"), ["table_id", "attribute"], "left_anti"),
                     _batch_folder(out + "/alerts", batch_id))
 
-    w = attrs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = held.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def _latest_state(spark: SparkSession, base: str, before_batch: int, schema: str) -> DataFrame:
-    """The per-attribute state written by the latest batch before
-    ``before_batch``; replaying a batch reads the same state again."""
-    for b in range(before_batch - 1, -1, -1):
-        path = _batch_folder(base, b)
-        if catalog.path_exists(spark, path + "/_SUCCESS"):
-            return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def first_seen_state(spark: SparkSession, out: str) -> DataFrame:
-    schema = "table_id long, attribute string, first_seq long, first_changed_at timestamp, n_changes long"
-    p, fs = catalog._hadoop_path(spark, out + "/state")
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    ids = sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(p)
-                 if st.getPath().getName().startswith("batch_id="))
-    return _latest_state(spark, out + "/state", ids[-1] + 1, schema) if ids else \
-        spark.createDataFrame([], schema)
+    """Per table and attribute, the first change that held it and how many did, over all
+    micro-batches."""
+    if not catalog.path_exists(spark, out + "/changes"):
+        return spark.createDataFrame([], "table_id long, attribute string, first_seq long, "
+                                         "first_changed_at timestamp, n_changes long")
+    return (read_batches(spark, out + "/changes", ATTRIBUTE_SCHEMA).dropDuplicates(["change_id"])
+            .select("table_id", "seq", "changed_at", F.explode("attributes").alias("attribute"))
+            .groupBy("table_id", "attribute")
+            .agg(F.min(F.struct("seq", "changed_at")).alias("f"), F.count(F.lit(1)).alias("n_changes"))
+            .select("table_id", "attribute", F.col("f.seq").alias("first_seq"),
+                    F.col("f.changed_at").alias("first_changed_at"), "n_changes"))
 
 
 def first_seen_attributes(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ def test_crawl_registers_view(spark, sf):
     valid = [p for p in brute.parsed(sf, {snap["export_id"]}) if p["status"] == "ok"]
     assert view.count() == len(valid)
     top = {r["path"] for r in rows if "." not in r["path"] and "[]" not in r["path"]}
-    assert set(view.columns) == {"line_id"} | {p.strip("`") for p in top}
+    assert set(view.columns) == {p.strip("`") for p in top}
     # Keys differing only by case land in one column.
     assert "email" in view.columns and "Email" not in view.columns
 

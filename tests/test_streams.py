@@ -37,11 +37,11 @@ def test_change_feed_stream_survives_restart(spark, data_dir, scratch):
     files = land(spark, f"{root}/item_changes.parquet", f"{scratch}/feed", 6, "arrived_at")
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     move_in(files, landing, 2)
-    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4))
+    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4, batch_bytes=1))
     move_in(files, landing, len(files))
-    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4))
+    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4, batch_bytes=1))
     # A third start finds nothing new and changes nothing.
-    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4))
+    feeds._drain(feeds.run_change_feed_to_table(spark, root, landing, out, ck, compact_every=4, batch_bytes=1))
     # Six batches with a compaction after the fourth: reads use it plus two deltas.
     assert feeds._compactions(spark, out) == [3]
     assert spark_rows(feeds.current_table(spark, root, out)) == \
