@@ -109,6 +109,9 @@ def repeats(docs: DataFrame) -> DataFrame:
              .agg(F.collect_list(F.struct("s.start", "s.strings")).alias("parts")))
     strings = staging.stage(docs.join(mixed, "id").select("id", "text", "parts")
                             .mapInArrow(_string_rows, "a long, b int, id long, start int"), "strings")
+    # Most occur once and are dropped by their first hash alone, before anything wider is grouped.
+    often = strings.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
+    strings = staging.stage(strings.join(often, "a"), "strings")
     return whole.unionByName(staging.stage(_later(strings, ["a", "b"], F.lit(1)), "runs"))
 
 
