@@ -105,6 +105,8 @@ def _scan(index: Index, k: int):
             for first in range(0, len(own), 100_000):
                 a, b = own[first:first + 100_000], row[first:first + 100_000]
                 out.append((a, b, (q[a] * x[b]).sum(axis=1)))
+        if not out:
+            return empty
         own, row, score = (np.concatenate(c) for c in zip(*out))
         order = np.lexsort((ids[row], -score, own))
         own, row, score = own[order], row[order], score[order]

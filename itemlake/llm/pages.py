@@ -35,6 +35,8 @@ RENEWED = frozenset("dd dt li option p td th tr".split())
 # Elements that can be a content region; an article is taken whole.
 REGIONS = frozenset("article body div main section td".split())
 ARTICLES = frozenset(["article", "main"])
+# A tag that the end of the page cuts off.
+UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SIGMA = 1.0
 # The region holds at least this share of the marked text.
 MOST = 0.8
@@ -115,7 +117,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = Lines()
-    parser.feed(html)
+    parser.feed(UNFINISHED.sub("", html))
     parser.close()
     parser.flush()
     lines = parser.lines

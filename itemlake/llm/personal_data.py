@@ -101,7 +101,7 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_text
     # Copies of a text count as one text, but as many documents.
     pairs = staging.stage(
         beside.join(often, "value").groupBy("value", "with_value", "digest", "words").agg(F.count(F.lit(1)).alias("n"))
-        .select("value", "with_value", "n", F.explode("words").alias("term"))
+        .select("value", "with_value", "n", F.explode(F.array_except("words", _words(F.col("value")))).alias("term"))
         .groupBy("value", "with_value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"))
         .where(F.col("texts") >= least_texts), "terms")
     candidates = staging.stage(pairs.select("term").distinct(), "candidates")

@@ -25,7 +25,8 @@ from itemlake.llm import textbytes
 from itemlake.sources import staging
 
 LENGTH = 100
-GRAM = 40
+# Longer anchors leave fewer segments to take apart but make more of them.
+GRAM = 56
 # Rows with a null id come after all others, as one document.
 LAST_ID = 2 ** 63 - 1
 
