@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Column name policies. ``strict`` keeps names made only of ASCII letters and
-# digits; ``identifier`` also allows the underscore. Empty names never pass.
+# digits; ``identifier`` also allows the underscore; ``any`` keeps every name.
 POLICIES = {
     "strict": r"^[A-Za-z0-9]+\z",
     "identifier": r"^[A-Za-z0-9_]+\z",
+    "any": r"(?s)^.*\z",
 }
 
 

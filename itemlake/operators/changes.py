@@ -34,10 +34,14 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
-def distinct_changes(spark: SparkSession, root: str, with_image: bool = False) -> DataFrame:
-    """Each change once, however often it was delivered."""
+def distinct_changes(spark: SparkSession, root: str, with_image: bool = False,
+                     table_id: int | None = None) -> DataFrame:
+    """Each change once, however often it was delivered; only those of one table when given."""
     cols = FIELDS + (["new_image"] if with_image else [])
-    return store.item_changes(spark, root).select(*cols).dropDuplicates(["change_id"])
+    feed = store.item_changes(spark, root).select(*cols)
+    if table_id is not None:
+        feed = feed.where(F.col("table_id") == F.lit(table_id))
+    return feed.dropDuplicates(["change_id"])
 
 
 def dedupe_change_events(spark: SparkSession, root: str) -> DataFrame:
@@ -142,11 +146,12 @@ def _key_join(a: DataFrame, b: DataFrame) -> Column:
     return (a["table_id"] == b["table_id"]) & (a["pk"] == b["pk"]) & a["sk"].eqNullSafe(b["sk"])
 
 
-def applicable_changes(spark: SparkSession, root: str, with_image: bool = False) -> DataFrame:
+def applicable_changes(spark: SparkSession, root: str, with_image: bool = False,
+                       table_id: int | None = None) -> DataFrame:
     """Distinct changes of tables with a COMPLETED export, applied at or after
     the start of that table's snapshot export."""
     snap = store.snapshot_exports(spark, root).select("table_id", F.col("started_at").alias("snap_at"))
-    return (distinct_changes(spark, root, with_image).join(snap, "table_id")
+    return (distinct_changes(spark, root, with_image, table_id).join(snap, "table_id")
             .where(F.col("changed_at") >= F.col("snap_at")).drop("snap_at"))
 
 
@@ -174,22 +179,23 @@ def merged_keys(spark: SparkSession, root: str) -> DataFrame:
                     F.when(from_change, F.col("c.last.seq")).alias("seq")))
 
 
-def current_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
-    """The merged current item of every alive key of one table, with its
-    decoded ``nodes``.
+def current_items(spark: SparkSession, root: str, table_id: int, paths: list[str]) -> DataFrame:
+    """The merged current item of every alive key of one table, with the
+    decoded ``nodes`` of its values at ``paths``.
 
     A change image that does not decode leaves the key's previous item in
     place: the item is the last decodable INSERT or MODIFY image after the
     key's last removal, else the snapshot line when no removal was taken.
     """
     tags = store.tag_table(spark, root)
-    items = scan.valid_snapshot_items(spark, root, [table_id], canon=False)
+    attributes = {path.split(".")[0] for path in paths} | keys_mod.key_attributes(spark, root)
+    items = scan.valid_snapshot_items(spark, root, [table_id], canon=False, attributes=attributes)
     snap = (keys_mod.with_keys(spark, root, items)
             .groupBy(*KEY).agg(F.max_by(F.struct("line_id", "nodes"), "line_id").alias("snap")))
-    ch = applicable_changes(spark, root, with_image=True).where(F.col("table_id") == F.lit(table_id))
+    ch = applicable_changes(spark, root, with_image=True, table_id=table_id)
     upserts = ch.where(F.col("op").isin("INSERT", "MODIFY"))
     parsed = store.parse_text(upserts.select(*KEY, "seq", "new_image"), tags, text_col="new_image",
-                              tagged=True, canon=False, keep_text=False)
+                              tagged=True, canon=False, keep_text=False, attributes=attributes)
     good = parsed.where(F.col("status") == "ok").select(*KEY, "seq", "nodes")
     per_key = (ch.select(*KEY, "seq", "op", F.lit(None).cast(good.schema["nodes"].dataType).alias("nodes"),
                          F.lit(False).alias("good"))

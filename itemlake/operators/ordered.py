@@ -35,16 +35,16 @@ def _chunked(df: DataFrame, key: list[str], order: Column, chunks: int) -> DataF
 
 
 def with_next(df: DataFrame, key: list[str], order: Column, cols: list[str],
-              chunks: int = CHUNKS) -> DataFrame:
+              chunks: int = CHUNKS, ties: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Adds ``next_<col>`` for each of ``cols`` and ``next_order``: the values
-    of the key's next row by ``order`` (which must be distinct within a key),
-    NULL for the key's last row."""
+    of the key's next row by ``order``, then by ``ties`` (together distinct
+    within a key), NULL for the key's last row."""
     d = _chunked(df, key, order, chunks)
-    w = Window.partitionBy("__k", "__c").orderBy("__o")
+    w = Window.partitionBy("__k", "__c").orderBy("__o", *ties)
     inner = d.select("*", F.lead("__o").over(w).alias("next_order"),
                      *[F.lead(c).over(w).alias(f"next_{c}") for c in cols])
     firsts = (d.groupBy("__k", "__c")
-              .agg(F.min_by(F.struct(F.col("__o").alias("o"), *cols), "__o").alias("f")))
+              .agg(F.min_by(F.struct(F.col("__o").alias("o"), *cols), F.struct("__o", *ties)).alias("f")))
     w2 = Window.partitionBy("__k").orderBy("__c")
     after = firsts.select("__k", "__c", F.lead("f").over(w2).alias("__after"))
     j = inner.join(after, ["__k", "__c"], "left")

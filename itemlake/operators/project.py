@@ -61,14 +61,16 @@ def apply_mapping_frame(items: DataFrame, decls: list[Declaration], keep=("line_
     return items.select(*keep, *mapped_columns(decls))
 
 
-def table_items(spark: SparkSession, root: str, table_id: int) -> DataFrame:
-    return scan.valid_snapshot_items(spark, root, [table_id], canon=False)
+def table_items(spark: SparkSession, root: str, table_id: int, paths: list[str]) -> DataFrame:
+    """One table's snapshot items, parsed for the values at ``paths`` alone."""
+    return scan.valid_snapshot_items(spark, root, [table_id], canon=False,
+                                     attributes={path.split(".")[0] for path in paths})
 
 
 def apply_mapping(spark: SparkSession, root: str, table_id: int = 109) -> DataFrame:
     """One table's snapshot items projected by its declared mapping."""
-    return apply_mapping_frame(table_items(spark, root, table_id),
-                               declarations(spark, root, table_id))
+    decls = declarations(spark, root, table_id)
+    return apply_mapping_frame(table_items(spark, root, table_id, [d.source_path for d in decls]), decls)
 
 
 def match_catalog(spark: SparkSession, root: str, table_id: int = 104) -> DataFrame:
@@ -84,7 +86,7 @@ def select_fields(spark: SparkSession, root: str, table_id: int = 103) -> DataFr
     user = casts.node_at(nodes, "userId")
     city = casts.node_at(nodes, "address.city")
     lat = casts.node_at(nodes, "address.geo.lat")
-    return table_items(spark, root, table_id).select(
+    return table_items(spark, root, table_id, ["userId", "address"]).select(
         "line_id",
         F.when(user["kind"] == "string", user["text"]).alias("user_id"),
         F.when(city["kind"] == "string", city["text"]).alias("address_city"),

@@ -15,19 +15,20 @@ from itemlake.sources import staging, store
 
 def parsed_lines(spark: SparkSession, root: str, exports: DataFrame | None = None, *,
                  nodes: bool = True, plain: bool = False, canon: bool = True,
-                 keep_line: bool = False) -> DataFrame:
+                 keep_line: bool = False, attributes: set[str] | None = None) -> DataFrame:
     """Dump lines of ``exports`` (all exports when None), parsed.
 
     Columns: line_id, export_id, table_id, encoding, line_bytes (UTF-8 length
     of the line), the line itself with ``keep_line``, then scan_status,
-    status, n_attributes, canon, plain and nodes.
+    status, n_attributes, canon, plain and nodes, those of ``attributes`` alone when given.
     """
     tags = store.tag_table(spark, root)
     lines = (store.lines_with_encoding(spark, root) if exports is None
              else store.lines_of(spark, root, exports))
     lines = lines.select("line_id", "export_id", "table_id", "encoding",
                          F.octet_length("line").cast("long").alias("line_bytes"), "line")
-    return store.parse_text(lines, tags, nodes=nodes, plain=plain, canon=canon, keep_text=keep_line)
+    return store.parse_text(lines, tags, nodes=nodes, plain=plain, canon=canon, keep_text=keep_line,
+                            attributes=attributes)
 
 
 def snapshot_items(spark: SparkSession, root: str, tables: list[int] | None = None,

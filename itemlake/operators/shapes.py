@@ -4,7 +4,7 @@ sets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.functions import components, minhash
@@ -16,12 +16,16 @@ from itemlake.sources import staging
 SHAPE_BANDS, SHAPE_ROWS = 40, 3
 
 
+def shape_names() -> Column:
+    """An item's sorted distinct lower-cased top-level names."""
+    return F.array_sort(F.array_distinct(F.transform(
+        F.filter("nodes", lambda x: x["depth"] == 1), lambda x: F.lower(x["name"]))))
+
+
 def item_shapes(items: DataFrame) -> DataFrame:
     """Per table and shape (the sorted distinct lower-cased top-level names):
     the shape's text and its number of items."""
-    names = F.array_sort(F.array_distinct(F.transform(
-        F.filter("nodes", lambda x: x["depth"] == 1), lambda x: F.lower(x["name"]))))
-    return (items.groupBy("table_id", names.alias("names"))
+    return (items.groupBy("table_id", shape_names().alias("names"))
             .agg(F.count(F.lit(1)).alias("n_items"))
             .withColumn("shape", F.array_join("names", ",")))
 
@@ -37,20 +41,24 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, group: str, vid: str
             .select(group, vid, F.coalesce("__c", vid).alias("label")))
 
 
-def item_shape_clusters(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    """Clusters each table's item shapes into entity types: shapes whose name
-    sets have Jaccard similarity at least ``threshold`` are linked, and a
-    cluster is a connected group of linked shapes, named by its smallest
-    shape. One row per (table, shape) with its items, its cluster, and the
-    cluster's items, shapes and the names all its shapes share."""
-    items = scan.valid_snapshot_items(spark, root, canon=False)
+def clustered_shapes(items: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Shapes of ``items`` per table with their ``cluster``: shapes whose name sets have Jaccard
+    similarity at least ``threshold`` are linked, and a cluster is a connected group of linked
+    shapes, named by its smallest shape."""
     # Shapes are read by the candidate search, the propagation and the
     # summaries: staged once, the items are parsed once.
     shapes = staging.stage(item_shapes(items), "shapes", ["table_id"])
     pairs = minhash.similar_pairs(shapes, "table_id", "shape", "names", threshold,
                                   SHAPE_BANDS, SHAPE_ROWS)
     labels = connected_labels(shapes, pairs, "table_id", "shape")
-    s = shapes.join(labels, ["table_id", "shape"]).withColumnRenamed("label", "cluster")
+    return shapes.join(labels, ["table_id", "shape"]).withColumnRenamed("label", "cluster")
+
+
+def item_shape_clusters(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """Each table's item shapes clustered into entity types (see ``clustered_shapes``). One row
+    per (table, shape) with its items, its cluster, and the cluster's items, shapes and the names
+    all its shapes share."""
+    s = clustered_shapes(scan.valid_snapshot_items(spark, root, canon=False), threshold)
     per_cluster = s.groupBy("table_id", "cluster").agg(
         F.sum("n_items").alias("cluster_items"), F.count(F.lit(1)).alias("cluster_shapes"))
     common = (s.select("table_id", "cluster", F.explode("names").alias("name"))

@@ -62,6 +62,18 @@ def table_location(spark: SparkSession, table: str, db: str | None = None) -> st
     return None
 
 
+# Table properties that tell whose rows a published table holds.
+SOURCE_TABLE, SOURCE_EXPORT = "itemlake.source.table", "itemlake.source.export"
+
+
+def table_source(spark: SparkSession, table: str, db: str | None = None) -> dict[str, int]:
+    """The store table and the export whose rows a published table holds, as far as recorded."""
+    if not table_exists(spark, table, db):
+        return {}
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(spark, table, db)}").collect()
+    return {r["key"]: int(r["value"]) for r in rows if r["key"] in (SOURCE_TABLE, SOURCE_EXPORT)}
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -105,13 +117,12 @@ def replace_external_table(spark: SparkSession, db: str, table: str, schema: T.S
     ensure_database(spark, db)
     name = qualified(spark, table, db)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(
             f"'{k}' = '{v.replace(chr(39), '')}'" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{location}'{props}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet{part} LOCATION '{location}'{props}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -128,6 +139,8 @@ def switch_location(spark: SparkSession, db: str, table: str, schema: T.StructTy
             and spark.table(name).schema.simpleString() == schema.simpleString())
     if same:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        for key, value in (properties or {}).items():
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
         spark.sql(f"REFRESH TABLE {name}")
     else:
         replace_external_table(spark, db, table, schema, location, partition_by, properties)

@@ -88,21 +88,21 @@ def write_quarantine_all(parsed: DataFrame) -> str:
     return path
 
 
-def discovered_schemas(valid: DataFrame) -> dict[int, list[dict]]:
-    """Inferred schema rows per table (path, type, is_choice, families,
+def discovered_schemas(valid: DataFrame, key: str = "table_id") -> dict[object, list[dict]]:
+    """Inferred schema rows per table, or other ``key`` (path, type, is_choice, families,
     depth, spellings) from one aggregation pass over ``valid``; the driver gets the
     top-level paths, which are the columns to publish."""
-    inf = profile.infer(profile.profile(valid))
+    inf = profile.infer(profile.profile(valid, (key,)), (key,))
     n = F.col("n")
-    spell = (profile.top_level_nodes(valid, "table_id")
-             .groupBy("table_id", n["ppath"].alias("path"))
+    spell = (profile.top_level_nodes(valid, key)
+             .groupBy(key, n["ppath"].alias("path"))
              .agg(F.array_sort(F.collect_set(n["name"])).alias("spellings")))
-    rows = (inf.join(spell, ["table_id", "path"], "left")
-            .select("table_id", "path", "type", "is_choice", "families", "depth", "spellings")
+    rows = (inf.join(spell, [key, "path"], "left")
+            .select(key, "path", "type", "is_choice", "families", "depth", "spellings")
             .where("depth = 1").collect())
-    out: dict[int, list[dict]] = {}
+    out: dict[object, list[dict]] = {}
     for r in rows:
-        out.setdefault(r["table_id"], []).append(r.asDict())
+        out.setdefault(r[key], []).append(r.asDict())
     return out
 
 
@@ -196,6 +196,9 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     derived columns (such as a partition date) to the published rows.
     """
     target = target or target_name_of(spark, root, table_id)
+    owner = catalog.table_source(spark, target, db).get(catalog.SOURCE_TABLE, table_id)
+    if owner != table_id:
+        raise ValueError(f"{target} holds the rows of store table {owner}; name another target for {table_id}")
     if export_id is None:
         exports = store.snapshot_exports(spark, root).where(F.col("table_id") == F.lit(table_id))
     else:
@@ -218,7 +221,7 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     out = valid.select(*project.mapped_columns(decls), *extra_cols, *flags)
     table, rows, colstats = _publish_with_flags(
         out, [d.target_name for d in decls] + list(extra or {}), [d.target_name for d in decls], target, db,
-        partition_by, remove_previous)
+        partition_by, remove_previous, {catalog.SOURCE_TABLE: str(table_id)})
     result = ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
                           colstats + [{"name": d.target_name, "n_published": 0, "n_lost": None}
                                       for d in dropped], schema, table, qpath)
@@ -259,8 +262,12 @@ def present(name: str) -> str:
     return f"{name} present"
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _publish_with_flags(df: DataFrame, data_cols: list[str], flags: list[str], target: str, db, partition_by,
-                        remove_previous: bool = False):
+                        remove_previous: bool = False, properties: dict[str, str] | None = None):
     """Writes ``df`` as the new snapshot of ``target``, observing on the write
     pass the rows written and, per column in ``flags``, the values published
     and the values lost: present in the source (the column ``present(name)`` of ``df``) but NULL when published."""
@@ -268,11 +275,11 @@ def _publish_with_flags(df: DataFrame, data_cols: list[str], flags: list[str], t
     obs = Observation(f"load_{target}_{catalog.new_run_id()}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     for name in flags:
-        metrics.append(F.count_if(F.col(f"`{name}`").isNotNull()).alias(f"nn_{name}"))
-        metrics.append(F.count_if(F.col(f"`{present(name)}`") & F.col(f"`{name}`").isNull()).alias(f"lost_{name}"))
-    observed = df.observe(obs, *metrics).select(*[F.col(f"`{c}`") for c in data_cols])
+        metrics.append(F.count_if(F.col(quoted(name)).isNotNull()).alias(f"nn_{name}"))
+        metrics.append(F.count_if(F.col(quoted(present(name))) & F.col(quoted(name)).isNull()).alias(f"lost_{name}"))
+    observed = df.observe(obs, *metrics).select(*[F.col(quoted(c)) for c in data_cols])
     table = catalog.full_refresh(observed, target, db=db, partition_by=partition_by,
-                                 remove_previous=remove_previous)
+                                 remove_previous=remove_previous, properties=properties)
     m = obs.get
     cols = [{"name": n, "n_published": m.get(f"nn_{n}", 0), "n_lost": m.get(f"lost_{n}", 0)}
             for n in flags]
@@ -280,7 +287,7 @@ def _publish_with_flags(df: DataFrame, data_cols: list[str], flags: list[str], t
 
 
 def export_discovered(valid: DataFrame, target: str, schema: list[dict], *, policy: str = "identifier",
-                      how: str = "coalesce", db: str | None = None):
+                      how: str = "coalesce", db: str | None = None, properties: dict[str, str] | None = None):
     """Publishes one table's valid items with columns from the discovered
     schema."""
     cols = discovered_columns(schema, policy, how)
@@ -290,7 +297,8 @@ def export_discovered(valid: DataFrame, target: str, schema: list[dict], *, poli
     df = valid.select(*[v.alias(name) for name, v, _, _ in cols],
                       *[p.alias(present(name)) for name, _, p, _ in cols])
     table, rows, stats = _publish_with_flags(df, [name for name, _, _, _ in cols],
-                                             [name for name, _, _, path in cols if path], target, db, None)
+                                             [name for name, _, _, path in cols if path], target, db, None,
+                                             properties=properties)
     path_of = {name: path for name, _, _, path in cols}
     for st in stats:
         st["path"] = path_of[st["name"]]
@@ -456,7 +464,8 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
         if (not catalog.table_exists(spark, rec["target_name"], db)
                 or catalog.table_location(spark, rec["target_name"], db) != rec["location"]):
             cols = spark.read.parquet(rec["location"]).schema
-            catalog.replace_external_table(spark, db, rec["target_name"], cols, rec["location"])
+            catalog.replace_external_table(spark, db, rec["target_name"], cols, rec["location"],
+                                           properties={catalog.SOURCE_TABLE: str(tid)})
 
     pending = [r for r in todo if r["table_id"] not in done]
     # Discovery of every pending table in one aggregation pass.
@@ -466,7 +475,8 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
     def one(row):
         valid = parsed.where((F.col("table_id") == F.lit(row["table_id"])) & (F.col("status") == "ok"))
         table, rows, stats = export_discovered(valid, row["target_name"], schemas[row["table_id"]],
-                                               policy=policy, how=how, db=db)
+                                               policy=policy, how=how, db=db,
+                                               properties={catalog.SOURCE_TABLE: str(row["table_id"])})
         if column_stats is not None:
             column_stats[row["table_id"]] = stats
         if resume:

@@ -71,7 +71,7 @@ def join_published_tables(spark: SparkSession, root: str, orders_table: int = 10
 
 def payment_success_by_brand(spark: SparkSession, root: str, table_id: int = 109) -> DataFrame:
     """Payment attempts, successes and amount paid per card brand."""
-    items = project.table_items(spark, root, table_id)
+    items = project.table_items(spark, root, table_id, ["card", "result", "amount"])
     nodes = F.col("nodes")
     brand = casts.node_at(nodes, "card.brand")
     result = casts.node_at(nodes, "result")
@@ -110,8 +110,8 @@ def telemetry_daily_device_stats(spark: SparkSession, root: str, table_id: int =
 def publish_current_orders(spark: SparkSession, root: str, table_id: int = 101) -> DataFrame:
     """The orders table as of the end of the change feed, typed by its
     declarations and published; each run replaces it atomically."""
-    cur = changes.current_items(spark, root, table_id)
     decls = project.declarations(spark, root, table_id)
+    cur = changes.current_items(spark, root, table_id, [d.source_path for d in decls])
     typed = cur.select(*project.mapped_columns(decls))
     target = export.target_name_of(spark, root, table_id) + "_current"
     return catalog.full_refresh(typed, target)
@@ -119,7 +119,7 @@ def publish_current_orders(spark: SparkSession, root: str, table_id: int = 101)
 
 def inventory_current_stock(spark: SparkSession, root: str, table_id: int = 107) -> DataFrame:
     """Current stock per product and warehouse from the merged inventory."""
-    cur = changes.current_items(spark, root, table_id)
+    cur = changes.current_items(spark, root, table_id, ["qty", "reserved", "price"])
     nodes = F.col("nodes")
 
     def num(path, dt):

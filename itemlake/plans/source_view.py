@@ -3,6 +3,8 @@ top-level attribute path, as a crawler would."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +60,19 @@ def variant_value(n: Column) -> Column:
     return F.try_parse_json(json_text(n))
 
 
-def register(items: DataFrame, top_rows, view_name: str) -> DataFrame:
-    """Registers ``items`` (one row per valid line) as ``view_name`` with one
-    column per top-level path; choices stay VARIANT."""
+def source_columns(top_rows) -> list[Column]:
+    """One column per top-level path; choices stay VARIANT."""
     cols = []
     for r in sorted(top_rows, key=lambda r: r["path"]):
         n = top_value(F.col("nodes"), r["path"])
         v = variant_value(n) if r["is_choice"] else scalar_value(n, r["type"])
         cols.append(v.alias(column_name(r["path"])))
-    view = items.select(*cols)
+    return cols
+
+
+def register(items: DataFrame, top_rows, view_name: str) -> DataFrame:
+    """Registers ``items`` (one row per valid line) as the view ``view_name``."""
+    view = items.select(*source_columns(top_rows))
     view.createOrReplaceTempView(view_name)
     return view
 
@@ -93,3 +99,32 @@ def crawl_table(spark: SparkSession, root: str, table_id: int = 103,
                  view_name or default_view_name(spark, root, table_id))
     return inf.select("path", "type", "is_choice",
                       F.row_number().over(Window.orderBy("path")).cast("int").alias("ordinal"))
+
+
+def crawl_all_tables(spark: SparkSession, root: str, db: str = "sources") -> DataFrame:
+    """Registers every store table's snapshot as a table of the catalog database ``db``, apart
+    from published tables, so that any job reads it by database and name. Crawling again replaces
+    the sources. Tables without items, and tables whose name another one has taken, are left
+    out; the report tells which."""
+    from itemlake.plans import catalog, export
+    parsed = export.stage_lines(spark, root, store.snapshot_exports(spark, root))
+    valid = parsed.where(F.col("status") == "ok")
+    schemas = export.discovered_schemas(valid)
+    plan = export.plan_all(spark, root, parsed).select("table_id", "target_name", "status").collect()
+
+    def crawl(row) -> tuple:
+        tid, name, status = row
+        if status != "exported":
+            return tid, name, status, 0, 0, 0
+        columns = schemas.get(tid, [])
+        items = valid.where(F.col("table_id") == F.lit(tid))
+        # Items without any attribute still are rows, which Parquet keeps with one column.
+        source = catalog.full_refresh(
+            items.select(*(source_columns(columns) or [F.lit(True).alias(export.PLACEHOLDER)])), name, db=db,
+            properties={catalog.SOURCE_TABLE: str(tid)})
+        return tid, name, "registered", source.count(), len(columns), sum(c["is_choice"] for c in columns)
+
+    with ThreadPoolExecutor(export.EXPORT_THREADS) as pool:
+        report = list(pool.map(crawl, plan))
+    return spark.createDataFrame(report, "table_id long, source_name string, status string, n_rows long, "
+                                         "n_columns int, n_choices int")

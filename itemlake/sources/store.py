@@ -114,6 +114,7 @@ def parsed_schema(extra: T.StructType) -> T.StructType:
         T.StructField("scale", T.IntegerType()), T.StructField("has_exp", T.BooleanType()),
         T.StructField("first_kind", T.BooleanType()), T.StructField("first_path", T.BooleanType()),
         T.StructField("first_nn", T.BooleanType()), T.StructField("jtext", T.StringType()),
+        T.StructField("equal", T.StringType()),
     ])
     return T.StructType(list(extra.fields) + [
         T.StructField("scan_status", T.StringType()),
@@ -127,14 +128,16 @@ def parsed_schema(extra: T.StructType) -> T.StructType:
 
 def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
                tagged: Column | bool | None = None, *, nodes: bool = True,
-               plain: bool = False, canon: bool = True, keep_text: bool = True) -> DataFrame:
+               plain: bool = False, canon: bool = True, keep_text: bool = True,
+               attributes: set[str] | None = None, equal: bool = False) -> DataFrame:
     """Adds the parse result of ``text_col`` to every row of ``df``.
 
     ``tagged`` says which rows use the typed encoding: a boolean Column, a
     constant, or None to use ``encoding == 'tagged'``. The other columns pass
     through unchanged, and the text itself only with ``keep_text``: a Python
     stage is opaque to column pruning, so callers select what they need
-    before it. Runs as an Arrow-batched map over partitions: narrow, no
+    before it. With ``attributes`` only the values of these top-level attributes
+    become nodes; ``equal`` adds to each a text that is the same for equal values. Runs as an Arrow-batched map over partitions: narrow, no
     shuffle.
     """
     if tagged is None:
@@ -152,7 +155,7 @@ def parse_text(df: DataFrame, tags: dict[str, str], text_col: str = "line",
     def run(batches):
         for b in batches:
             arrays = parse_batch(b.column(text_col).to_pylist(), b.column("__tagged").to_pylist(),
-                                 tags, nodes, plain, canon)
+                                 tags, nodes, plain, canon, attributes, equal)
             cols = [b.column(n) for n in keep_names] + arrays
             fields = [b.schema.field(n) for n in keep_names] + \
                 [pa.field(name, typ) for name, typ in parsed_arrow_fields]

@@ -259,8 +259,11 @@ def change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     _drain(run_change_counts_hourly(spark, source, schema, run + "/out", run + "/checkpoint"))
     closed = read_batches(spark, run + "/out",
                           "window_start timestamp, table_id long, op string, n_changes long")
-    return _with_open_windows(closed, hourly_counts_batch(store.item_changes(spark, root)),
-                              ["window_start", "table_id", "op"])
+    # Hours close in order: those after the last closed one are still open.
+    last = closed.agg((F.max("window_start") + F.expr("INTERVAL 1 HOUR")).alias("end")).first()["end"]
+    feed = store.item_changes(spark, root)
+    still_open = feed if last is None else feed.where(F.col("changed_at") >= F.lit(last))
+    return closed.unionByName(hourly_counts_batch(still_open))
 
 
 def hourly_counts_batch(feed: DataFrame, lateness_s: int = 3600) -> DataFrame:
@@ -270,15 +273,6 @@ def hourly_counts_batch(feed: DataFrame, lateness_s: int = 3600) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_changes")))
 
 
-def _with_open_windows(closed: DataFrame, everything: DataFrame, key: list[str]) -> DataFrame:
-    """``closed`` rows plus the rows of ``everything`` for windows the stream
-    has not closed: those after the last closed window. Windows close in
-    order, so one boundary value separates the two."""
-    last = closed.agg(F.max(key[0]).alias("last")).first()["last"]
-    open_rows = everything if last is None else everything.where(F.col(key[0]) > F.lit(last))
-    return closed.unionByName(open_rows.select(*closed.columns))
-
-
 # Registers of a day's sketch, as a power of 2: a standard error under 1%.
 SKETCH_SIZE = 14
 SKETCH_SCHEMA = "day date, table_id long, keys binary"
