@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+OUTPUT_ROOT = "itemlake.publish.root"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Writes under way, and the setting before the first of them.
 _INSIDE: list[int] = []
@@ -31,7 +32,7 @@ def new_run_id() -> str:
 def output_root(spark: SparkSession) -> str:
     """Where outputs live: the ``itemlake.publish.root`` setting, else a
     folder below the warehouse."""
-    root = spark.conf.get("itemlake.publish.root", None)
+    root = spark.conf.get(OUTPUT_ROOT, None)
     if root:
         return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/itemlake"
