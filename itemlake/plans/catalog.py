@@ -18,6 +18,7 @@ from itemlake.sources import staging
 
 # Settings read from the session, with defaults below the warehouse folder.
 DATABASE_CONF = "itemlake.publish.database"
+ROOT_CONF = staging.OUTPUT_ROOT
 DEFAULT_DATABASE = "published"
 
 # Snapshot folders this process created, which it may remove again.
