@@ -104,8 +104,8 @@ def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_text
         .select("value", "with_value", "n", F.explode(F.array_except("words", _words(F.col("value")))).alias("term"))
         .groupBy("value", "with_value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"))
         .where(F.col("texts") >= least_texts), "terms")
-    candidates = staging.stage(pairs.select("term").distinct(), "candidates")
-    with_term = (texts.select(F.explode(_words(F.col("text"))).alias("term")).join(candidates, "term")
+    # Counted before the join, so that it meets each word once, not once for each document.
+    with_term = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     told = F.log(F.lit(total) * F.col("both") / (F.col("with_term") * F.col("with_value")))
     own = F.log(F.lit(total) / F.col("with_value"))
