@@ -31,6 +31,11 @@ def parsed_lines(spark: SparkSession, root: str, exports: DataFrame | None = Non
                             attributes=attributes)
 
 
+def corrupt_text_only(parsed: DataFrame, status: str = "status") -> DataFrame:
+    """``parsed`` with the text of corrupt lines alone: staging it doesn't copy the dump."""
+    return parsed.withColumn("line", F.when(F.col(status) != "ok", F.col("line")))
+
+
 def snapshot_items(spark: SparkSession, root: str, tables: list[int] | None = None,
                    **kw) -> DataFrame:
     """Parsed lines of each table's snapshot (its latest COMPLETED export),
@@ -56,8 +61,8 @@ def scan_items(spark: SparkSession, root: str) -> DataFrame:
     member name, its number of top-level members, and its text when corrupt.
     The typed encoding is not checked here. Corrupt lines are also written,
     with their reasons, to a quarantine folder (one folder per export)."""
-    p = staging.stage(parsed_lines(spark, root, nodes=False, canon=False, keep_line=True),
-                      "scanned", ["export_id"])
+    p = staging.stage(corrupt_text_only(parsed_lines(spark, root, nodes=False, canon=False, keep_line=True),
+                                        "scan_status"), "scanned", ["export_id"])
     (p.where(F.col("scan_status") != "ok")
      .select("line_id", "table_id", "export_id", F.col("scan_status").alias("reason"), "line")
      .write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "scan")))
@@ -112,8 +117,8 @@ def decode_tagged_items(spark: SparkSession, root: str) -> DataFrame:
     """Plain values of typed-encoding items: one row per top-level attribute of
     each decodable line of a ``tagged`` export. Lines that fail the JSON check
     or decoding are written, with their reasons, to a quarantine folder."""
-    parsed = staging.stage(parsed_lines(spark, root, tagged_exports(spark, root), canon=False,
-                                        keep_line=True), "decoded", ["export_id"])
+    parsed = staging.stage(corrupt_text_only(parsed_lines(spark, root, tagged_exports(spark, root), canon=False,
+                                                          keep_line=True)), "decoded", ["export_id"])
     quarantine(parsed).write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "decode"))
     t = top_level(parsed.where(F.col("status") == "ok"), "line_id")
     return t.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,12 +54,16 @@ def target_name_of(spark: SparkSession, root: str, table_id: int) -> str:
     return row["target_name"]
 
 
-def stage_lines(spark: SparkSession, root: str, exports: DataFrame, *, canon: bool = False) -> DataFrame:
+def stage_lines(spark: SparkSession, root: str, exports: DataFrame, *, canon: bool = False,
+                valid_text: bool = False) -> DataFrame:
     """Parses the dump lines of ``exports`` once and writes them to a staged
     table in the checkpoint folder, partitioned by table, so that counting,
     discovery and projection all read the parsed rows instead of parsing
-    again, and a lost executor recomputes from the staged files."""
+    again, and a lost executor recomputes from the staged files. The text of
+    valid lines is left out unless ``valid_text`` asks for it."""
     parsed = scan.parsed_lines(spark, root, exports, canon=canon, keep_line=True).drop("plain")
+    if not valid_text:
+        parsed = scan.corrupt_text_only(parsed)
     return staging.stage(parsed, "parsed", ["table_id"])
 
 
@@ -211,7 +215,7 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
     qpath = write_quarantine(parsed, target)
     valid = parsed.where(F.col("status") == "ok")
     schema = discovered_schema(valid)
-    decls, dropped = publishable(project.declarations(spark, root, table_id))
+    decls = publishable(project.declarations(spark, root, table_id))
     nodes = F.col("nodes")
     flags = []
     for d in decls:
@@ -223,8 +227,7 @@ def export_declared(spark: SparkSession, root: str, table_id: int, export_id: in
         out, [d.target_name for d in decls] + list(extra or {}), [d.target_name for d in decls], target, db,
         partition_by, remove_previous, {catalog.SOURCE_TABLE: str(table_id)})
     result = ExportResult(table_id, target, "exported", c["items_read"], c["corrupt_lines"], rows,
-                          colstats + [{"name": d.target_name, "n_published": 0, "n_lost": None}
-                                      for d in dropped], schema, table, qpath)
+                          colstats, schema, table, qpath)
     write_report(spark, result)
     return result
 
@@ -244,16 +247,18 @@ def write_report(spark: SparkSession, res: ExportResult) -> str:
 PLACEHOLDER = "item"
 
 
-def publishable(decls: list) -> tuple[list, list]:
-    """Declarations that can be published together, and those left out: a
-    Parquet table cannot hold two columns whose names differ only by case,
-    so of such declarations the first by ordinal is kept."""
-    seen, kept, dropped = set(), [], []
+def publishable(decls: list[project.Declaration]) -> list[project.Declaration]:
+    """The declarations with target names that differ by more than case, as columns of one
+    table must. The first by ordinal keeps its name; a later one gets the first free name of
+    ``<name>_2``, ``<name>_3`` and so on."""
+    declared, taken, out = {d.target_name.lower() for d in decls}, set(), []
     for d in decls:
-        key = d.target_name.lower()
-        (dropped if key in seen else kept).append(d)
-        seen.add(key)
-    return kept, dropped
+        name, n = d.target_name, 2
+        while name.lower() in taken or (n > 2 and name.lower() in declared):
+            name, n = f"{d.target_name}_{n}", n + 1
+        taken.add(name.lower())
+        out.append(replace(d, target_name=name))
+    return out
 
 
 def present(name: str) -> str:
@@ -317,7 +322,7 @@ def export_table(spark: SparkSession, root: str, table_id: int = 101) -> DataFra
 
 
 def _empty_declared(spark, root, table_id) -> DataFrame:
-    decls = project.declarations(spark, root, table_id)
+    decls = publishable(project.declarations(spark, root, table_id))
     return spark.range(0).select(*[casts.cast_node(F.lit(None), d.data_type).alias(d.target_name)
                                    for d in decls])
 
@@ -357,7 +362,7 @@ def append_to_catalog_table(spark: SparkSession, root: str, table_id: int = 101)
     target = target_name_of(spark, root, table_id) + "_appended"
     first = export_declared(spark, root, table_id, exports[0], target=target)
     if len(exports) > 1:
-        decls = project.declarations(spark, root, table_id)
+        decls = publishable(project.declarations(spark, root, table_id))
         later = store.export_runs(spark, root).where(F.col("export_id") == F.lit(exports[1]))
         valid = stage_lines(spark, root, later).where(F.col("status") == "ok")
         rows = valid.select(*project.mapped_columns(decls))

@@ -31,7 +31,7 @@ def export_nested_tables(spark: SparkSession, root: str, db: str = "published_ne
     ``db``: maps as structs, lists as arrays, and values of several kinds as structs with a
     member per kind. Tables, rows and names are those of the flat export. Returns one row per
     published column with its type and how many rows hold a value."""
-    parsed = export.stage_lines(spark, root, store.snapshot_exports(spark, root))
+    parsed = export.stage_lines(spark, root, store.snapshot_exports(spark, root), valid_text=True)
     export.write_quarantine_all(parsed)
     valid = parsed.where(F.col("status") == "ok")
     shapes = discovered_shapes(valid)

@@ -21,7 +21,8 @@ def publish_export_runs(spark: SparkSession, root: str, db: str | None = None) -
 
     All runs are parsed in one pass; the report has one row per run."""
     db = db or "runs_" + catalog.new_run_id().replace("-", "_").lower()
-    parsed = staging.stage(scan.parsed_lines(spark, root, canon=False, keep_line=True), "runs", ["export_id"])
+    parsed = staging.stage(scan.corrupt_text_only(scan.parsed_lines(spark, root, canon=False, keep_line=True)), "runs",
+                           ["export_id"])
     scan.quarantine(parsed).write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "runs"))
     valid = parsed.where(F.col("status") == "ok")
     counts = {r["export_id"]: r["count"] for r in valid.groupBy("export_id").count().collect()}

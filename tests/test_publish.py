@@ -4,7 +4,9 @@ resumable all-tables export."""
 import pytest
 from pyspark.sql import functions as F
 
+from itemlake.operators import project
 from itemlake.plans import catalog, export
+from itemlake.sources import store
 
 
 def rows(df):
@@ -110,8 +112,20 @@ def test_refresh_removes_only_its_own_earlier_snapshot(spark, sf):
     assert sorted((tuple(r) for r in again.collect()), key=repr) == kept
 
 
-def test_case_clashing_declarations_keep_the_first(spark, sf):
+def test_declarations_differing_by_case_are_all_published(spark, sf):
     res = export.export_declared(spark, sf, 103)
-    assert res.status == "exported"
-    assert "email" in res.table.columns and "EMAIL" not in res.table.columns
-    assert {c["name"]: c["n_published"] for c in res.columns}["EMAIL"] == 0
+    assert "email" in res.table.columns and "EMAIL_2" in res.table.columns
+    n_published = {c["name"]: c["n_published"] for c in res.columns}["EMAIL_2"]
+    assert n_published == res.table.where("EMAIL_2 IS NOT NULL").count() > 0
+
+
+def test_free_names_for_declarations():
+    names = ["a", "A", "a_2", "b", "a"]
+    decls = [project.Declaration(i, 1, i, "x", name, "string", None) for i, name in enumerate(names)]
+    assert [d.target_name for d in export.publishable(decls)] == ["a", "A_3", "a_2", "b", "a_4"]
+
+
+def test_only_corrupt_text_is_staged(spark, sf):
+    staged = export.stage_lines(spark, sf, store.snapshot_exports(spark, sf))
+    assert staged.where("status = 'ok' AND line IS NOT NULL").isEmpty()
+    assert staged.where("status NOT IN ('ok', 'blank') AND line IS NULL").isEmpty()
