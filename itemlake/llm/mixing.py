@@ -85,8 +85,9 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, float], share: fl
               .withColumn("bucket", F.floor((F.col("turn") / 2.0 ** 64 + 0.5) * F.col("buckets"))))
     sums = placed.groupBy(*names, "bucket", "rest").agg(F.sum("tokens").alias("inside"))
     upto = Window.partitionBy(*names).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    last = (sums.withColumn("before", F.coalesce(F.sum("inside").over(upto), F.lit(0)))
-            .where("before < rest AND before + inside >= rest").select(*names, "bucket", "before"))
+    # Staged: otherwise the join below would reuse its partitioning by leaf, a large leaf in one task.
+    last = staging.stage(sums.withColumn("before", F.coalesce(F.sum("inside").over(upto), F.lit(0)))
+                         .where("before < rest AND before + inside >= rest").select(*names, "bucket", "before"), "last")
     inside = Window.partitionBy(*names).orderBy("turn", "tokens").rowsBetween(Window.unboundedPreceding, -1)
     ends = (placed.join(last, [*names, "bucket"])
             .withColumn("start", F.col("before") + F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
