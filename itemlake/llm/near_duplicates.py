@@ -10,13 +10,17 @@ when every coordinate has a dart, so the work follows the size of the signature
 of the text, not their product.
 
 Documents that agree in a whole band of coordinates meet in a bucket. There, full
-signatures are compared and only a spanning set of links leaves the task."""
+signatures are compared, and those that could be near form groups. The signatures only
+estimate a similarity, so within a group links are decided by the exact one, from the
+shingles of the texts. Only a spanning set of links leaves a task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.functions import components
@@ -28,11 +32,13 @@ SIMILARITY = 0.8
 # 256 coordinates estimate a similarity of 0.8 with a standard error of 0.025. The first
 # BANDS * ROWS of them form bands: a pair at 0.8 shares one with a chance of 0.998.
 COORDINATES = 256
+# Pairs estimated at up to this much less than the wanted similarity, four standard errors, are compared exactly.
+MARGIN = 0.1
 BANDS, ROWS = 20, 6
 # Ranks below 2^FIRST_RANK are thrown at once, then each range twice as long as all before.
 FIRST_RANK = -8
-# Rows of a bucket that one task compares with as many others.
-TILE = 1024
+# Rows of a bucket or group that one task compares with as many others, and the bytes of their texts.
+TILE, TILE_BYTES = 1024, 8 << 20
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -65,16 +71,21 @@ def shingles(data: np.ndarray, offsets: np.ndarray, powers: textbytes.Powers) ->
     return of, h
 
 
-def signatures(of: np.ndarray, h: np.ndarray, n: int, size: int = COORDINATES) -> np.ndarray:
-    """DartMinHash signatures (n texts x size) of weighted sets given as one
-    (text, hash) per occurrence. Texts without any have zeros."""
+def cells(of: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sets given as one (text, hash) per occurrence as plain sets, by text:
+    the c-th occurrence of an element covers its c-th cell."""
     order = np.lexsort((h, of))
     of, h = of[order], h[order]
-    # The c-th occurrence of an element covers its c-th cell.
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (of[1:] != of[:-1])
     place = np.arange(len(h))
-    cell = textbytes.mix(h ^ textbytes.mix((place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)))
+    return of, textbytes.mix(h ^ textbytes.mix((place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64)))
+
+
+def signatures(of: np.ndarray, h: np.ndarray, n: int, size: int = COORDINATES) -> np.ndarray:
+    """DartMinHash signatures (n texts x size) of weighted sets given as one
+    (text, hash) per occurrence. Texts without any have zeros."""
+    of, cell = cells(of, h)
     sig = np.zeros((n, size), np.uint64)
     open_ = np.bincount(of, minlength=n) > 0
     rank = FIRST_RANK
@@ -128,21 +139,47 @@ def _signature_rows(batches):
                 pa.array([x.tobytes() for x in sketch[some]], pa.binary())], names=["id", "buckets", "sketch"])
 
 
-def linked(sketches: np.ndarray, most: float) -> np.ndarray:
-    """A spanning set of links (pairs of row numbers) of the graph that joins rows
-    whose sketches differ in at most the share ``most`` of coordinates.
+def sketch_distances(sketches: np.ndarray) -> Callable[[int], np.ndarray]:
+    """From a row to all rows: the share of coordinates in which their sketches differ."""
+    return lambda i: np.count_nonzero(sketches != sketches[i], axis=1) / sketches.shape[1]
+
+
+def exact_distances(texts: pa.Array) -> Callable[[int], np.ndarray]:
+    """From a text to all texts, each with a word: 1 less their weighted Jaccard similarity."""
+    powers, of, cell = textbytes.Powers(), [], []
+    for first, end, data, offsets in textbytes.blocks(texts):
+        text, covered = cells(*shingles(data, offsets, powers))
+        of.append(text + first)
+        cell.append(covered)
+    size = np.bincount(np.concatenate(of), minlength=len(texts))
+    starts = np.cumsum(size) - size
+    different, cell = np.unique(np.concatenate(cell), return_inverse=True)
+    own = np.zeros(len(different), bool)
+
+    def away(i: int) -> np.ndarray:
+        mine = cell[starts[i]:starts[i] + size[i]]
+        own[mine] = True
+        both = np.add.reduceat(own[cell], starts, dtype=np.int64)
+        own[mine] = False
+        return 1 - both / (size + size[i] - both)
+
+    return away
 
-    Rows are dealt to leaders; each leader is compared with all rows. As this
+
+def linked(n: int, distances: Callable[[int], np.ndarray], most: float) -> np.ndarray:
+    """A spanning set of links (pairs of row numbers) of the graph that joins those of
+    ``n`` rows that are at most ``most`` apart; ``distances`` gives those of a row to all.
+
+    Rows are dealt to leaders; each leader is compared with all rows. As the
     distance obeys the triangle inequality, members of two groups that aren't joined
     yet can only be near if each is within twice ``most`` of the other's leader."""
-    n = len(sketches)
     joined = np.arange(n)
     leader = np.full(n, -1)
     links, away = [], {}
     for i in range(n):
         if leader[i] >= 0:
             continue
-        away[i] = np.count_nonzero(sketches != sketches[i], axis=1) / sketches.shape[1]
+        away[i] = distances(i)
         near = np.flatnonzero(away[i] <= most)
         for c in np.unique(joined[near]):
             if c != joined[i]:
@@ -152,13 +189,17 @@ def linked(sketches: np.ndarray, most: float) -> np.ndarray:
         leader[near] = i
     groups = {i: np.flatnonzero(leader == i) for i in away}
     large = [i for i, rows in groups.items() if len(rows) > 1]
+    # Sums of distances are rounded.
+    twice, thrice = 2 * most + 1e-9, 3 * most + 1e-9
     for k, i in enumerate(large):
         for j in large[k + 1:]:
-            if joined[i] == joined[j] or away[i][j] > 3 * most:
+            if joined[i] == joined[j] or away[i][j] > thrice:
+                continue
+            a, b = groups[i][away[j][groups[i]] <= twice], groups[j][away[i][groups[j]] <= twice]
+            if not len(b):
                 continue
-            a, b = groups[i][away[j][groups[i]] <= 2 * most], groups[j][away[i][groups[j]] <= 2 * most]
             for x in a:
-                near = b[np.count_nonzero(sketches[b] != sketches[x], axis=1) <= most * sketches.shape[1]]
+                near = b[distances(x)[b] <= most]
                 if len(near):
                     links.append((x, near[0]))
                     joined[joined == joined[j]] = joined[i]
@@ -166,17 +207,37 @@ def linked(sketches: np.ndarray, most: float) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def _tile_links(similarity: float):
+def _bucket_links(similarity: float):
+    """Links of the rows of a tile whose sketches agree in the share ``similarity``."""
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         order = np.argsort(ids, kind="stable")
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)[order]
-        pairs = ids[order][linked(sketches, 1 - similarity)]
+        pairs = ids[order][linked(len(ids), sketch_distances(sketches), 1 - similarity)]
         return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
 
     return run
 
 
+def _group_links(similarity: float):
+    """Links of the rows of a tile whose texts have at least the exact ``similarity``."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        texts = pa.concat_arrays(table.column("text").cast(pa.large_string()).chunks)
+        pairs = table.column("id").to_numpy()[linked(len(texts), exact_distances(texts), 1 - similarity)]
+        return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
+
+    return run
+
+
+def _tiles(parts: Column) -> Column:
+    """The tiles of a row whose bucket or group is cut into so many parts: every pair of
+    parts is a task of its own."""
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    return F.transform(F.sequence(F.lit(0), parts - 1),
+                       lambda other: F.struct(F.least(part, other).alias("a"), F.greatest(part, other).alias("b")))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id") -> DataFrame:
     """Classes of near duplicates as ``(id_col, class_id)``: one row per id, classes
     being connected by links of at least ``similarity`` and named by their smallest id.
@@ -192,19 +253,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     same = staging.stage(worded.select("id", digest.alias("digest")), "digests")
     copies = same.join(same.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id != first")
     copies = staging.stage(copies.select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct(), "copies")
-    signed = staging.stage(
-        worded.join(copies.select(F.col("src").alias("id")), "id", "left_anti")
-        .select("id", "text").mapInArrow(_signature_rows, "id long, buckets array<long>, sketch binary"), "signatures")
+    single = worded.join(copies.select(F.col("src").alias("id")), "id", "left_anti").select("id", "text")
+    signed = staging.stage(single.mapInArrow(_signature_rows, "id long, buckets array<long>, sketch binary"), "signatures")
     rows = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = rows.join(shared, "bucket").join(signed.select("id", "sketch"), "id")
-    # A large bucket is cut into parts, and every pair of parts is a task of its own.
-    parts = F.ceil(F.col("n") / TILE).cast("int")
-    part = F.pmod(F.xxhash64("id"), parts).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), parts - 1),
-                        lambda other: F.struct(F.least(part, other).alias("a"), F.greatest(part, other).alias("b")))
-    found = (met.select("id", "sketch", "bucket", F.explode(tiles).alias("tile"))
-             .groupBy("bucket", "tile").applyInArrow(_tile_links(similarity), "src long, dst long"))
+    maybe = (met.select("id", "sketch", "bucket", F.explode(_tiles(F.ceil(F.col("n") / TILE).cast("int"))).alias("tile"))
+             .groupBy("bucket", "tile").applyInArrow(_bucket_links(similarity - MARGIN), "src long, dst long"))
+    groups = components.connected_components(maybe.where("src != dst")).withColumnRenamed("v", "id")
+    members = staging.stage(single.join(groups, "id"), "members")
+    sizes = members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / TILE), F.ceil(F.sum(F.octet_length("text")) / TILE_BYTES)).cast("int").alias("parts"))
+    found = (members.join(sizes, "component").select("id", "text", "component", F.explode(_tiles(F.col("parts"))).alias("tile"))
+             .groupBy("component", "tile").applyInArrow(_group_links(similarity), "src long, dst long"))
     classes = components.connected_components(found.unionByName(copies))
     return (docs.select("id").distinct().join(classes.withColumnRenamed("v", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id")))

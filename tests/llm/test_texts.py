@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,26 @@ def test_near_duplicates_share_a_class(spark, words):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def similarity_plainly(a, b):
+    """Weighted Jaccard similarity of the five-word shingles."""
+    a, b = (Counter(zip(*(t.split()[k:] for k in range(5)))) for t in (a, b))
+    return (a & b).total() / (a | b).total()
+
+
+def test_near_duplicates_close_to_the_threshold(spark, words):
+    rows, want = [], {}
+    for pair in range(60):
+        # Each changed word changes five of the 296 shingles: 6 leave 0.816 of them, 7 leave 0.788.
+        base = prose(words, 300, 1000 + pair).split()
+        near = [f"new{i}" if i % 40 == 20 and i < 40 * (6 + pair % 2) else w for i, w in enumerate(base)]
+        rows += [(2 * pair, " ".join(base)), (2 * pair + 1, " ".join(near))]
+        alike = similarity_plainly(rows[-1][1], rows[-2][1]) >= 0.8
+        assert alike == (pair % 2 == 0)
+        want |= {2 * pair: 2 * pair, 2 * pair + 1: 2 * pair + (not alike)}
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
+
+
 def spans_plainly(text):
     """Values found with the patterns as they are defined, without regard to speed."""
     text, out = text or "", []
