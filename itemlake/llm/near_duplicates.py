@@ -250,10 +250,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     worded = docs.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     # Equal texts first: one of each goes on, however many there are.
     digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    same = staging.stage(worded.select("id", digest.alias("digest")), "digests")
+    worded = worded.withColumn("digest", digest)
+    same = staging.stage(worded.select("id", "digest"), "digests")
     copies = same.join(same.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id != first")
-    copies = staging.stage(copies.select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct(), "copies")
-    single = worded.join(copies.select(F.col("src").alias("id")), "id", "left_anti").select("id", "text")
+    copies = staging.stage(copies.select(F.col("id").alias("src"), F.col("first").alias("dst"), "digest").distinct(), "copies")
+    # Only the copy goes: other texts of its id stay.
+    single = worded.join(copies.select(F.col("src").alias("id"), "digest"), ["id", "digest"], "left_anti").select("id", "text")
     signed = staging.stage(single.mapInArrow(_signature_rows, "id long, buckets array<long>, sketch binary"), "signatures")
     rows = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -266,7 +268,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
         F.ceil(F.count(F.lit(1)) / TILE), F.ceil(F.sum(F.octet_length("text")) / TILE_BYTES)).cast("int").alias("parts"))
     found = (members.join(sizes, "component").select("id", "text", "component", F.explode(_tiles(F.col("parts"))).alias("tile"))
              .groupBy("component", "tile").applyInArrow(_group_links(similarity), "src long, dst long"))
-    classes = components.connected_components(found.unionByName(copies))
+    classes = components.connected_components(found.unionByName(copies.select("src", "dst")))
     return (docs.select("id").distinct().join(classes.withColumnRenamed("v", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id")))
 

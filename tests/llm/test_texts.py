@@ -86,6 +86,13 @@ def test_near_duplicates_close_to_the_threshold(spark, words):
     assert {r.doc_id: r.class_id for r in got} == want
 
 
+def test_other_texts_of_a_copied_document_keep_their_links(spark, words):
+    base = prose(words, 300, 7)
+    rows = [(1, "a copied text"), (5, "a copied text"), (5, base), (3, base + " more"), (4, prose(words, 300, 8))]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {1: 1, 3: 1, 5: 1, 4: 4}
+
+
 def spans_plainly(text):
     """Values found with the patterns as they are defined, without regard to speed."""
     text, out = text or "", []
