@@ -16,7 +16,7 @@ from itemlake.sources import staging
 LEVELS = ["domain", "lang", "source"]
 # Weights of nodes by path; others weigh 1. Sources of one digit are the open web here.
 WEIGHTS = {"web": 0.6, "curated": 0.4, "web/en": 3.0, "curated/en": 2.0}
-SHARE, EPOCHS, SEED = 0.5, 4, 17
+SHARE, EPOCHS, SEED = 1.0, 4, 17
 # Documents of a leaf's order that one task sorts.
 BUCKET = 20_000
 

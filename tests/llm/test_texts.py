@@ -158,6 +158,11 @@ def test_mix_follows_weights_and_epochs(spark, words):
     assert mixing.mix(docs.limit(0), ["lang", "source"], weights).count() == 0
 
 
+def test_mix_has_as_many_tokens_as_the_documents(spark, words):
+    docs = frame(spark, [(i, prose(words, 10, i), "en", "a") for i in range(50)])
+    assert sorted(r.doc_id for r in mixing.mix(docs, ["lang"], {}).collect()) == list(range(50))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("x", "a", 10), ("x", "b", 500), ("y", "c", 500)], "__0 string, __1 string, tokens long")
     got = {r["__1"]: r.budget for r in mixing.budgets(leaves, 2, {}, 400, 1).collect()}
