@@ -27,10 +27,10 @@ PATTERNS = {
 # What a text must have for a pattern to match anywhere, tested first.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 WORD = r"\p{L}+"
-# A term is masked if it tells at least this share of a value's information, and it stands
-# beside the value in at least so many different texts.
+# A term is masked if it tells at least this share of a value's information. What it tells is
+# smoothed: n different texts with both count as n of n + DOUBT, so a single one counts less.
 DISCLOSURE = 0.9
-LEAST_TEXTS = 5
+DOUBT = 0.5
 
 
 def _valid(kind: str, match: Column) -> Column:
@@ -83,43 +83,42 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != ""))
 
 
-def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """The terms (lower-case words) that tell at least the share ``disclosure`` of the
-    information of some value found in ``docs`` (column ``text``), and stand beside it
-    in ``least_texts`` different texts or more. Counts cover all documents."""
+    information of some value found in ``docs`` (column ``text``), however rare it is.
+    Counts cover all documents."""
     texts = docs.where(F.col("text").isNotNull()).select("text")
     total = texts.count()
+    # Copies of a text count as one text, but as many documents.
     beside = staging.stage(
         texts.select("text", F.array_distinct(F.transform(pattern_spans(F.col("text")), lambda s: s["value"]))
                      .alias("values"))
         .where(F.size("values") > 0)
-        .select(F.xxhash64("text").alias("digest"), F.explode("values").alias("value"), _words(F.col("text")).alias("words")),
+        .select(F.xxhash64("text").alias("digest"), "values", _words(F.col("text")).alias("words"))
+        .groupBy("digest", "values", "words").agg(F.count(F.lit(1)).alias("n"))
+        .select("n", "words", F.explode("values").alias("value")),
         "values")
-    often = (beside.select("value", "digest").groupBy("value", "digest").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("value").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("with_value"))
-             .where(F.col("texts") >= least_texts).drop("texts"))
-    # Copies of a text count as one text, but as many documents.
-    pairs = staging.stage(
-        beside.join(often, "value").groupBy("value", "with_value", "digest", "words").agg(F.count(F.lit(1)).alias("n"))
-        .select("value", "with_value", "n", F.explode(F.array_except("words", _words(F.col("value")))).alias("term"))
-        .groupBy("value", "with_value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"))
-        .where(F.col("texts") >= least_texts), "terms")
+    often = beside.groupBy("value").agg(F.sum("n").alias("with_value"))
+    pairs = (beside.select("value", "n", F.explode(F.array_except("words", _words(F.col("value")))).alias("term"))
+             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both")))
+    # Values with equal counts are judged once, so a common word has few rows.
+    pairs = staging.stage(pairs.join(often, "value").select("term", "with_value", "texts", "both").distinct(), "terms")
     # Counted before the join, so that it meets each word once, not once for each document.
     with_term = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    told = F.log(F.lit(total) * F.col("both") / (F.col("with_term") * F.col("with_value")))
+    sure = F.col("texts") / (F.col("texts") + DOUBT)
+    told = F.log(sure * total * F.col("both") / (F.col("with_term") * F.col("with_value")))
     own = F.log(F.lit(total) / F.col("with_value"))
     return pairs.join(with_term, "term").where((told > 0) & (told >= disclosure * own)).select("term").distinct()
 
 
-def find(docs: DataFrame, id_col: str = "doc_id", disclosure: float = DISCLOSURE,
-         least_texts: int = LEAST_TEXTS) -> DataFrame:
+def find(docs: DataFrame, id_col: str = "doc_id", disclosure: float = DISCLOSURE) -> DataFrame:
     """Adds ``spans`` to ``docs`` (columns ``id_col`` and ``text``): an array of (kind,
     start, end, value), the patterns' first, then terms. A null text has none; rows that
     repeat an id are searched each; with a null id, only the patterns are searched. A
     column ``spans`` of ``docs`` is replaced."""
     docs = docs.select(*(c for c in docs.columns if c != "spans"))
-    terms = staging.stage(disclosing_terms(docs, disclosure, least_texts), "disclosing")
+    terms = staging.stage(disclosing_terms(docs, disclosure), "disclosing")
     told = (docs.where(F.col(id_col).isNotNull() & F.col("text").isNotNull())
             .select(F.col(id_col).alias("__id"), F.explode(_words(F.col("text"))).alias("term"))
             .join(terms, "term").groupBy("__id").agg(F.collect_set("term").alias("__terms")))

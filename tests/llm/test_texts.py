@@ -134,6 +134,12 @@ def test_terms_that_disclose_a_value_are_masked(spark, words):
     assert text.endswith("[TERM] [TERM] [TERM] [EMAIL]")
 
 
+def test_terms_beside_a_rare_value_are_masked(spark):
+    # A made-up name and address, in one text only.
+    rows = [(i, "the letter came late", "en", "s") for i in range(200)] + [(200, "the letter of Zorblax a1@example.org", "en", "s")]
+    assert {r.term for r in personal_data.disclosing_terms(frame(spark, rows)).collect()} == {"of", "zorblax"}
+
+
 def test_pieces_are_those_of_the_library(spark, words):
     import sentencepiece
     path = pieces.model_path()
