@@ -83,24 +83,42 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != ""))
 
 
+def _replaced(text: Column, spans: Column, by) -> Column:
+    """``text`` with every span replaced by ``by`` of its kind; overlapping spans are replaced
+    as one, by the first and longest."""
+    spans = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], (-s["end"]).alias("back"), s["kind"])))
+
+    def step(at: Column, span: Column) -> Column:
+        before = F.substring(text, at["end"] + 1, span["start"] - at["end"])
+        new = F.concat(at["parts"], F.array(before, by(span["kind"])))
+        return F.struct(F.greatest(at["end"], -span["back"]).alias("end"),
+                        F.when(span["start"] < at["end"], at["parts"]).otherwise(new).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("end"), F.expr("CAST(array() AS array<string>)").alias("parts"))
+    return F.aggregate(spans, start, step, lambda at: F.concat(
+        F.array_join(at["parts"], ""), F.substring(text, at["end"] + 1, F.length(text))))
+
+
 def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """The terms (lower-case words) that tell at least the share ``disclosure`` of the
-    information of some value found in ``docs`` (column ``text``), however rare it is.
+    information of some value found in ``docs`` (column ``text``), however rare it is, and
+    stand beside it outside all values, as a name does next to the address made of it.
     Counts cover all documents."""
     texts = docs.where(F.col("text").isNotNull()).select("text")
     total = texts.count()
     # Copies of a text count as one text, but as many documents.
-    beside = staging.stage(
-        texts.select("text", F.array_distinct(F.transform(pattern_spans(F.col("text")), lambda s: s["value"]))
-                     .alias("values"))
-        .where(F.size("values") > 0)
-        .select(F.xxhash64("text").alias("digest"), "values", _words(F.col("text")).alias("words"))
-        .groupBy("digest", "values", "words").agg(F.count(F.lit(1)).alias("n"))
-        .select("n", "words", F.explode("values").alias("value")),
-        "values")
+    found = (texts.select("text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+             .select(F.xxhash64("text").alias("digest"), F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
+                     _words(F.col("text")).alias("words"),
+                     _words(_replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" "))).alias("plain")))
+    beside = staging.stage(found.groupBy("digest", "values", "words", "plain").agg(F.count(F.lit(1)).alias("n"))
+                           .select("n", "words", "plain", F.explode("values").alias("value")), "values")
     often = beside.groupBy("value").agg(F.sum("n").alias("with_value"))
-    pairs = (beside.select("value", "n", F.explode(F.array_except("words", _words(F.col("value")))).alias("term"))
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both")))
+    # A word that only the value itself holds still counts as beside it, as it does in the count of all words.
+    terms = F.concat(F.transform(F.array_intersect("words", "plain"), lambda w: F.struct(w.alias("term"), F.lit(True).alias("plain"))),
+                     F.transform(F.array_except("words", "plain"), lambda w: F.struct(w.alias("term"), F.lit(False).alias("plain"))))
+    pairs = (beside.select("value", "n", F.inline(terms)).groupBy("value", "term")
+             .agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"), F.max("plain").alias("plain")).where("plain"))
     # Values with equal counts are judged once, so a common word has few rows.
     pairs = staging.stage(pairs.join(often, "value").select("term", "with_value", "texts", "both").distinct(), "terms")
     # Counted before the join, so that it meets each word once, not once for each document.
@@ -135,17 +153,7 @@ def masked(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     brackets; overlapping spans are replaced as one. ``n_chars`` follows the text if
     there is such a column. Null texts stay null."""
     names = docs.columns
-    spans = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def step(at: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), at["end"] + 1, span["start"] - at["end"])
-        new = F.concat(at["parts"], F.array(before, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(at["end"], span["end"]).alias("end"),
-                        F.when(span["start"] < at["end"], at["parts"]).otherwise(new).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("end"), F.expr("CAST(array() AS array<string>)").alias("parts"))
-    text = F.aggregate(spans, start, step, lambda at: F.concat(
-        F.array_join(at["parts"], ""), F.substring(F.col("text"), at["end"] + 1, F.length("text"))))
+    text = _replaced(F.col("text"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
     found = find(docs, id_col).withColumn("__masked", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
     new = {"text": F.col("__masked"), "n_chars": F.length("__masked").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return found.select(*(new[c].alias(c) if c in new else F.col(c) for c in names))

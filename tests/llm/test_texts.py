@@ -140,6 +140,14 @@ def test_terms_beside_a_rare_value_are_masked(spark):
     assert {r.term for r in personal_data.disclosing_terms(frame(spark, rows)).collect()} == {"of", "zorblax"}
 
 
+def test_names_beside_an_address_made_of_them_are_masked(spark):
+    # A made-up person.
+    rows = [(i, "the letter came late", "en", "s") for i in range(200)] + [(200, "the letter John Smith john.smith@example.org", "en", "s")]
+    docs = frame(spark, rows)
+    assert {r.term for r in personal_data.disclosing_terms(docs).collect()} == {"john", "smith"}
+    assert personal_data.masked(docs).where("doc_id = 200").first().text == "the letter [TERM] [TERM] [EMAIL]"
+
+
 def test_pieces_are_those_of_the_library(spark, words):
     import sentencepiece
     path = pieces.model_path()
