@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre
     search section summary table tbody td tfoot th thead title tr ul""".split())
-# Elements that are never part of an article's text, with all in them.
-LEFT_OUT = frozenset("""aside button canvas datalist dialog footer form head header iframe menu nav noscript object
-    script search select style svg template textarea""".split())
+# Elements whose text is never shown as part of a page's.
+NO_TEXT = frozenset("""button canvas datalist head iframe noscript object script select style svg template
+    textarea""".split())
+# Elements that are not part of an article's text, with all in them, unless they hold the article.
+LEFT_OUT = frozenset("aside dialog footer form header menu nav search".split())
 # Words in an element's class, id or role that mark it as such.
 MARKS = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
     comment comments consent contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar
@@ -44,10 +46,15 @@ MOST = 0.8
 
 class Lines(HTMLParser):
     """The lines of a page: ``lines`` has (text, tags, path), path the numbers of the
-    sections around it from the outermost on; ``articles`` has those that are articles."""
+    sections around it from the outermost on; ``articles`` has those that are articles.
+    Elements are left out by their tag or marks, except those numbered in ``kept``. With
+    ``all_text``, their text is read too, and ``around`` has those around each line."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset(), all_text: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.kept, self.all_text = kept, all_text
+        self.around: list[tuple[int, ...]] = []
+        self.marked: set[int] = set()
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []
         self.articles: set[int] = set()
@@ -58,6 +65,7 @@ class Lines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in REGIONS)))
+            self.around.append(tuple(n for _, n, _ in self.open if n in self.marked))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -72,12 +80,15 @@ class Lines(HTMLParser):
             self._close(len(self.open) - 1)
         words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        out = tag in LEFT_OUT or hidden or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words))
         self.elements += 1
+        marked = tag in LEFT_OUT or hidden or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words))
+        if marked and tag not in NO_TEXT:
+            self.marked.add(self.elements)
+        out = tag in NO_TEXT or (marked and not self.all_text and self.elements not in self.kept)
         if tag in ARTICLES:
             self.articles.add(self.elements)
         self.left_out += out
-        if tag in BLOCKS or out:
+        if tag in BLOCKS or out or marked:
             self.open.append((tag, self.elements, out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,31 +123,73 @@ def smoothed(values: list[float], sigma: float = SIGMA) -> list[float]:
             for i in range(len(values))]
 
 
+def _read(html: str, **how) -> Lines:
+    parser = Lines(**how)
+    parser.feed(html)
+    parser.close()
+    parser.flush()
+    return parser
+
+
+def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> list[bool]:
+    """Whether each line is marked as content."""
+    ratios = smoothed([len(text) / (tags + 1) for text, tags, _ in lines])
+    mean = sum(ratios) / len(ratios)
+    threshold = min(math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)), max(ratios))
+    return [r >= threshold for r in ratios]
+
+
+def wrappers(html: str) -> frozenset[int]:
+    """The elements that look left out, as a ``has-sidebar`` does, but hold the article: the
+    article with the most text or, without any, most of the page's marked text."""
+    page = _read(html, all_text=True)
+    if not page.marked or not page.lines:
+        return frozenset()
+    articles: dict[int, int] = {}
+    owned: dict[int, int] = {}
+    holders: dict[int, tuple[int, ...]] = {}
+    total = 0
+    for (text, _, path), around, content in zip(page.lines, page.around, _content(page.lines)):
+        inner = around[-1] if around else 0
+        # Elements are numbered in page order: what is left out within an article isn't its text.
+        for a in path:
+            if a in page.articles and a > inner:
+                articles[a] = articles.get(a, 0) + len(text)
+                holders[a] = tuple(e for e in around if e < a)
+        if content:
+            total += len(text)
+            owned[inner] = owned.get(inner, 0) + len(text)
+            holders.setdefault(inner, around)
+    if articles:
+        return frozenset(holders[max(articles, key=articles.get)])
+    return frozenset(e for inner, chars in owned.items() if 2 * chars > total for e in holders[inner])
+
+
 def main_text(html: str | None) -> str:
     """The text of a page's content region, one line per block; empty if it has none."""
     if not html:
         return ""
-    parser = Lines()
-    parser.feed(UNFINISHED.sub("", html))
-    parser.close()
-    parser.flush()
+    html = UNFINISHED.sub("", html)
+    parser = _read(html, kept=wrappers(html))
     lines = parser.lines
     if not lines:
         return ""
-    ratios = smoothed([len(text) / (tags + 1) for text, tags, _ in lines])
-    mean = sum(ratios) / len(ratios)
-    threshold = min(math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)), max(ratios))
     inside: dict[int, int] = {}
     marked = 0
-    for (text, _, path), ratio in zip(lines, ratios):
-        if ratio >= threshold:
+    for (text, _, path), content in zip(lines, _content(lines)):
+        if content:
             marked += len(text)
             for element in path:
                 inside[element] = inside.get(element, 0) + len(text)
-    # Elements are numbered in page order, so the last of those that hold enough is the smallest.
-    region = max((e for e, chars in inside.items() if chars >= MOST * marked), default=None)
+
+    def smallest(least: float) -> int | None:
+        # Elements are numbered in page order, so the last of those that hold enough is the smallest.
+        return max((e for e, chars in inside.items() if chars >= least), default=None)
+
+    region = smallest(MOST * marked)
     around = next((path for _, _, path in lines if region in path), ())
-    region = next((e for e in around if e in parser.articles and e <= region), region)
+    article = next((e for e in around if e in parser.articles and e <= region), None)
+    region = region if article is None else article
     return "\n".join(text for text, _, path in lines if region is None or region in path)
 
 
