@@ -3,8 +3,8 @@
 The standard library's parser streams a page's tags and texts. Texts between tags that
 break lines form lines; each has a ratio of its characters to the tags in it. Ratios are
 smoothed with a Gaussian along the page and those above a threshold mark content lines.
-The content region is the smallest section that holds most of the marked text, or the
-article around it, and its whole text is kept, short lines included."""
+The content region is the article that holds most of the marked text or, without one, the
+smallest section that holds all of it. Its whole text is kept, short lines included."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ ARTICLES = frozenset(["article", "main"])
 # A tag that the end of the page cuts off.
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SIGMA = 1.0
-# The region holds at least this share of the marked text.
+# An article is the region if it holds at least this share of the marked text.
 MOST = 0.8
 
 
@@ -189,7 +189,8 @@ def main_text(html: str | None) -> str:
     region = smallest(MOST * marked)
     around = next((path for _, _, path in lines if region in path), ())
     article = next((e for e in around if e in parser.articles and e <= region), None)
-    region = region if article is None else article
+    # Only an article tells that marked text beside it belongs to something else.
+    region = smallest(marked) if article is None else article
     return "\n".join(text for text, _, path in lines if region is None or region in path)
 
 
