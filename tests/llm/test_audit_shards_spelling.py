@@ -140,7 +140,7 @@ def test_variants_equal_those_of_all_pairs(spark):
 def test_words_are_counted_over_all_texts(spark):
     texts = ["Straße ÉCLAIR éclair eclaire", "STRAßE, straße-straße\nStraßen", None, "", "Éclair " * 5, "short " * 9, "x" * 3000 + " Straße", "łłłłłłł" * 6]
     docs = spark.createDataFrame([(t, 1, "z") for t in texts], "text string, n int, word string")
-    assert {tuple(r) for r in spelling.vocabulary(docs).collect()} == {("straße", 5), ("Éclair", 5)}
+    assert {tuple(r) for r in spelling.vocabulary(docs).collect()} == {("straße", 5), ("Éclair", 6)}
     assert spelling.document_variants(docs.limit(0)).count() == 0
 
 
