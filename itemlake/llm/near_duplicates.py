@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.functions import components
-from itemlake.llm import textbytes
+from itemlake.llm import members, textbytes
 from itemlake.sources import staging
 
 WORDS = 5
@@ -120,10 +120,11 @@ def poisson_cdf(mean: float) -> np.ndarray:
 
 
 def _signature_rows(batches):
-    """(id, buckets, sketch) of each text with a word: the bands' hashes, and the low byte of every coordinate."""
+    """(id, a, b, buckets, sketch) of each text with a word: its digest as given, the bands' hashes, and
+    the low byte of every coordinate."""
     powers = textbytes.Powers()
     for batch in batches:
-        ids = batch.column("id")
+        given = [batch.column(name) for name in ("id", "a", "b")]
         for first, end, data, offsets in textbytes.blocks(batch.column("text")):
             of, h = shingles(data, offsets, powers)
             sig = signatures(of, h, end - first)
@@ -133,10 +134,10 @@ def _signature_rows(batches):
                 band = textbytes.mix(band + sig[:, k:BANDS * ROWS:ROWS])
             sketch = ((sig >> np.uint64(8)) & np.uint64(255)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
-                ids.slice(first, end - first).take(pa.array(some)),
+                *(c.slice(first, end - first).take(pa.array(some)) for c in given),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS),
                                          pa.array(band[some].reshape(-1).view(np.int64))),
-                pa.array([x.tobytes() for x in sketch[some]], pa.binary())], names=["id", "buckets", "sketch"])
+                pa.array([x.tobytes() for x in sketch[some]], pa.binary())], names=["id", "a", "b", "buckets", "sketch"])
 
 
 def sketch_distances(sketches: np.ndarray) -> Callable[[int], np.ndarray]:
@@ -238,6 +239,18 @@ def _tiles(parts: Column) -> Column:
                        lambda other: F.struct(F.least(part, other).alias("a"), F.greatest(part, other).alias("b")))
 
 
+def _with_first(rows: DataFrame, copied: DataFrame) -> DataFrame:
+    """``rows`` with the smallest id of their digest (a, b) as ``first``, null if no other row has it.
+
+    Digests of more than a thousandth of all copies, at most a thousand, are sent to the rows; these
+    rows are then dealt by id, so no task gets all copies of a text."""
+    most = copied.agg(F.sum("n")).first()[0] or 0
+    hot = copied.where(F.col("n") * 1000 > most).select("a", "b", F.col("first").alias("hot"))
+    key = F.when(F.col("hot").isNull(), F.col("a")).otherwise(F.xxhash64("id"))
+    return (rows.join(F.broadcast(hot), ["a", "b"], "left").withColumn("a", key)
+            .join(copied.select("a", "b", "first"), ["a", "b"], "left").withColumn("first", F.coalesce("hot", "first")))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id") -> DataFrame:
     """Classes of near duplicates as ``(id_col, class_id)``: one row per id, classes
     being connected by links of at least ``similarity`` and named by their smallest id.
@@ -248,27 +261,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     an empty result."""
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), "text")
     worded = docs.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
-    # Equal texts first: one of each goes on, however many there are.
-    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    worded = worded.withColumn("digest", digest)
-    same = staging.stage(worded.select("id", "digest"), "digests")
-    copies = same.join(same.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id != first")
-    copies = staging.stage(copies.select(F.col("id").alias("src"), F.col("first").alias("dst"), "digest").distinct(), "copies")
-    # Only the copy goes: other texts of its id stay.
-    single = worded.join(copies.select(F.col("src").alias("id"), "digest"), ["id", "digest"], "left_anti").select("id", "text")
-    signed = staging.stage(single.mapInArrow(_signature_rows, "id long, buckets array<long>, sketch binary"), "signatures")
+    # Equal texts first: one of each goes on, however many there are. Only digests and signatures are shuffled.
+    worded = worded.select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), "text")
+    copied = staging.stage(worded.groupBy("a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "copied")
+    signed = worded.mapInArrow(_signature_rows, "id long, a long, b long, buckets array<long>, sketch binary")
+    signed = staging.stage(_with_first(signed, copied).select("id", "first", "buckets", "sketch"), "signatures")
+    copies = signed.where("id != first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
+    signed = signed.where("first IS NULL OR id = first")
     rows = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = rows.join(shared, "bucket").join(signed.select("id", "sketch"), "id")
     maybe = (met.select("id", "sketch", "bucket", F.explode(_tiles(F.ceil(F.col("n") / TILE).cast("int"))).alias("tile"))
              .groupBy("bucket", "tile").applyInArrow(_bucket_links(similarity - MARGIN), "src long, dst long"))
     groups = components.connected_components(maybe.where("src != dst")).withColumnRenamed("v", "id")
-    members = staging.stage(single.join(groups, "id"), "members")
-    sizes = members.groupBy("component").agg(F.greatest(
+    # Other texts stay where they are.
+    in_group = members.may_hold(groups.select("id"))
+    texts = staging.stage(worded.where(in_group(F.col("id"))).select("id", "text").join(groups, "id"), "members")
+    sizes = texts.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / TILE), F.ceil(F.sum(F.octet_length("text")) / TILE_BYTES)).cast("int").alias("parts"))
-    found = (members.join(sizes, "component").select("id", "text", "component", F.explode(_tiles(F.col("parts"))).alias("tile"))
+    found = (texts.join(sizes, "component").select("id", "text", "component", F.explode(_tiles(F.col("parts"))).alias("tile"))
              .groupBy("component", "tile").applyInArrow(_group_links(similarity), "src long, dst long"))
-    classes = components.connected_components(found.unionByName(copies.select("src", "dst")))
+    classes = components.connected_components(found.unionByName(copies))
     return (docs.select("id").distinct().join(classes.withColumnRenamed("v", "id"), "id", "left")
             .select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id")))
 
