@@ -1,20 +1,21 @@
 """Finding and masking personal data, and the words that give it away.
 
-E-mail addresses, IP addresses, card numbers and phone numbers have patterns. Other
-words can reveal them too: a name that mostly occurs beside one address tells who it
-belongs to. What a term tells about a value is measured over the corpus as pointwise
-mutual information, as a share of the value's own information content; terms above a
-threshold are masked like the values. Everything is built from column expressions."""
+E-mail addresses, IP addresses, card numbers, phone numbers and keys have patterns. Names
+can reveal them too: one that mostly occurs beside an address tells who it belongs to. What
+a name tells about a value is measured over the corpus as pointwise mutual information, as a
+share of the value's own information content; names above a threshold are masked like the
+values. Everything is built from column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemlake.llm import members
 from itemlake.sources import staging
 
 KINDS = ["email", "ip", "card", "phone"]
-TERM = "term"
+SECRET, TERM = "secret", "term"
 # The patterns don't backtrack: a run of characters that could start a match is entered at
 # its first one only, or where the match before ended.
 LOCAL = "A-Za-z0-9._%+-"
@@ -23,10 +24,16 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    # Keys and tokens: long runs of letters and digits.
+    SECRET: r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{32,}+",
 }
 # What a text must have for a pattern to match anywhere, tested first.
-HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+", SECRET: None}
 WORD = r"\p{L}+"
+# What may be a name: a word with a capital within a sentence, not part of an address, so many
+# code points or fewer from a value.
+NAME = r"(?<=[^\s.!?:]\s)\p{Lu}\p{L}++(?![@_%+]|[.-][\p{L}0-9]|\z)"
+BESIDE = 60
 # A term is masked if it tells at least this share of a value's information. What it tells is
 # smoothed: n different texts with both count as n of n + DOUBT, so a single one counts less.
 DISCLOSURE = 0.9
@@ -67,20 +74,23 @@ def _matches(text: Column, pattern: str, kind: str, valid) -> Column:
 
 
 def pattern_spans(text: Column) -> Column:
-    """All spans (kind, start, end, value) that the patterns find, by kind, then start.
-    A null text has none."""
+    """All spans (kind, start, end, value) that the patterns find, by kind in the order of
+    PATTERNS, then start. A null text has none."""
     text = F.coalesce(text, F.lit(""))
     none = F.expr("CAST(array() AS array<struct<kind:string,start:int,end:int,value:string>>)")
     found = []
-    for kind in KINDS:
+    for kind in PATTERNS:
         spans = _matches(text, PATTERNS[kind], kind, lambda m, kind=kind: _valid(kind, m))
         hint = text.rlike("[0-9]") if HINTS[kind] is None else text.contains(HINTS[kind])
         found.append(F.when(hint, spans).otherwise(none))
     return F.concat(*found)
 
 
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != ""))
+def _words_among(texts: DataFrame, terms: DataFrame, *others: Column) -> DataFrame:
+    """Each distinct word of each text, in lower case, as ``term``, with ``others``: those that may
+    be among ``terms``."""
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term")
+    return texts.select(*others, words).where(members.may_hold(terms)(F.col("term")))
 
 
 def _replaced(text: Column, spans: Column, by) -> Column:
@@ -99,62 +109,64 @@ def _replaced(text: Column, spans: Column, by) -> Column:
         F.array_join(at["parts"], ""), F.substring(text, at["end"] + 1, F.length(text))))
 
 
+def _names_beside(text: Column, span: Column) -> Column:
+    """What may be names on both sides of a span, in lower case."""
+    before = F.substring(text, F.greatest(span["start"] - BESIDE, F.lit(0)) + 1, F.least(span["start"], F.lit(BESIDE)))
+    after = F.substring(F.concat(text, F.lit(" ")), span["end"] + 1, F.lit(BESIDE))
+    return F.transform(F.concat(*(F.regexp_extract_all(side, F.lit(NAME), F.lit(0)) for side in (F.concat(before, F.lit(" ")), after))), F.lower)
+
+
 def disclosing_terms(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """The terms (lower-case words) that tell at least the share ``disclosure`` of the
     information of some value found in ``docs`` (column ``text``), however rare it is, and
-    stand beside it outside all values, as a name does next to the address made of it.
-    Counts cover all documents."""
+    stand beside it like a name. Counts cover all documents."""
     texts = docs.where(F.col("text").isNotNull()).select("text")
     total = texts.count()
+    pairs = F.flatten(F.transform("spans", lambda s: F.transform(
+        _names_beside(F.col("text"), s), lambda name: F.struct(s["value"].alias("value"), name.alias("term")))))
+    found = staging.stage(
+        texts.select("text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+        .select(F.xxhash64("text").alias("digest"), F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
+                F.array_distinct(pairs).alias("pairs")), "values")
+    often = found.select(F.explode("values").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     # Copies of a text count as one text, but as many documents.
-    found = (texts.select("text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-             .select(F.xxhash64("text").alias("digest"), F.array_distinct(F.transform("spans", lambda s: s["value"])).alias("values"),
-                     _words(F.col("text")).alias("words"),
-                     _words(_replaced(F.col("text"), F.col("spans"), lambda _: F.lit(" "))).alias("plain")))
-    beside = staging.stage(found.groupBy("digest", "values", "words", "plain").agg(F.count(F.lit(1)).alias("n"))
-                           .select("n", "words", "plain", F.explode("values").alias("value")), "values")
-    often = beside.groupBy("value").agg(F.sum("n").alias("with_value"))
-    # A word that only the value itself holds still counts as beside it, as it does in the count of all words.
-    terms = F.concat(F.transform(F.array_intersect("words", "plain"), lambda w: F.struct(w.alias("term"), F.lit(True).alias("plain"))),
-                     F.transform(F.array_except("words", "plain"), lambda w: F.struct(w.alias("term"), F.lit(False).alias("plain"))))
-    pairs = (beside.select("value", "n", F.inline(terms)).groupBy("value", "term")
-             .agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both"), F.max("plain").alias("plain")).where("plain"))
-    # Values with equal counts are judged once, so a common word has few rows.
-    pairs = staging.stage(pairs.join(often, "value").select("term", "with_value", "texts", "both").distinct(), "terms")
-    # Counted before the join, so that it meets each word once, not once for each document.
-    with_term = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    beside = (found.select("digest", F.inline("pairs")).groupBy("value", "term", "digest").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("both")))
+    beside = staging.stage(beside.join(often, "value").select("term", "with_value", "texts", "both").distinct(), "terms")
+    with_term = _words_among(texts, beside.select("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     sure = F.col("texts") / (F.col("texts") + DOUBT)
     told = F.log(sure * total * F.col("both") / (F.col("with_term") * F.col("with_value")))
     own = F.log(F.lit(total) / F.col("with_value"))
-    return pairs.join(with_term, "term").where((told > 0) & (told >= disclosure * own)).select("term").distinct()
+    return beside.join(with_term, "term").where((told > 0) & (told >= disclosure * own)).select("term").distinct()
 
 
-def find(docs: DataFrame, id_col: str = "doc_id", disclosure: float = DISCLOSURE) -> DataFrame:
-    """Adds ``spans`` to ``docs`` (columns ``id_col`` and ``text``): an array of (kind,
-    start, end, value), the patterns' first, then terms. A null text has none; rows that
-    repeat an id are searched each; with a null id, only the patterns are searched. A
-    column ``spans`` of ``docs`` is replaced."""
+def find(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
+    """Adds ``spans`` to ``docs`` (column ``text``): an array of (kind, start, end, value), the
+    patterns' first, then terms. A null text has none; rows count each for themselves, whatever
+    their ids. A column ``spans`` of ``docs`` is replaced."""
     docs = docs.select(*(c for c in docs.columns if c != "spans"))
     terms = staging.stage(disclosing_terms(docs, disclosure), "disclosing")
-    told = (docs.where(F.col(id_col).isNotNull() & F.col("text").isNotNull())
-            .select(F.col(id_col).alias("__id"), F.explode(_words(F.col("text"))).alias("term"))
-            .join(terms, "term").groupBy("__id").agg(F.collect_set("term").alias("__terms")))
-    told = staging.stage(told, "told")
-    in_text = _matches(F.col("text"), WORD, TERM, lambda w: F.array_contains("__terms", F.lower(w)))
+    digest = F.xxhash64("text")
+    # Texts whose digests are equal share their terms; each is searched for those that it has.
+    told = staging.stage(
+        _words_among(docs.where(F.col("text").isNotNull()), terms, digest.alias("__digest"))
+        .join(terms, "term").groupBy("__digest").agg(F.collect_set("term").alias("__terms")), "told")
+    # Only texts with terms are shuffled to them.
+    some = F.col("text").isNotNull() & members.may_hold(told.select("__digest"))(digest)
     base = pattern_spans(F.col("text"))
-    return (docs.join(told, docs[id_col] == told["__id"], "left")
-            .withColumn("spans", F.when(F.col("__terms").isNull(), base).otherwise(F.concat(base, in_text)))
-            .drop("__id", "__terms"))
+    in_text = _matches(F.col("text"), WORD, TERM, lambda w: F.array_contains("__terms", F.lower(w)))
+    with_terms = (docs.where(some).withColumn("__digest", digest).join(told, "__digest", "left")
+                  .withColumn("spans", F.when(F.col("__terms").isNull(), base).otherwise(F.concat(base, in_text))))
+    return docs.where(~some).withColumn("spans", base).unionByName(with_terms.drop("__digest", "__terms"))
 
 
-def masked(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in
     brackets; overlapping spans are replaced as one. ``n_chars`` follows the text if
     there is such a column. Null texts stay null."""
     names = docs.columns
     text = _replaced(F.col("text"), F.col("spans"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
-    found = find(docs, id_col).withColumn("__masked", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
+    found = find(docs).withColumn("__masked", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
     new = {"text": F.col("__masked"), "n_chars": F.length("__masked").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return found.select(*(new[c].alias(c) if c in new else F.col(c) for c in names))
 
@@ -172,5 +184,5 @@ def document_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS),
-                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != TERM)), 256).alias("base_sha256"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(KINDS))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

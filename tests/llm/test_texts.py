@@ -129,15 +129,15 @@ def test_personal_data_is_found_and_masked(spark):
 def test_terms_that_disclose_a_value_are_masked(spark, words):
     rows = [(i, prose(words, 30, i) + (" Zorblax wrote from z@example.org" if i % 10 == 0 else ""), "en", "s") for i in range(100)]
     docs = frame(spark, rows)
-    assert [r.term for r in personal_data.disclosing_terms(docs).orderBy("term").collect()] == ["from", "wrote", "zorblax"]
+    assert [r.term for r in personal_data.disclosing_terms(docs).orderBy("term").collect()] == ["zorblax"]
     text = personal_data.masked(docs).where("doc_id = 10").first().text
-    assert text.endswith("[TERM] [TERM] [TERM] [EMAIL]")
+    assert text.endswith(" [TERM] wrote from [EMAIL]")
 
 
 def test_terms_beside_a_rare_value_are_masked(spark):
     # A made-up name and address, in one text only.
     rows = [(i, "the letter came late", "en", "s") for i in range(200)] + [(200, "the letter of Zorblax a1@example.org", "en", "s")]
-    assert {r.term for r in personal_data.disclosing_terms(frame(spark, rows)).collect()} == {"of", "zorblax"}
+    assert {r.term for r in personal_data.disclosing_terms(frame(spark, rows)).collect()} == {"zorblax"}
 
 
 def test_names_beside_an_address_made_of_them_are_masked(spark):
@@ -148,6 +148,21 @@ def test_names_beside_an_address_made_of_them_are_masked(spark):
     assert personal_data.masked(docs).where("doc_id = 200").first().text == "the letter [TERM] [TERM] [EMAIL]"
 
 
+def test_clean_texts_stay_as_they_are(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    clean = docs.join(personal_data.masked(docs).select("doc_id", F.col("text").alias("after")), "doc_id").collect()
+    clean = [r for r in clean if not re.search(r"[0-9]", r.text or "")]
+    assert len(clean) > 300 and sum(r.text == r.after for r in clean) >= 0.99 * len(clean)
+
+
+def test_rows_without_an_id_and_secrets_are_masked(spark):
+    # A made-up name, address and key.
+    text = "the letter of Zorblax a1@example.org token=4fb0f92e8256b0f987c4c4488b07f65aa"
+    docs = frame(spark, [(i, "the letter came late", "en", "s") for i in range(200)] + [(None, text, "en", "s")] * 2)
+    masked = personal_data.masked(docs).where("doc_id IS NULL").collect()
+    assert [r.text for r in masked] == ["the letter of [TERM] [EMAIL] token=[SECRET]"] * 2
+
+
 def test_pieces_are_those_of_the_library(spark, words):
     import sentencepiece
     path = pieces.model_path()
