@@ -22,8 +22,8 @@ from itemlake.llm import textbytes
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-# Segments and borders that a task remembers; both are forgotten when full.
-REMEMBERED = 300_000
+# Segments and borders that a task remembers, and their longest; both are forgotten when full.
+REMEMBERED, LONGEST_REMEMBERED = 50_000, 64
 
 
 class Transducer:
@@ -143,6 +143,8 @@ class Remembered(dict):
         self.of = of
 
     def __missing__(self, value):
+        if len(value) > LONGEST_REMEMBERED:
+            return self.of(value)
         if len(self) >= REMEMBERED:
             self.clear()
         out = self[value] = self.of(value)
