@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 
 from itemlake.functions.itemjson import at_any_depth, decoded, profile_segment, to_plain_json
 
-SEGMENT = re.compile(r"(\[\])|(?:^|\.)(`(?:[^`]|``)*`|[a-z0-9_]*)")
-ELEMENT = "[]"
+SEGMENT = re.compile(r"(\[\]|\{\})|(?:^|\.)(`(?:[^`]|``)*`|[a-z0-9_]*)")
+# Path segments for the elements of lists, and for the values of maps whose names are data.
+ELEMENT, KEYED = "[]", "{}"
 SCALARS = {"string": T.StringType(), "boolean": T.BooleanType(), "binary": T.BinaryType()}
 
 
 class Shape:
     """What one path holds: its value families, the type of its numbers, and the shapes below
-    it by path segment (``[]`` for the elements of lists)."""
+    it by path segment (``[]`` for the elements of lists, ``{}`` for the values of keyed maps)."""
 
     def __init__(self):
         self.families: set[str] = set()
@@ -42,13 +43,15 @@ class Shape:
             shape.number = number
 
     def members(self) -> list[str]:
-        return sorted(name for name in self.below if name != ELEMENT)
+        return sorted(name for name in self.below if name not in (ELEMENT, KEYED))
 
     def family_type(self, family: str) -> T.DataType:
         if family == "number":
             return self.number
         if family == "list":
             return T.ArrayType(self.below[ELEMENT].type() if ELEMENT in self.below else T.StringType())
+        if family == "map" and KEYED in self.below:
+            return T.MapType(T.StringType(), self.below[KEYED].type())
         if family == "map":
             # Maps that are always empty have no members to type: they become the text {}.
             return T.StructType([T.StructField(plain_name(m), self.below[m].type()) for m in self.members()]
@@ -87,10 +90,12 @@ class Shape:
             out = base64.b64decode(payload)
         elif kind == "list":
             out = [self.below[ELEMENT].value(x) for x in payload]
+        elif kind == "map" and KEYED in self.below:
+            out = [(clean_text(name), self.below[KEYED].value(x)) for name, x in payload]
         elif kind == "map":
             out = self.struct(payload) if self.members() else to_plain_json(v)
         elif kind == "string":
-            out = payload.encode("utf-8", "replace").decode()
+            out = clean_text(payload)
         else:
             out = payload
         return {kind: out} if len(self.families) > 1 else out
@@ -107,6 +112,11 @@ class Shape:
         return out
 
 
+def clean_text(text: str) -> str:
+    """``text`` without lone surrogates, which JSON allows but Arrow can't hold."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def plain_name(segment: str) -> str:
     """The name in a path segment, without the backticks of the path form."""
     return segment[1:-1].replace("``", "`") if segment.startswith("`") else segment

@@ -26,6 +26,27 @@ def discovered_shapes(valid: DataFrame) -> dict[int, nested.Shape]:
     return shapes
 
 
+def publish_shape(lines: DataFrame, shape: nested.Shape, tags: dict[str, str], target: str, db: str,
+                  table_id: int) -> dict[str, int]:
+    """Publishes valid ``lines`` (text, whether tagged) as ``db.target``, with a column for each
+    member of ``shape``. Returns how many rows hold a value, by column."""
+    # Names outside a-z, 0-9 and _ aren't published, as in the flat export.
+    for name in [n for n in shape.members() if not n or n.startswith("`")]:
+        del shape.below[name]
+    columns, counts = shape.members(), {}
+    if columns:
+        schema = T.StructType([T.StructField(c, shape.below[c].type()) for c in columns])
+        seen = Observation()
+        rows = lines.mapInArrow(nested.rows_of(shape, tags, to_arrow_schema(schema)), schema).observe(
+            seen, *[F.count(F.col(f"`{c}`")).alias(c) for c in columns])
+    else:
+        rows = lines.select(F.lit(True).alias(export.PLACEHOLDER))
+    catalog.full_refresh(rows, target, db=db, properties={catalog.SOURCE_TABLE: str(table_id)})
+    if columns:
+        counts = seen.get
+    return {c: counts[c] for c in columns}
+
+
 def export_nested_tables(spark: SparkSession, root: str, db: str = "published_nested") -> DataFrame:
     """Publishes every store table that has items with typed nested columns in the database
     ``db``: maps as structs, lists as arrays, and values of several kinds as structs with a
@@ -41,23 +62,9 @@ def export_nested_tables(spark: SparkSession, root: str, db: str = "published_ne
     def publish(row) -> list[tuple]:
         table_id, target = row
         shape = shapes[table_id]
-        # Names outside a-z, 0-9 and _ aren't published, as in the flat export.
-        for name in [n for n in shape.members() if not n or n.startswith("`")]:
-            del shape.below[name]
-        columns = shape.members()
         lines = valid.where(F.col("table_id") == F.lit(table_id)).select("line", F.col("encoding") == "tagged")
-        counts = {}
-        if columns:
-            schema = T.StructType([T.StructField(c, shape.below[c].type()) for c in columns])
-            seen = Observation()
-            rows = lines.mapInArrow(nested.rows_of(shape, tags, to_arrow_schema(schema)), schema).observe(
-                seen, *[F.count(F.col(f"`{c}`")).alias(c) for c in columns])
-        else:
-            rows = lines.select(F.lit(True).alias(export.PLACEHOLDER))
-        catalog.full_refresh(rows, target, db=db, properties={catalog.SOURCE_TABLE: str(table_id)})
-        if columns:
-            counts = seen.get
-        return [(table_id, c, shape.below[c].type_text(), counts[c]) for c in columns]
+        counts = publish_shape(lines, shape, tags, target, db, table_id)
+        return [(table_id, c, shape.below[c].type_text(), n) for c, n in counts.items()]
 
     with ThreadPoolExecutor(export.EXPORT_THREADS) as pool:
         report = [row for part in pool.map(publish, todo) for row in part]
