@@ -14,6 +14,7 @@ on the session's ANSI setting:
 - timestamp: text ``YYYY-MM-DD`` then ``T`` or space then ``HH:MM:SS`` with an
   optional ``Z``, read as UTC; or a number of epoch seconds.
 - array<T>: a list or set, each element cast to T.
+- struct: a map, each member found by its name, ignoring case, and cast to its type.
 - anything else: NULL.
 """
 
@@ -89,6 +90,19 @@ def top_node(nodes: Column, name: Column | str) -> Column:
         F.filter(nodes, lambda n: (n["depth"] == 1) & (n["name"] == nm)), F.lit(1))
 
 
+def member(nodes: Column, parent: Column, name: str) -> Column:
+    """The member of the node at position ``parent`` (0 for the item) whose name is ``name``
+    ignoring case: of several, the first non-null one in code-point order of spelling. NULL if
+    there is none."""
+    spelled = F.filter(nodes, lambda c: (c["parent"] == parent) & (F.lower(c["name"]) == F.lit(name.lower())) & (c["kind"] != "null"))
+    return F.array_min(F.transform(spelled, lambda c: F.struct(c["name"].alias("name"), c.alias("node"))))["node"]
+
+
+def cast_member(nodes: Column, parent: Column, name: str, dt: T.DataType) -> Column:
+    """``member`` cast to ``dt``. The member is looked up once, however often the cast refers to it."""
+    return F.get(F.transform(F.array(member(nodes, parent, name)), lambda n: cast_node(n, dt, nodes)), F.lit(0))
+
+
 def _kind(n):
     return n["kind"]
 
@@ -169,6 +183,9 @@ def cast_node(n: Column, dt: T.DataType | None, nodes: Column | None = None) ->
         v = F.when(_kind(n) == "list", F.transform(
             F.filter(nodes, lambda c: c["parent"] == n["pos"]),
             lambda c: cast_node(c, elem, nodes)))
+    elif isinstance(dt, T.StructType) and nodes is not None:
+        v = F.when(_kind(n) == "map", F.struct(*[
+            cast_member(nodes, n["pos"], f.name, f.dataType).alias(f.name) for f in dt.fields]))
     else:
         v = F.lit(None)
     return v.cast(dt)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemlake.functions import names
+from itemlake.operators import nested_mapping
 
 # Python forms of the name policies (``\\z`` is Java's end of text).
 _POLICY_RE = {k: re.compile(v.replace("\\z", "\\Z")) for k, v in names.POLICIES.items()}
@@ -86,85 +87,135 @@ def dedupe_columns(df: DataFrame, how: str = "first") -> DataFrame:
     return positional.select(*cols)
 
 
+def _type_at(df: DataFrame, path: str) -> T.DataType | None:
+    """The type of the column or field at ``path``, or None if there is none."""
+    try:
+        return df.select(_col(path)).schema.fields[0].dataType
+    except AnalysisException:
+        return None
+
+
 def apply_mapping(df: DataFrame, mappings: list[tuple[str, str, str, str]] | None = None) -> DataFrame:
-    """Projects, renames and casts by (source path, source type, target name,
-    target type) tuples, in list order; other columns are dropped. The default
-    is the identity mapping of the top-level columns. Dotted source paths read
-    nested fields. An absent source gives a typed NULL and a failed cast
-    NULL; a VARIANT source is read with ``try_variant_get`` unless the source
-    and target types are equal, which leaves the choice for later steps.
-    Duplicate target names raise."""
+    """Projects, renames and casts by (source path, source type, target path, target type)
+    tuples, in list order; other columns are dropped. The default is the identity mapping of the
+    top-level columns. Dotted source paths read nested fields, dotted targets build them; a
+    built struct without any value is NULL. An absent source gives a typed NULL and a failed cast
+    NULL; a VARIANT source is read at any depth of its target type (see ``fitted``), unless the
+    source and target types are equal, which leaves the choice for later steps. A target given
+    twice or inside another one raises, as does a source type that a typed column contradicts."""
     if mappings is None:
-        mappings = [(f.name, f.dataType.simpleString(), f.name, f.dataType.simpleString())
-                    for f in df.schema.fields]
-    targets = [m[2].lower() for m in mappings]
-    if len(set(targets)) != len(targets):
-        raise ValueError("duplicate target names in the mapping")
-    cols = []
+        if len({c.lower() for c in df.columns}) < len(df.columns):
+            raise ValueError("duplicate column names")
+        return df
+    nested_mapping.check([nested_mapping.Field(*m) for m in mappings], {})
+    tree: dict = {}
     for src, src_type, dst, dst_type in mappings:
-        try:
-            dt = df.select(_col(src)).schema.fields[0].dataType
-        except AnalysisException:
-            cols.append(F.lit(None).cast(dst_type).alias(dst))
-            continue
-        if isinstance(dt, T.VariantType):
-            v = _col(src) if src_type.lower() == dst_type.lower() else \
-                F.try_variant_get(_col(src), "$", dst_type)
+        found, target = _type_at(df, src), T.DataType.fromDDL(dst_type)
+        if found is None:
+            value = F.lit(None).cast(target)
+        elif not isinstance(found, T.VariantType):
+            if T.DataType.fromDDL(src_type) != T.DataType.fromDDL(found.simpleString()):
+                raise ValueError(f"{src} is {found.simpleString()}, not {src_type}")
+            value = fitted(_col(src), found, target)
         else:
-            v = _col(src).try_cast(dst_type)
-        cols.append(v.alias(dst))
-    return df.select(*cols)
+            value = _col(src) if src_type.lower() == dst_type.lower() else fitted(_col(src), found, target)
+        *parents, name = dst.split(".")
+        place = tree
+        for parent in parents:
+            place = place.setdefault(parent, {})
+        place[name] = value
+
+    def built(node) -> Column:
+        if isinstance(node, Column):
+            return node
+        members = {name: built(below) for name, below in node.items()}
+        return F.when(F.coalesce(*[F.when(m.isNotNull(), True) for m in members.values()]),
+                      F.struct(*[m.alias(name) for name, m in members.items()]))
+
+    return df.select(*[built(node).alias(name) for name, node in tree.items()])
 
 
 def select_fields(df: DataFrame, paths: list[str]) -> DataFrame:
-    """Keeps the listed field paths in list order, ignoring unknown ones.
-    Nested paths keep their parent struct with the listed members; a NULL
-    parent stays NULL. Rows are never dropped."""
-    members: OrderedDict[str, list[str]] = OrderedDict()
-    whole: set[str] = set()
-    for p in paths:
-        try:
-            df.select(_col(p))
-        except AnalysisException:
+    """Keeps the listed field paths in list order, ignoring unknown ones. A nested path keeps all
+    its parents, with the listed members alone; lists on the way are stepped through, with or
+    without ``[]`` in the path (``a.b[].c``). NULL parents and elements stay NULL. Rows are never
+    dropped."""
+    tree: dict = {}
+    for path in paths:
+        names_, types_, dt = [], df.schema, None
+        for name in path.replace("[]", "").split("."):
+            while isinstance(types_, T.ArrayType):
+                types_ = types_.elementType
+            dt = next((f for f in types_.fields if f.name.lower() == name.lower()), None) if isinstance(types_, T.StructType) else None
+            if dt is None:
+                break
+            names_.append(dt.name)
+            types_ = dt.dataType
+        if dt is None:
             continue
-        top, _, rest = p.partition(".")
-        members.setdefault(top, [])
-        if rest:
-            members[top].append(rest)
-        else:
-            whole.add(top)
-    cols = []
-    for top, listed in members.items():
-        if top in whole:
-            cols.append(F.col(_q(top)))
+        place = tree
+        for name in names_[:-1]:
+            place = place.setdefault(name, {})
+            if place is None:
+                break
         else:
-            parent = F.col(_q(top))
-            cols.append(F.when(parent.isNotNull(), F.struct(*[
-                _col(f"{top}.{m}").alias(m.replace(".", "_")) for m in listed])).alias(top))
-    return df.select(*cols)
+            place[names_[-1]] = None        # the whole field, also where members of it were listed
+
+    def kept(value: Column, dt: T.DataType, below: dict | None) -> Column:
+        if below is None:
+            return value
+        if isinstance(dt, T.ArrayType):
+            return F.transform(value, lambda x: kept(x, dt.elementType, below))
+        return F.when(value.isNotNull(), F.struct(*[kept(value[name], dt[name].dataType, b).alias(name) for name, b in below.items()]))
+
+    return df.select(*[kept(F.col(_q(name)), df.schema[name].dataType, below).alias(name) for name, below in tree.items()])
+
+
+def fitted(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``value`` of type ``source`` as ``target``, at every depth: members of structs are found by
+    name, ignoring case, lists are converted element by element, and what can't be cast is NULL in
+    its place. In a VARIANT, which can hold several spellings of a name, the first non-null
+    one in code-point order counts."""
+    mixed = isinstance(source, T.VariantType)
+    if isinstance(target, T.VariantType) and mixed:
+        return value
+    if isinstance(target, T.ArrayType) and (mixed or isinstance(source, T.ArrayType)):
+        elements = F.try_variant_get(value, "$", "array<variant>") if mixed else value
+        return F.transform(elements, lambda x: fitted(x, T.VariantType() if mixed else source.elementType, target.elementType))
+    if isinstance(target, T.StructType) and mixed:
+        members = F.try_variant_get(value, "$", "map<string,variant>")
+
+        def found(name: str) -> Column:
+            spelled = F.map_filter(members, lambda k, v: (F.lower(k) == F.lit(name.lower())) & ~F.is_variant_null(v))
+            return F.try_element_at(members, F.array_min(F.map_keys(spelled)))
+
+        return F.when(members.isNotNull(), F.struct(*[fitted(found(f.name), source, f.dataType).alias(f.name) for f in target.fields]))
+    if isinstance(target, T.StructType) and isinstance(source, T.StructType):
+        have = {f.name.lower(): f for f in reversed(source.fields)}
+        fields = [(f, have.get(f.name.lower())) for f in target.fields]
+        return F.when(value.isNotNull(), F.struct(*[
+            (fitted(value[own.name], own.dataType, f.dataType) if own else F.lit(None).cast(f.dataType)).alias(f.name) for f, own in fields]))
+    return F.try_variant_get(value, "$", target.simpleString()) if mixed else value.try_cast(target)
 
 
 def match_catalog(df: DataFrame, target: str | T.StructType, keep_choices=()) -> DataFrame:
-    """Exactly the target's columns, in its order (``target`` is a table name
-    or a schema): frame columns matched by name ignoring case and cast to the
-    target types (VARIANT values with ``try_variant_get``, others with
-    ``try_cast``); target columns missing from the frame are NULL, and those
-    named in ``keep_choices`` stay VARIANT."""
+    """Exactly the target's columns, in its order (``target`` is a table name or a schema): frame
+    columns matched by name ignoring case and converted to the target types at every depth (see
+    ``fitted``); target columns missing from the frame are NULL, and those named in
+    ``keep_choices`` stay VARIANT."""
     schema = df.sparkSession.table(target).schema if isinstance(target, str) else target
-    have = {c.lower(): c for c in df.columns}
+    have = {f.name.lower(): f for f in df.schema.fields}
     keep = {k.lower() for k in keep_choices}
-    src_types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
         src = have.get(f.name.lower())
         if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif f.name.lower() in keep and isinstance(src_types[src], T.VariantType):
-            cols.append(F.col(_q(src)).alias(f.name))
-        elif isinstance(src_types[src], T.VariantType):
-            cols.append(F.try_variant_get(F.col(_q(src)), "$", f.dataType.simpleString()).alias(f.name))
+            v = F.lit(None).cast(f.dataType)
+        elif f.name.lower() in keep and isinstance(src.dataType, T.VariantType):
+            v = F.col(_q(src.name))
         else:
-            cols.append(F.col(_q(src)).try_cast(f.dataType).alias(f.name))
+            v = fitted(F.col(_q(src.name)), src.dataType, f.dataType)
+        cols.append(v.alias(f.name))
     return df.select(*cols)
 
 
@@ -178,22 +229,38 @@ def variant_family(v: Column) -> Column:
     return F.when(v.isNotNull() & ~F.is_variant_null(v), out)
 
 
-def variant_kinds(df: DataFrame) -> dict[str, list[str]]:
-    """The families held by each VARIANT column, from one aggregation pass."""
+def variant_kinds(df: DataFrame) -> dict[str, dict[str, str]]:
+    """The families held by each VARIANT column and the type that keeps their values, from one
+    aggregation pass. Numbers get the narrowest of bigint, decimal and double that holds all digits."""
     vcols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.VariantType)]
     if not vcols:
         return {}
-    row = df.agg(*[F.array_sort(F.collect_set(variant_family(F.col(_q(c))))).alias(c)
-                   for c in vcols]).first()
-    return {c: list(row[c]) for c in vcols}
+    seen = []
+    for c in vcols:
+        v = F.col(_q(c))
+        number = F.schema_of_variant(v)
+        scale = F.when(number.startswith("DECIMAL"), F.regexp_extract(number, r",\s*(\d+)\)", 1).cast("int")).otherwise(0)
+        digits = F.length(F.regexp_replace(F.try_variant_get(v, "$", "string"), r"\..*|-", ""))
+        whole = variant_family(v) == "number"
+        seen.append(F.struct(F.array_sort(F.collect_set(variant_family(v))).alias("families"), F.max(F.when(whole, digits)).alias("digits"),
+                             F.max(F.when(whole, scale)).alias("scale"),
+                             F.bool_or(whole & number.isin("DOUBLE", "FLOAT")).alias("floating")).alias(c))
+    row, out = df.agg(*seen).first(), {}
+    for c in vcols:
+        r = row[c]
+        out[c] = {family: _MEMBER_TYPE[family] for family in r["families"]}
+        if "number" in out[c] and not r["floating"] and r["digits"] + r["scale"] <= 38:
+            out[c]["number"] = "bigint" if not r["scale"] and r["digits"] <= 18 else f"decimal({r['digits'] + r['scale']},{r['scale']})"
+    return out
 
 
-def make_struct(df: DataFrame, kinds: dict[str, list[str]] | None = None) -> DataFrame:
-    """Turns each remaining VARIANT column into a struct with one member per
-    family it holds, named by family in alphabetical order; exactly one member
-    is set, and a null or absent value gives a NULL struct. Numbers share one
-    ``number`` member (a double); objects and arrays are kept as JSON text.
-    Without ``kinds``, the frame is profiled first. Other columns pass."""
+def make_struct(df: DataFrame, kinds: dict[str, dict[str, str]] | dict[str, list[str]] | None = None) -> DataFrame:
+    """Turns each remaining VARIANT column into a struct with one member per family it holds,
+    named by family in alphabetical order; exactly one member is set, and a null or absent value
+    gives a NULL struct. Numbers share one ``number`` member, whose type keeps all their digits;
+    objects and arrays are kept as JSON text, with numbers as written. ``kinds`` gives the families,
+    or families with member types, of each column; without it, the frame is profiled first.
+    Other columns pass."""
     kinds = variant_kinds(df) if kinds is None else kinds
     cols = []
     for f in df.schema.fields:
@@ -202,13 +269,9 @@ def make_struct(df: DataFrame, kinds: dict[str, list[str]] | None = None) -> Dat
             cols.append(c)
             continue
         fam = variant_family(c)
-        members = []
-        for k in sorted(kinds[f.name]):
-            if k in ("struct", "array"):
-                val = F.to_json(c)
-            else:
-                val = F.try_variant_get(c, "$", _MEMBER_TYPE[k])
-            members.append(F.when(fam == k, val).cast(_MEMBER_TYPE[k]).alias(k))
+        types_ = kinds[f.name] if isinstance(kinds[f.name], dict) else {k: _MEMBER_TYPE[k] for k in kinds[f.name]}
+        members = [F.when(fam == k, F.to_json(c) if k in ("struct", "array") else F.try_variant_get(c, "$", t)).cast(t).alias(k)
+                   for k, t in sorted(types_.items())]
         # A column holding only nulls has no member; it stays a NULL string.
         cols.append(F.when(fam.isNotNull(), F.struct(*members)).alias(f.name) if members
                     else F.lit(None).cast("string").alias(f.name))

@@ -49,7 +49,7 @@ def test_match_catalog_and_make_struct_on_variants(spark):
     kept = frames.match_catalog(df, target, keep_choices=["v"])
     assert isinstance(kept.schema["v"].dataType, T.VariantType)
     ms = frames.make_struct(df)
-    assert ms.schema["v"].dataType.simpleString() == "struct<boolean:boolean,number:double,string:string>"
+    assert ms.schema["v"].dataType.simpleString() == "struct<boolean:boolean,number:decimal(2,1),string:string>"
     got = {r["id"]: r["v"] for r in ms.collect()}
     assert tuple(got[1]) == (None, 7.0, None) and tuple(got[3]) == (None, None, "x")
     assert tuple(got[5]) == (True, None, None) and got[6] is None and got[7] is None
@@ -68,3 +68,50 @@ def test_reference_flow_over_a_crawled_view(spark, sf):
     assert flow.count() == df.count()
     assert flow.schema["createdat"].dataType.simpleString().startswith("struct<")
     assert flow.where(F.col("orderid").isNull()).count() == 0
+
+
+def variants(spark, *texts):
+    return spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string").select("id", F.try_parse_json("t").alias("v"))
+
+
+def test_mixed_values_are_matched_at_every_depth(spark):
+    df = variants(spark, '{"C":1,"list":[{"X":"7"},{"x":null,"X":2},3,null]}', '{"c":null,"C":"2","b":5,"LIST":{}}', '[1]', 'null', '{}')
+    target = T.StructType.fromDDL("V struct<c:int,list:array<struct<x:bigint>>>, id bigint")
+    got = {r.id: r.V for r in frames.match_catalog(df, target).collect()}
+    assert got[0].c == 1 and [x and x.x for x in got[0].list] == [7, 2, None, None]
+    assert tuple(got[1]) == (2, None) and got[2] is None and got[3] is None and tuple(got[4]) == (None, None)
+
+
+def test_typed_structs_are_matched_by_name(spark):
+    df = spark.sql("SELECT named_struct('b', 1, 'A', array(named_struct('y', '2', 'x', '3'))) AS s")
+    got = frames.match_catalog(df, T.StructType.fromDDL("s struct<a:array<struct<x:int>>,b:string,c:date>")).first().s
+    assert got.a[0].x == 3 and got.b == "1" and got.c is None
+
+
+def test_exact_numbers_survive(spark):
+    exact = frames.make_struct(variants(spark, "9007199254740993", '"x"', "[9007199254740993]", '{"a":0.10000000000000000001}'))
+    assert exact.schema["v"].dataType.simpleString() == "struct<array:string,number:bigint,string:string,struct:string>"
+    got = {r.id: r.v for r in exact.collect()}
+    assert got[0].number == 9007199254740993 and got[2].array == "[9007199254740993]" and "0.10000000000000000001" in got[3].struct
+    mixed = frames.make_struct(variants(spark, "9007199254740993", "0.25", '"x"')).orderBy("id").collect()
+    assert [str(r.v.number) for r in mixed] == ["9007199254740993.00", "0.25", "None"]
+
+
+def test_selected_fields_keep_their_parents(spark):
+    df = spark.sql("SELECT named_struct('b', named_struct('c', 1, 'd', 2), 'l', array(named_struct('x', 1, 'y', 2), NULL)) AS a, 5 AS k")
+    got = frames.select_fields(df, ["a.b.c", "a.l[].y", "a.zz", "k.x", "K"])
+    assert got.schema.simpleString() == "struct<a:struct<b:struct<c:int>,l:array<struct<y:int>>>,k:int>"
+    row = got.first()
+    assert row.a.b.c == 1 and row.a.l[0].y == 2 and row.a.l[1] is None and row.k == 5
+    assert frames.select_fields(df, ["a.b.c", "a.b"]).first().a.b.d == 2 == frames.select_fields(df, ["a.b", "a.b.c"]).first().a.b.d
+
+
+def test_mapping_builds_nested_targets(spark):
+    df = spark.createDataFrame([("7", ("x", 1.5)), (None, None)], "n string, s struct<k:string,v:double>")
+    got = frames.apply_mapping(df, [("n", "string", "out.n", "int"), ("s.v", "double", "out.deep.v", "string"), ("s.k", "string", "k", "string")])
+    assert got.schema.simpleString() == "struct<out:struct<n:int,deep:struct<v:string>>,k:string>"
+    first, second = got.collect()
+    assert first.out.n == 7 and first.out.deep.v == "1.5" and second.out is None
+    for wrong in ([("n", "bigint", "n", "int")], [("n", "string", "a", "int"), ("n", "string", "a.b", "int")]):
+        with pytest.raises(ValueError):
+            frames.apply_mapping(df, wrong)
