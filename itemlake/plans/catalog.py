@@ -1,10 +1,11 @@
 """Publishing Parquet tables in the session catalog.
 
-A published table is an external Parquet table whose location is one
-snapshot folder. A load writes a new folder and only then points the table at
-it, so a failed write leaves the previous table readable, and readers never
-see a half-written table. Folders are only ever removed by the process that
-created them.
+A published name is a view of one version: an external Parquet table whose location is a
+snapshot folder, in a database of its own beside that of the view. A load writes a new
+folder, defines a version for it and only then replaces the view, in one statement. So a failed
+write leaves the previous rows readable, and a reader always finds the name, with the old
+rows or the new ones, also while columns or partitions change. Folders are only ever removed
+by the process that created them.
 """
 
 from __future__ import annotations
@@ -52,10 +53,28 @@ def table_exists(spark: SparkSession, table: str, db: str | None = None) -> bool
     return spark.catalog.tableExists(f"`{db or database(spark)}`.`{table}`")
 
 
+def versions(db: str) -> str:
+    """The database that holds the versions of the tables published in ``db``."""
+    return f"{db}_versions"
+
+
+def _properties(spark: SparkSession, table: str, db: str | None) -> dict[str, str]:
+    if not table_exists(spark, table, db):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(spark, table, db)}").collect()}
+
+
+def stored_table(spark: SparkSession, table: str, db: str | None = None) -> str:
+    """The qualified name of the table that holds the rows of ``db.table``: its current version, or
+    itself if it isn't a published view."""
+    version = _properties(spark, table, db).get(VERSION)
+    return qualified(spark, version, versions(db or database(spark))) if version else qualified(spark, table, db)
+
+
 def table_location(spark: SparkSession, table: str, db: str | None = None) -> str | None:
     if not table_exists(spark, table, db):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(spark, table, db)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {stored_table(spark, table, db)}").collect()
     for r in rows:
         if r["col_name"] == "Location":
             return r["data_type"]
@@ -64,14 +83,13 @@ def table_location(spark: SparkSession, table: str, db: str | None = None) -> st
 
 # Table properties that tell whose rows a published table holds.
 SOURCE_TABLE, SOURCE_EXPORT = "itemlake.source.table", "itemlake.source.export"
+# The version that a published view shows.
+VERSION = "itemlake.version"
 
 
 def table_source(spark: SparkSession, table: str, db: str | None = None) -> dict[str, int]:
     """The store table and the export whose rows a published table holds, as far as recorded."""
-    if not table_exists(spark, table, db):
-        return {}
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(spark, table, db)}").collect()
-    return {r["key"]: int(r["value"]) for r in rows if r["key"] in (SOURCE_TABLE, SOURCE_EXPORT)}
+    return {k: int(v) for k, v in _properties(spark, table, db).items() if k in (SOURCE_TABLE, SOURCE_EXPORT)}
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -118,32 +136,31 @@ def replace_external_table(spark: SparkSession, db: str, table: str, schema: T.S
     name = qualified(spark, table, db)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    props = ""
-    if properties:
-        props = " TBLPROPERTIES (" + ", ".join(
-            f"'{k}' = '{v.replace(chr(39), '')}'" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet{part} LOCATION '{location}'{props}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet{part} LOCATION '{location}'{_with(properties)}")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def _with(properties: dict[str, str] | None) -> str:
+    listed = ", ".join(f"'{k}' = '{v.replace(chr(39), '')}'" for k, v in (properties or {}).items())
+    return f" TBLPROPERTIES ({listed})" if listed else ""
+
+
 def switch_location(spark: SparkSession, db: str, table: str, schema: T.StructType,
                     location: str, partition_by: list[str] | None = None,
                     properties: dict[str, str] | None = None) -> str | None:
-    """Points ``db.table`` at ``location``. Keeps the definition and only moves
-    the location when the schema is unchanged; otherwise redefines the table.
-    Returns the previous location, if any."""
+    """Makes ``db.table`` show the rows at ``location``: defines a new version and replaces the view in
+    one statement, whatever its columns were. Returns the previous location, if any."""
     previous = table_location(spark, table, db)
+    version = f"{table}_{new_run_id().replace('-', '_')}"
+    replace_external_table(spark, versions(db), version, schema, location, partition_by)
+    ensure_database(spark, db)
     name = qualified(spark, table, db)
-    same = (previous is not None and not partition_by
-            and spark.table(name).schema.simpleString() == schema.simpleString())
-    if same:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        for key, value in (properties or {}).items():
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{value}')")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        replace_external_table(spark, db, table, schema, location, partition_by, properties)
+    if previous is not None and VERSION not in _properties(spark, table, db):
+        # A plain table of that name can't become a view in one step.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name}{_with({**(properties or {}), VERSION: version})} "
+              f"AS SELECT * FROM {qualified(spark, version, versions(db))}")
     return previous
 
 
@@ -174,7 +191,7 @@ def write_catalog_table(df: DataFrame, table: str, db: str | None = None) -> Non
     table lacks are an error, columns ``df`` lacks are written as NULL. New
     files are added next to the existing ones, which are never rewritten."""
     spark = df.sparkSession
-    name = qualified(spark, table, db)
+    name = stored_table(spark, table, db)
     target = spark.table(name).schema
     extra = {c.lower() for c in df.columns} - {f.name.lower() for f in target.fields}
     if extra:

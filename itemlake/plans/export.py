@@ -469,8 +469,8 @@ def export_all(spark: SparkSession, root: str, *, policy: str = "identifier", ho
         if (not catalog.table_exists(spark, rec["target_name"], db)
                 or catalog.table_location(spark, rec["target_name"], db) != rec["location"]):
             cols = spark.read.parquet(rec["location"]).schema
-            catalog.replace_external_table(spark, db, rec["target_name"], cols, rec["location"],
-                                           properties={catalog.SOURCE_TABLE: str(tid)})
+            catalog.switch_location(spark, db, rec["target_name"], cols, rec["location"],
+                                    properties={catalog.SOURCE_TABLE: str(tid)})
 
     pending = [r for r in todo if r["table_id"] not in done]
     # Discovery of every pending table in one aggregation pass.

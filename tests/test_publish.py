@@ -1,6 +1,8 @@
 """Publishing: the refresh sequence, by-name append, failure safety and the
 resumable all-tables export."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,31 @@ def test_previous_snapshot_removed_only_when_created_here(spark):
     assert catalog.remove_created(spark, "/tmp") is False
 
 
+def test_readers_always_find_the_table(spark):
+    """One thread reads in a loop while another changes columns and partitions, and appends."""
+    t, seen, failed, done = "read_in_a_loop", set(), [], threading.Event()
+    catalog.full_refresh(spark.createDataFrame([(0,)], "n long"), t)
+
+    def read():
+        while not done.is_set():
+            try:
+                got = spark.table(catalog.qualified(spark, t))
+                seen.add((tuple(got.columns), got.agg(F.max("n")).first()[0]))
+            except Exception as e:
+                failed.append(e)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(1, 9):
+        rows_ = spark.createDataFrame([(n, n, str(n))], f"n {'long' if n % 3 else 'int'}, c{n % 4} int, part string")
+        catalog.full_refresh(rows_, t, partition_by=["part"] if n % 2 else None)
+    catalog.write_catalog_table(spark.createDataFrame([(9,)], "n long"), t)
+    done.set()
+    reader.join()
+    assert not failed and len(seen) > 1
+    assert sorted(r.n for r in spark.table(catalog.qualified(spark, t)).collect()) == [8, 9]
+
+
 def test_append_matches_columns_by_name(spark):
     t = "append_by_name"
     catalog.full_refresh(spark.createDataFrame([(1, "a", True)], "id long, v string, f boolean"), t)
