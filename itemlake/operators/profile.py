@@ -200,25 +200,6 @@ def filter_columns(spark: SparkSession, root: str) -> DataFrame:
                     "n_items"))
 
 
-def nonnull_spellings(items: DataFrame, *keys: str, policy: str | None = None) -> DataFrame:
-    """Per item and top-level path: the sorted spellings holding a non-null
-    value (optionally only those passing ``policy``), pre-aggregated to counts
-    of items per (keys, path, spelling set)."""
-    top = F.filter("nodes", lambda x: x["depth"] == 1)
-    per_item = items.select(*keys, F.explode(F.transform(
-        F.array_distinct(F.transform(top, lambda x: x["ppath"])),
-        lambda p: F.struct(
-            p.alias("path"),
-            F.array_sort(F.transform(
-                F.filter(top, lambda x: (x["ppath"] == p) & (x["kind"] != "null")),
-                lambda x: x["name"])).alias("nn"),
-            F.array_sort(F.transform(
-                F.filter(top, lambda x: x["ppath"] == p), lambda x: x["name"])).alias("all"))
-    )).alias("e"))
-    return (per_item.groupBy(*keys, F.col("e.path").alias("path"), F.col("e.nn").alias("nn"))
-            .agg(F.count(F.lit(1)).alias("n_items")))
-
-
 def dedupe_columns(spark: SparkSession, root: str) -> DataFrame:
     """Top-level names that differ only by case: their spellings, the one the
     ``first`` rule keeps, and how many values that rule loses compared with
