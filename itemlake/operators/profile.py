@@ -9,7 +9,7 @@ the data to one row per (table, path, kind) before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemlake.functions import names
@@ -32,25 +32,42 @@ def nodes_of(items: DataFrame, *keys: str) -> DataFrame:
     return items.select(*keys, "line_id", F.explode("nodes").alias("n"))
 
 
-def profile(items: DataFrame, keys=("table_id",)) -> DataFrame:
-    """Per (keys, path, kind): items holding the kind at the path, distinct
-    spellings of the path, and digit statistics of numbers.
-
-    Extra columns for inference: ``has_exp`` (some number had an exponent)
-    and ``depth`` (1 for top-level paths).
-    """
+def partial_profile(items: DataFrame, keys=("table_id",)) -> DataFrame:
+    """Per (keys, path, spelling, kind): items holding the kind or the path first under this
+    spelling, and digit statistics of numbers. Sums and maxima only, so partial profiles of
+    separate exports can be kept and merged (``merged_profile``)."""
     n = F.col("n")
     is_num = n["kind"] == "number"
     return (nodes_of(items, *keys)
-            .groupBy(*keys, n["ppath"].alias("path"), n["kind"].alias("kind"))
+            .groupBy(*keys, n["ppath"].alias("path"), n["spath"].alias("spelling"), n["kind"].alias("kind"))
             .agg(F.count_if(n["first_kind"]).alias("n_items"),
-                 F.count_distinct(n["spath"]).cast("int").alias("n_spellings"),
+                 F.count_if(n["first_path"]).alias("n_present"),
                  F.max(F.when(is_num, n["int_digits"])).alias("max_int_digits"),
                  F.max(F.when(is_num, n["scale"])).alias("max_scale"),
                  F.bool_or(F.coalesce(n["has_exp"], F.lit(False))).alias("has_exp"),
                  F.max(n["depth"]).alias("depth")))
 
 
+def merged_profile(partial: DataFrame, keys=("table_id",)) -> DataFrame:
+    """The profile of all items behind partial profiles, per (keys, path, kind)."""
+    spellings = F.size(F.collect_set("spelling").over(Window.partitionBy(*keys, "path")))
+    return (partial.withColumn("n_spellings", spellings)
+            .groupBy(*keys, "path", "kind")
+            .agg(F.sum("n_items").alias("n_items"), F.max("n_spellings").alias("n_spellings"),
+                 F.max("max_int_digits").alias("max_int_digits"), F.max("max_scale").alias("max_scale"),
+                 F.bool_or("has_exp").alias("has_exp"), F.max("depth").alias("depth")))
+
+
+def profile(items: DataFrame, keys=("table_id",)) -> DataFrame:
+    """Per (keys, path, kind): items holding the kind at the path, distinct
+    spellings of the path (with any kind), and digit statistics of numbers.
+
+    Extra columns for inference: ``has_exp`` (some number had an exponent)
+    and ``depth`` (1 for top-level paths).
+    """
+    return merged_profile(partial_profile(items, keys), keys)
+
+
 def profile_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Every attribute path of every table's snapshot, at all depths, with the
     kinds of value it holds and how many items hold each."""

@@ -171,15 +171,20 @@ def published_column_stats(spark: SparkSession, root: str) -> DataFrame:
     decls = declarations(spark, root)
     items = scan.valid_snapshot_items(spark, root, canon=False, staged=True)
     nodes = F.col("nodes")
+    # One member for each declared type, so that values are compared as that type. Types
+    # outside the casts' families have no values.
+    types = {d.data_type.simpleString(): d.data_type for d in decls if casts.family_of_type(d.data_type)}
 
     def fields(d, n):
-        v = casts.cast_node(n, d.data_type, nodes) if d.data_type else F.lit(None)
-        return [F.to_json(F.struct(v.alias("v"))).alias("j"), v.isNull().alias("is_null")]
+        own = d.data_type.simpleString() if d.data_type else None
+        v = casts.cast_node(n, d.data_type, nodes) if own in types else F.lit(None)
+        typed = [(v if name == own else F.lit(None)).cast(t).alias(f"v{i}") for i, (name, t) in enumerate(types.items())]
+        return [F.struct(v.isNull().alias("null"), *typed).alias("value"), v.isNull().alias("is_null")]
 
     rows = _per_declaration(items, decls, fields)
     agg = rows.groupBy(F.col("d.column_id").alias("column_id")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("d.is_null").alias("n_null"),
-        F.count_distinct(F.when(~F.col("d.is_null"), F.col("d.j"))).alias("n_distinct"))
+        F.count_distinct(F.when(~F.col("d.is_null"), F.col("d.value"))).alias("n_distinct"))
     per_table = items.groupBy("table_id").agg(F.count(F.lit(1)).alias("items"))
     dd = declarations_frame(spark, decls)
     return (dd.join(agg, "column_id", "left").join(per_table, "table_id", "left")

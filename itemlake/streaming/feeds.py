@@ -222,57 +222,50 @@ def stream_change_feed_to_table(spark: SparkSession, root: str) -> DataFrame:
 
 # --- windowed counts -------------------------------------------------------
 
-def hourly_counts(feed: DataFrame, lateness_s: int = 3600) -> DataFrame:
-    """Changes per UTC hour of changed_at, table and operation, counting
-    records that reached the feed at most ``lateness_s`` after being applied
-    and each change_id once."""
-    on_time = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) <= F.lit(lateness_s * 1000000)
-    return (feed.where(on_time)
-            .withWatermark("changed_at", f"{lateness_s + 3600} seconds")
-            .dropDuplicates(["change_id", "changed_at"])
-            .groupBy(F.window("changed_at", "1 hour").alias("w"), "table_id", "op")
-            .agg(F.count(F.lit(1)).alias("n_changes"))
-            .select(F.col("w.start").alias("window_start"), "table_id", "op", "n_changes"))
-
-
-def run_change_counts_hourly(spark: SparkSession, source: str, schema, out: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Emits each hour's counts once the watermark closes the hour, as
-    Parquet files (the file sink is exactly-once)."""
-    q = (hourly_counts(stream_source(spark, source, schema)).writeStream
-         .outputMode("append").format("parquet")
-         .option("path", out).option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
-    return q.start()
+LATENESS_S = 3600
+ON_TIME_SCHEMA = "change_id long, window_start timestamp, table_id long, op string, arrived_at timestamp"
 
 
-def change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly change counts over the whole feed, read as a stream.
+def run_on_time_changes(feed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Writes, for each micro-batch, its distinct changes that reached the feed at most an
+    hour after they were applied, with the UTC hour they belong to.
 
-    The stream emits the hours its watermark has closed. When the feed is
-    drained no later record can arrive, so the hours still open are closed by
-    aggregating the feed records at or after the first open hour.
-    """
-    run = new_run_folder(spark, "hourly")
-    source = f"{root.rstrip('/')}/item_changes.parquet"
-    schema = store.item_changes(spark, root).schema
-    _drain(run_change_counts_hourly(spark, source, schema, run + "/out", run + "/checkpoint"))
-    closed = read_batches(spark, run + "/out",
-                          "window_start timestamp, table_id long, op string, n_changes long")
-    # Hours close in order: those after the last closed one are still open.
-    last = closed.agg((F.max("window_start") + F.expr("INTERVAL 1 HOUR")).alias("end")).first()["end"]
-    feed = store.item_changes(spark, root)
-    still_open = feed if last is None else feed.where(F.col("changed_at") >= F.lit(last))
-    return closed.unionByName(hourly_counts_batch(still_open))
-
-
-def hourly_counts_batch(feed: DataFrame, lateness_s: int = 3600) -> DataFrame:
-    on_time = (F.unix_micros("arrived_at") - F.unix_micros("changed_at")) <= F.lit(lateness_s * 1000000)
-    return (feed.where(on_time).dropDuplicates(["change_id"])
-            .groupBy(changes.utc_hour_start(F.col("changed_at")).alias("window_start"), "table_id", "op")
+    Whether a record counts depends on that record alone and not on a watermark, so files
+    may land in any order. Nothing is kept between batches; repeats across them are removed
+    by change id in ``hourly_counts``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        late = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
+        _write_once(batch.where(late <= LATENESS_S * 1000000).dropDuplicates(["change_id"])
+                    .select("change_id", changes.utc_hour_start(F.col("changed_at")).alias("window_start"),
+                            "table_id", "op", "arrived_at"), _batch_folder(out, batch_id))
+
+    w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
+def hourly_counts(spark: SparkSession, out: str, closed_only: bool = False) -> DataFrame:
+    """Changes per UTC hour, table and operation over all micro-batches, each change once.
+
+    While the feed still runs, ``closed_only`` leaves out the hours that can change: those
+    whose records may still be on time, judged by the latest arrival so far. This holds
+    for feeds whose files land in order of arrival."""
+    seen = read_batches(spark, out, ON_TIME_SCHEMA)
+    if closed_only:
+        newest = seen.agg(F.max(F.unix_seconds("arrived_at"))).first()[0] or 0
+        seen = seen.where(F.unix_seconds("window_start") + 3600 + LATENESS_S < newest)
+    return (seen.dropDuplicates(["change_id"]).groupBy("window_start", "table_id", "op")
             .agg(F.count(F.lit(1)).alias("n_changes")))
 
 
+def change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly change counts over the whole feed, read as a stream."""
+    run = new_run_folder(spark, "hourly")
+    feed = stream_source(spark, f"{root.rstrip('/')}/item_changes.parquet", store.item_changes(spark, root).schema)
+    _drain(run_on_time_changes(feed, run + "/out", run + "/checkpoint"))
+    return hourly_counts(spark, run + "/out")
+
+
 # Registers of a day's sketch, as a power of 2: a standard error under 1%.
 SKETCH_SIZE = 14
 SKETCH_SCHEMA = "day date, table_id long, keys binary"
