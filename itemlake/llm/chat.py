@@ -45,12 +45,19 @@ def text_part(text: Column) -> Column:
 
 
 def _visited(parts: Column) -> Column:
-    """Each part as written: its text, or a placeholder. Unknown kinds leave theirs too."""
-    def visit(p: Column) -> Column:
-        placeholder = F.concat(F.lit("<|"), escaped(F.coalesce(p["type"], F.lit("unknown"))), F.lit("|>"))
-        return F.when(p["type"] == "text", escaped(F.coalesce(p["text"], F.lit("")))).otherwise(placeholder)
-
-    return F.array_join(F.transform(parts, visit), "")
+    """The parts as written: texts, and a placeholder for each other part, ``<|unknown|>`` for
+    kinds that UNIT_TOKENS doesn't have. Neighbouring texts are joined before they are
+    escaped, since a control string could be dealt over several of them."""
+    def run(first: Column, end: Column) -> Column:
+        texts = F.transform(F.slice(parts, first + 1, end - first - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+        kind = F.get(parts, end - 1)["type"]
+        known = F.when(kind.isin(*UNIT_TOKENS), kind).otherwise("unknown")
+        after = F.when(end <= F.size(parts), F.concat(F.lit("<|"), known, F.lit("|>"))).otherwise("")
+        return F.concat(escaped(F.array_join(texts, "")), after)
+
+    places = F.sequence(F.lit(1), F.size(parts) + 1)
+    others = F.filter(places, lambda i: ~F.get(parts, i - 1)["type"].eqNullSafe("text"))
+    return F.array_join(F.zip_with(F.concat(F.array(F.lit(0)), F.slice(others, 1, F.size(others) - 1)), others, run), "")
 
 
 def _attachments(parts: Column) -> Column:

@@ -44,12 +44,18 @@ def budgets(leaves: DataFrame, depth: int, weights: dict[str, float], total: flo
     each): the tokens each leaf gives, of ``total`` in all or as many as there are."""
     names = [f"__{i}" for i in range(depth)]
     given = F.create_map(*(x for path, w in weights.items() for x in (F.lit(path), F.lit(float(w))))) if weights else None
-    out = None
+
+    def weight(path: list[str]) -> Column:
+        return F.coalesce(given[F.concat_ws("/", *path)], F.lit(1.0)) if given is not None else F.lit(1.0)
+
+    # What a weight of 0 shuts out, at any level, is no capacity of the nodes above it.
+    open_leaves, out = leaves, None
+    for level in range(1, depth + 1):
+        open_leaves = open_leaves.where(weight(names[:level]) > 0)
     for level in range(1, depth + 1):
         path = names[:level]
-        nodes = leaves.groupBy(*path).agg((F.sum("tokens") * epochs).cast("double").alias("most"))
-        weight = F.coalesce(given[F.concat_ws("/", *path)], F.lit(1.0)) if given is not None else F.lit(1.0)
-        nodes = nodes.withColumn("weight", weight).where("weight > 0 AND most > 0")
+        nodes = open_leaves.groupBy(*path).agg((F.sum("tokens") * epochs).cast("double").alias("most"))
+        nodes = nodes.withColumn("weight", weight(path)).where("most > 0")
         nodes = (nodes.withColumn("budget", F.lit(float(total))) if out is None else nodes.join(out, path[:-1]))
         # Nodes by how soon they are full. The level that shares out the budget is the highest of
         # those that each node would set if all before it were full and the rest were not.

@@ -25,7 +25,7 @@ NEAREST = 20
 SAMPLE = 10_000
 # Share of the lists that a query looks into. On directions spread evenly over 64
 # dimensions, where lists separate least, it finds over 0.9 of the true neighbours.
-PROBED = 0.7
+PROBED = 0.8
 # Where coordinates are tested, as shares of all, and how many standard errors a test allows.
 STOPS = (0.25, 0.5, 0.75)
 ERRORS = 2.5
@@ -151,22 +151,33 @@ def _search(rows: DataFrame, queries: DataFrame, total: int, longest: float, k:
     lists = len(index.centres)
     probes = max(1, round(lists * probed))
 
-    def listed(query: bool, most: int):
+    def listed(query: bool, most: int, held: np.ndarray, needed: int):
+        """Deals vectors to their ``most`` nearest lists, and to more while those hold fewer than
+        ``needed`` ids."""
         def run(batches):
             for batch in batches:
                 x = vectors.matrix(batch.column("vector"))
-                near = (np.argsort(index.distances(index.placed(x, query)), axis=1, kind="stable")[:, :most]
-                        if len(x) else np.zeros((0, most), np.int64))
-                yield pa.RecordBatch.from_arrays([*batch.columns, vectors.lists(near)], names=["id", "vector", "lists"])
+                near = (np.argsort(index.distances(index.placed(x, query)), axis=1, kind="stable")
+                        if len(x) else np.zeros((0, lists), np.int64))
+                count = np.maximum(most, 1 + (np.cumsum(held[near], axis=1) < needed).sum(axis=1))
+                chosen = near[np.arange(lists) < count[:, None]]
+                ends = np.concatenate([[0], np.cumsum(np.minimum(count, lists))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(chosen))],
+                                                 names=["id", "vector", "lists"])
 
         return run
 
     schema = "id long, vector array<double>, lists array<long>"
-    dealt = rows.mapInArrow(listed(False, 1), schema).select("id", "vector", F.col("lists")[0].alias("list"))
+    dealt = rows.mapInArrow(listed(False, 1, np.zeros(lists), 0), schema).select("id", "vector", F.col("lists")[0].alias("list"))
     sizes = F.broadcast(dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts")))
     dealt = staging.stage(dealt.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")), "lists")
     sizes = F.broadcast(dealt.select("list", "parts").distinct())  # a row for each list, at most 1024
-    asked = staging.stage(queries.mapInArrow(listed(True, probes), schema)
+    # A row for each list. Ids with several vectors can count in several lists; so many more are needed.
+    held = np.zeros(lists, np.int64)
+    for row in dealt.groupBy("list").agg(F.count_distinct("id").alias("ids")).collect():
+        held[row["list"]] = row["ids"]
+    needed = k + 1 + int(held.sum()) - dealt.agg(F.count_distinct("id")).first()[0]
+    asked = staging.stage(queries.mapInArrow(listed(True, probes, held, needed), schema)
                           .select(F.col("id").alias("query"), "vector", F.posexplode("lists").alias("turn", "list")), "queries")
     groups = max(1, -(-asked.where("turn = 0").count() // QUERIES))
 

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemlake.llm import textbytes
+from itemlake.llm import members, textbytes
 from itemlake.sources import staging
 
 LENGTH = 100
 # Longer anchors leave fewer segments to take apart but make more of them.
 GRAM = 56
-# Rows with a null id come after all others, as one document.
+# Rows with a null id come after all others.
 LAST_ID = 2 ** 63 - 1
 
 
@@ -66,20 +66,21 @@ def segments(data: np.ndarray, offsets: np.ndarray, powers: textbytes.Powers) ->
 def _segment_rows(batches):
     powers = textbytes.Powers()
     for batch in batches:
-        ids = batch.column("id").to_numpy()
+        ids, twins = (batch.column(c).to_numpy() for c in ("id", "twin"))
         for first, end, data, offsets in textbytes.blocks(batch.column("text")):
             text, start, count, anchor, content = segments(data, offsets, powers)
             yield pa.RecordBatch.from_arrays([
                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids[first:end][text]),
-                pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                names=["anchor", "content", "id", "start", "strings"])
+                pa.array(twins[first:end][text]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
+                names=["anchor", "content", "id", "twin", "start", "strings"])
 
 
 def _string_rows(batches):
-    """Two hashes, id and start of every string in the given segments (id, text, parts)."""
+    """Two hashes, id, twin and start of every string in the given segments (id, twin, text, parts)."""
     powers = textbytes.Powers()
     for batch in batches:
-        for i, text, parts in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("parts")):
+        for i, twin, text, parts in zip(*(batch.column(c).to_pylist() for c in ("id", "twin")), batch.column("text"),
+                                        batch.column("parts")):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             start, count = (parts.values.field(k).to_numpy() for k in ("start", "strings"))
             at = np.unique(np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()))
@@ -87,29 +88,31 @@ def _string_rows(batches):
             yield pa.RecordBatch.from_arrays([
                 pa.array(textbytes.span_hashes(data, at, at + LENGTH, powers).view(np.int64)),
                 pa.array(textbytes.span_hashes(data, at, at + LENGTH // 2, powers).astype(np.uint32).view(np.int32)),
-                pa.array(np.full(len(at), i)), pa.array(at.astype(np.int32))], names=["a", "b", "id", "start"])
+                pa.array(np.full(len(at), i)), pa.array(np.full(len(at), twin)), pa.array(at.astype(np.int32))],
+                names=["a", "b", "id", "twin", "start"])
 
 
 def _later(rows: DataFrame, key: list[str], strings) -> DataFrame:
-    """(id, start, strings) of the rows that aren't the earliest of their key."""
-    first = (rows.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    """(id, twin, start, strings) of the rows that aren't the earliest of their key."""
+    place = F.struct("id", "twin", "start")
+    first = (rows.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
-    return rows.join(first, key).where(F.struct("id", "start") != F.col("first")).select("id", "start", strings.alias("strings"))
+    return rows.join(first, key).where(place != F.col("first")).select("id", "twin", "start", strings.alias("strings"))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """(id, start, strings): runs of strings in ``docs`` (id, text) that start earlier too."""
-    found = docs.mapInArrow(_segment_rows, "anchor long, content long, id long, start int, strings int")
+    """(id, twin, start, strings): runs of strings in ``docs`` (id, twin, text) that start earlier too."""
+    found = docs.mapInArrow(_segment_rows, "anchor long, content long, id long, twin long, start int, strings int")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = staging.stage(found.join(often, "anchor"), "segments")
     whole = staging.stage(_later(shared, ["anchor", "content"], F.col("strings")), "runs")
     # Of equal segments, the earliest stands for all.
-    kinds = staging.stage(shared.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "strings")).alias("s")), "kinds")
+    kinds = staging.stage(shared.groupBy("anchor", "content").agg(F.min(F.struct("id", "twin", "start", "strings")).alias("s")), "kinds")
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    mixed = (kinds.join(several, "anchor").groupBy("s.id")
+    mixed = (kinds.join(several, "anchor").groupBy("s.id", "s.twin")
              .agg(F.collect_list(F.struct("s.start", "s.strings")).alias("parts")))
-    strings = staging.stage(docs.join(mixed, "id").select("id", "text", "parts")
-                            .mapInArrow(_string_rows, "a long, b int, id long, start int"), "strings")
+    strings = staging.stage(docs.join(mixed, ["id", "twin"]).select("id", "twin", "text", "parts")
+                            .mapInArrow(_string_rows, "a long, b int, id long, twin long, start int"), "strings")
     # Most occur once and are dropped by their first hash alone, before anything wider is grouped.
     often = strings.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a")
     strings = staging.stage(strings.join(often, "a"), "strings")
@@ -141,13 +144,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     earlier too, judged on the texts as given. Returns doc_id, n_bytes, n_removed, n_spans
     (runs cut) and kept (the other bytes, which may end within a character).
 
-    Null texts are empty. Rows that repeat an id are one document: what starts at the same
-    place in both isn't earlier. Null ids come last."""
+    Null texts are empty. Rows with the same id and text are one document, so neither
+    loses what both have; rows with the same id and other texts are documents of their own, in
+    an order of their texts' hashes. Null ids come last."""
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    runs = (repeats(docs.where(F.octet_length("text") >= LENGTH).select("id", "text"))
-            .groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
-    return (docs.join(runs, "id", "left").select("doc_id", "text", "runs")
+    # Rows of repeated ids are told apart by their texts.
+    again = docs.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    docs = docs.withColumn("twin", F.when(members.may_hold(again)(F.col("id")), F.xxhash64("text")).otherwise(0))
+    runs = (repeats(docs.where(F.octet_length("text") >= LENGTH).select("id", "twin", "text"))
+            .groupBy("id", "twin").agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
+    return (docs.join(runs, ["id", "twin"], "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -52,6 +52,15 @@ def test_repeated_strings_are_cut(spark, words):
     assert repeated_text.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_repeated_ids_with_other_texts_are_cut_apart(spark, words):
+    passage = prose(words, 60, 1)
+    rows = [(1, passage), (2, prose(words, 90, 2) + passage), (2, "short"), (2, "y" + passage), (None, passage), (None, "z")]
+    got = {}
+    for r in repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append(bytes(r.kept).decode())
+    assert {i: sorted(texts) for i, texts in got.items()} == {1: [passage], 2: sorted(["short", "y", prose(words, 90, 2)]), None: ["", "z"]}
+
+
 def test_near_duplicates_share_a_class(spark, words):
     base = prose(words, 300, 4).split()
     near = [*base[:150], "changed", *base[151:]]
@@ -198,6 +207,12 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == {"a": 10.0, "b": 190.0, "c": 200.0}
 
 
+def test_a_weight_of_0_leaves_its_share_to_the_others(spark):
+    leaves = spark.createDataFrame([("x", "a", 10), ("x", "b", 500), ("y", "c", 500)], "__0 string, __1 string, tokens long")
+    got = {r["__1"]: r.budget for r in mixing.budgets(leaves, 2, {"x/b": 0.0}, 400, 1).collect()}
+    assert got == {"a": 10.0, "b": 0.0, "c": 390.0}
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     got = language.document_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     truth = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
