@@ -1,7 +1,7 @@
 """Language identification with n-gram filters that hold a bit per language.
 
-One Bloom filter per language is stored bit-sliced: a slot of a shared table is
-a 64-bit word whose bit ``i`` belongs to language ``i``. Looking up an n-gram
+One Bloom filter per language is stored bit-sliced: a slot of a shared table has
+a bit for each language, in as many 64-bit words as they need. Looking up an n-gram
 reads a few words and ANDs them, which gives every language that has the n-gram
 at once. The prediction is the language with most n-grams of the text, after the
 hits that a filter of its load gives by chance are taken off."""
@@ -16,16 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.llm import textbytes
+from itemlake.sources import staging
 
 UNKNOWN = "und"
 # Bytes of an n-gram of lower-cased text, its surrounding spaces included.
 GRAM = 5
-SLOTS = 1 << 22
 HASHES = 2
-# Training reads at most so many labelled documents of a language, chosen by a hash of their
-# id, and of each language keeps at most so many n-grams, the most frequent.
+# Slots for each n-gram of the language that has most of them.
+SLOTS_PER_GRAM = 16
+# Training reads at most so many labelled documents of a language, chosen by a hash of their id.
 SAMPLE_DOCS = 8_000
-GRAMS_PER_LANGUAGE = 100_000
 # Below this share of known n-grams a text counts as no language at all.
 LEAST_SHARE = 0.1
 
@@ -33,29 +33,30 @@ LEAST_SHARE = 0.1
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: list[str]
-    words: np.ndarray
+    words: np.ndarray   # a row of slots for every 64 languages
     chance: np.ndarray  # of each language: share of unknown n-grams found by chance
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """N-grams of each text, and how many each language has, without the
         hits expected by chance."""
         h = textbytes.gram_hashes(data, GRAM)
-        found = self.words[slots(h, 0)]
+        size = self.words.shape[1]
+        found = self.words[:, slots(h, 0, size)]
         for k in range(1, HASHES):
-            found &= self.words[slots(h, k)]
+            found &= self.words[:, slots(h, k, size)]
         first = offsets[:-1]
         grams = np.maximum(offsets[1:] - first - GRAM + 1, 0)
         hits = np.zeros((len(first), len(self.languages)))
         for i in range(len(self.languages)):
-            total = np.concatenate([[0], np.cumsum((found >> np.uint64(i)) & np.uint64(1), dtype=np.int64)])
+            total = np.concatenate([[0], np.cumsum((found[i // 64] >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)])
             own = np.where(grams > 0, total[np.minimum(first + grams, len(h))] - total[np.minimum(first, len(h))], 0)
             hits[:, i] = np.maximum((own - grams * self.chance[i]) / (1 - self.chance[i]), 0)
         return grams, hits
 
 
-def slots(h: np.ndarray, k: int) -> np.ndarray:
-    """Slot of each hash for the k-th hash function."""
-    return ((h >> np.uint64(k * 22)) & np.uint64(SLOTS - 1)).astype(np.int64)
+def slots(h: np.ndarray, k: int, size: int) -> np.ndarray:
+    """Slot of each hash for the k-th hash function, of ``size``, a power of 2."""
+    return ((h >> np.uint64(k * 32)) & np.uint64(size - 1)).astype(np.int64)
 
 
 def prepared(text: Column) -> Column:
@@ -79,47 +80,34 @@ def _gram_counts(batches):
                     names=["lang", "gram", "n"])
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS,
-        grams_per_language: int = GRAMS_PER_LANGUAGE) -> LanguageFilter:
-    """Learns the filters from rows with ``text`` and ``lang`` (rows where either
-    is null are left out). Reads at most ``sample_docs`` documents per language;
-    the driver gets at most ``grams_per_language`` n-grams of each."""
+def fit(labelled: DataFrame, id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> LanguageFilter:
+    """Learns the filters from rows with ``text`` and ``lang`` (rows where either is null
+    are left out), however many languages there are. Reads at most about ``sample_docs``
+    documents per language and keeps every n-gram that occurs twice in them. The driver
+    gets the finished slots, not the n-grams."""
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = F.xxhash64(F.col(id_col))
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(65).collect()
-    if len(sizes) > 64:
-        raise ValueError("more than 64 languages; a filter word has 64 bits")
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not sizes:
+        return LanguageFilter([], np.zeros((1, 1), np.uint64), np.zeros(0))
     # Hash values are uniform: the bound below which about sample_docs of n rows lie.
-    chosen = F.lit(False)
-    for r in sizes:
-        bound = (min(1.0, sample_docs / r["n"]) - 0.5) * 2.0 ** 64
-        chosen = chosen | ((F.col("lang") == r["lang"]) & (order.cast("double") <= bound))
-    sample = usable.where(chosen).select("lang", prepared(F.col("text")).alias("text"))
-    counts = (sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1"))
-    # The most frequent n-grams, by a count threshold per language: no sort of a whole language.
-    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).collect()
-    languages = sorted({r["lang"] for r in levels})
-    least = {}
-    for lang in languages:
-        kept = 0
-        for n, grams in sorted(((r["n"], r["grams"]) for r in levels if r["lang"] == lang), reverse=True):
-            kept += grams
-            if kept > grams_per_language and lang in least:
-                break
-            least[lang] = n
-    words = np.zeros(SLOTS, np.uint64)
-    if least:
-        wanted = F.lit(False)
-        for lang, n in least.items():
-            wanted = wanted | ((F.col("lang") == lang) & (F.col("n") >= n))
-        found = counts.where(wanted).select("lang", "gram").toArrow()
-        gram = found.column("gram").to_numpy().view(np.uint64)
-        lang = np.array(found.column("lang").to_pylist(), dtype=object)
-        for i, name in enumerate(languages):
-            for k in range(HASHES):
-                words[slots(gram[lang == name], k)] |= np.uint64(1 << i)
-    load = np.array([np.mean((words >> np.uint64(i)) & np.uint64(1)) for i in range(len(languages))])
+    bounds = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], (min(1.0, sample_docs / r["n"]) - 0.5) * 2.0 ** 64)))
+    sample = (usable.where(F.xxhash64(F.col(id_col)).cast("double") <= bounds[F.col("lang")])
+              .select("lang", prepared(F.col("text")).alias("text")))
+    counts = staging.stage(sample.mapInArrow(_gram_counts, "lang string, gram long, n long")
+                           .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1").select("lang", "gram"), "grams")
+    held = {r["lang"]: r["grams"] for r in counts.groupBy("lang").agg(F.count(F.lit(1)).alias("grams")).collect()}
+    languages = sorted(held)
+    size = 1 << (SLOTS_PER_GRAM * max(held.values(), default=1) - 1).bit_length()
+    words = np.zeros((-(-len(languages) // 64) or 1, size), np.uint64)
+    if languages:
+        number = F.create_map(*(F.lit(x) for i, name in enumerate(languages) for x in (name, i)))[F.col("lang")]
+        places = F.array(*(F.shiftrightunsigned("gram", 32 * k).bitwiseAND(F.lit(size - 1)) for k in range(HASHES)))
+        found = (counts.select(F.explode(places).alias("slot"), number.alias("i"))
+                 .groupBy("slot", F.floor(F.col("i") / 64).alias("word"))
+                 .agg(F.expr("bit_or(shiftleft(1L, i % 64))").alias("bits")).toArrow())
+        slot, word, bits = (found.column(c).to_numpy() for c in ("slot", "word", "bits"))
+        words[word, slot] = bits.view(np.uint64)
+    load = np.array([np.mean((words[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))])
     return LanguageFilter(languages, words, load ** HASHES)
 
 

@@ -224,6 +224,17 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert language.predict(odd, language.fit(odd.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_a_hundred_languages(spark):
+    def text(lang, seed):
+        own = random.Random(lang)
+        words = ["".join(own.choices("abcdefghijklmnop", k=6)) for _ in range(60)]
+        return " ".join(random.Random(seed).choices(words, k=40))
+
+    docs = frame(spark, [(i, text(i % 100, i), f"l{i % 100}", "s") for i in range(1000)])
+    asked = frame(spark, [(i, text(i, 5000 + i), None, "s") for i in range(100)])
+    assert {r.doc_id: r.lang_pred for r in language.predict(asked, language.fit(docs)).collect()} == {i: f"l{i}" for i in range(100)}
+
+
 def test_pipeline_runs_over_odd_rows(spark, words, scratch):
     import corpus_pipeline
     rows = [(i, prose(words, 40, i % 90), "en", f"src{i % 12}") for i in range(100)]
