@@ -5,26 +5,7 @@ import datetime as dt
 from itemlake.operators import profile, project
 from itemlake.plans import history
 from itemlake.streaming import feeds
-
-T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-RUNS = ("export_id long, table_id long, started_at timestamp, finished_at timestamp, status string, encoding string")
-
-
-def write_store(spark, root, exports, declared=()):
-    """A store of one table with ``exports``: lists of dump lines, one each day."""
-    def write(name, rows, schema):
-        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
-
-    write("source_tables", [(1, "Things", "id", None, 0, T0)], "table_id long, table_name string, pk_attr string, "
-          "sk_attr string, reported_items long, created_at timestamp")
-    write("export_runs", [(10 + i, 1, T0 + dt.timedelta(days=i), T0, "COMPLETED", "plain") for i in range(len(exports))], RUNS)
-    write("item_lines", [(100 * i + j, 10 + i, 1, "f", j, line) for i, lines in enumerate(exports)
-                         for j, line in enumerate(lines)],
-          "line_id long, export_id long, table_id long, file_name string, line_no int, line string")
-    write("tag_codes", [("Str", "string")], "tag string, kind string")
-    write("target_columns", [(i, 1, i, *d) for i, d in enumerate(declared, 1)], "column_id long, table_id long, "
-          "ordinal int, source_path string, target_name string, target_type string")
-
+from tests.helpers import T0, write_store
 
 OLD = ['{"id":"a","v":1,"Mail":null}', '{"id":"b","v":2.5,"mail":"x"}', '{"id":"c","t":[1,"x"]}', "{bad"]
 NEW = ['{"id":"a","v":"x"}', '{"id":"b","MAIL":"y","extra":{"k":1}}']
