@@ -9,7 +9,7 @@ the data to one row per (table, path, kind) before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemlake.functions import names
@@ -50,17 +50,15 @@ def partial_profile(items: DataFrame, keys=("table_id",)) -> DataFrame:
 
 def merged_profile(partial: DataFrame, keys=("table_id",)) -> DataFrame:
     """The profile of all items behind partial profiles, per (keys, path, kind)."""
-    spellings = F.size(F.collect_set("spelling").over(Window.partitionBy(*keys, "path")))
-    return (partial.withColumn("n_spellings", spellings)
-            .groupBy(*keys, "path", "kind")
-            .agg(F.sum("n_items").alias("n_items"), F.max("n_spellings").alias("n_spellings"),
+    return (partial.groupBy(*keys, "path", "kind")
+            .agg(F.sum("n_items").alias("n_items"), F.count_distinct("spelling").cast("int").alias("n_spellings"),
                  F.max("max_int_digits").alias("max_int_digits"), F.max("max_scale").alias("max_scale"),
                  F.bool_or("has_exp").alias("has_exp"), F.max("depth").alias("depth")))
 
 
 def profile(items: DataFrame, keys=("table_id",)) -> DataFrame:
     """Per (keys, path, kind): items holding the kind at the path, distinct
-    spellings of the path (with any kind), and digit statistics of numbers.
+    spellings of the path with that kind, and digit statistics of numbers.
 
     Extra columns for inference: ``has_exp`` (some number had an exponent)
     and ``depth`` (1 for top-level paths).

@@ -26,7 +26,7 @@ def test_profiles_merge_to_the_full_one(spark, scratch):
     columns = ["table_id", "path", "kind", "n_items", "n_spellings", "max_int_digits", "max_scale"]
     want = {tuple(r) for r in profile.profile_attributes(spark, whole).collect()}
     assert {tuple(r) for r in merged.select(columns).collect()} == want
-    assert (1, "mail", "string", 2, 3, None, None) in want
+    assert (1, "mail", "string", 2, 2, None, None) in want
 
     schemas = profile.infer(profile.merged_profile(history.stored_profiles(spark, folder), history.KEYS), history.KEYS)
     assert ({tuple(r) for r in schemas.select("export_id", "table_id", "path", "type", "is_choice").collect()}
