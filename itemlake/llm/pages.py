@@ -4,10 +4,14 @@ The standard library's parser streams a page's tags and texts. Texts between tag
 break lines form lines; each has a ratio of its characters to the tags in it. Ratios are
 smoothed with a Gaussian along the page and those above a threshold mark content lines.
 The content region is the article that holds most of the marked text or, without one, the
-smallest section that holds all of it. Its whole text is kept, short lines included."""
+smallest section that holds all of it. Its whole text is kept, short lines included.
+
+Tags and names tell what in the region belongs to something else. An id can also be made
+from a heading's words, as ``social-effects`` is, so there the marked lines decide."""
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from html.parser import HTMLParser
@@ -30,6 +34,9 @@ MARKS = frozenset("""ad ads advert adverts advertisement advertising alert banne
     comment comments consent contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar
     navigation newsletter notice notices notification pagination popup promo promoted promotion related replies
     search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget""".split())
+# Words that say where a part of a page is or what holds it. An id of these and MARKS alone isn't made from a heading.
+PLACES = frozenset("""area article bar block bottom box container content form inner left links list main outer page post
+    posts right section site top wrap wrapper""".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end an open element of their own kind.
@@ -40,21 +47,29 @@ ARTICLES = frozenset(["article", "main"])
 # A tag that the end of the page cuts off.
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SIGMA = 1.0
+# The share of the threshold that a line's own ratio must reach.
+OWN = 0.25
 # An article is the region if it holds at least this share of the marked text.
 MOST = 0.8
 
 
+def _words(attrs: list[tuple[str, str | None]], *names: str) -> set[str]:
+    return {w for k, v in attrs if k in names and v for w in re.findall("[a-z]+", v.lower())}
+
+
 class Lines(HTMLParser):
     """The lines of a page: ``lines`` has (text, tags, path), path the numbers of the
     sections around it from the outermost on; ``articles`` has those that are articles.
     Elements are left out by their tag or marks, except those numbered in ``kept``. With
-    ``all_text``, their text is read too, and ``around`` has those around each line."""
+    ``all_text``, their text is read too, and ``around`` has those around each line;
+    ``doubtful`` are those that only a word of a longer id marks."""
 
     def __init__(self, kept: frozenset[int] = frozenset(), all_text: bool = False) -> None:
         super().__init__(convert_charrefs=True)
         self.kept, self.all_text = kept, all_text
         self.around: list[tuple[int, ...]] = []
         self.marked: set[int] = set()
+        self.doubtful: set[int] = set()
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []
         self.articles: set[int] = set()
@@ -78,12 +93,22 @@ class Lines(HTMLParser):
             return
         if tag in RENEWED and self.open and self.open[-1][0] == tag:
             self._close(len(self.open) - 1)
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         self.elements += 1
-        marked = tag in LEFT_OUT or hidden or (tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words))
+        # The header of an article has its title; others have the site's.
+        own = {"header"} if any(name in ARTICLES for name, _, _ in self.open) else set()
+        sure, doubtful = hidden or tag in LEFT_OUT - own, False
+        if tag not in ("html", "body", "article", "main"):
+            marks, named = MARKS - own, _words(attrs, "id")
+            sure = sure or not marks.isdisjoint(_words(attrs, "class", "role"))
+            doubtful = not sure and not marks.isdisjoint(named)
+            if doubtful and named <= marks | PLACES:
+                sure, doubtful = True, False
+        marked = sure or doubtful
         if marked and tag not in NO_TEXT:
             self.marked.add(self.elements)
+            if doubtful:
+                self.doubtful.add(self.elements)
         out = tag in NO_TEXT or (marked and not self.all_text and self.elements not in self.kept)
         if tag in ARTICLES:
             self.articles.add(self.elements)
@@ -132,24 +157,31 @@ def _read(html: str, **how) -> Lines:
 
 
 def _content(lines: list[tuple[str, int, tuple[int, ...]]]) -> list[bool]:
-    """Whether each line is marked as content."""
-    ratios = smoothed([len(text) / (tags + 1) for text, tags, _ in lines])
+    """Whether each line is marked as content. Smoothing also lifts the first link beside a
+    text, so a line's own ratio must reach a share of the threshold too, if any does."""
+    own = [len(text) / (tags + 1) for text, tags, _ in lines]
+    ratios = smoothed(own)
     mean = sum(ratios) / len(ratios)
     threshold = min(math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)), max(ratios))
-    return [r >= threshold for r in ratios]
+    both = [r >= threshold and o >= OWN * threshold for r, o in zip(ratios, own)]
+    return both if any(both) else [r >= threshold for r in ratios]
 
 
-def wrappers(html: str) -> frozenset[int]:
-    """The elements that look left out, as a ``has-sidebar`` does, but hold the article: the
-    article with the most text or, without any, most of the page's marked text."""
+def not_left_out(html: str) -> frozenset[int]:
+    """The elements that look left out but are not. Some, as a ``has-sidebar``, hold the article:
+    the article with the most text or, without any, most of the page's marked text. Of the
+    doubtful ones, these are those whose own text is mostly marked."""
     page = _read(html, all_text=True)
     if not page.marked or not page.lines:
         return frozenset()
     articles: dict[int, int] = {}
     owned: dict[int, int] = {}
     holders: dict[int, tuple[int, ...]] = {}
+    doubtful: dict[int, int] = {}
     total = 0
     for (text, _, path), around, content in zip(page.lines, page.around, _content(page.lines)):
+        for e in itertools.takewhile(page.doubtful.__contains__, reversed(around)):
+            doubtful[e] = doubtful.get(e, 0) + (len(text) if content else -len(text))
         inner = around[-1] if around else 0
         # Elements are numbered in page order: what is left out within an article isn't its text.
         for a in path:
@@ -160,9 +192,10 @@ def wrappers(html: str) -> frozenset[int]:
             total += len(text)
             owned[inner] = owned.get(inner, 0) + len(text)
             holders.setdefault(inner, around)
+    kept = frozenset(e for e, chars in doubtful.items() if chars > 0)
     if articles:
-        return frozenset(holders[max(articles, key=articles.get)])
-    return frozenset(e for inner, chars in owned.items() if 2 * chars > total for e in holders[inner])
+        return kept.union(holders[max(articles, key=articles.get)])
+    return kept.union(e for inner, chars in owned.items() if 2 * chars > total for e in holders[inner])
 
 
 def main_text(html: str | None) -> str:
@@ -170,7 +203,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     html = UNFINISHED.sub("", html)
-    parser = _read(html, kept=wrappers(html))
+    parser = _read(html, kept=not_left_out(html))
     lines = parser.lines
     if not lines:
         return ""

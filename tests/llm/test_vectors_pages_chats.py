@@ -93,6 +93,31 @@ def test_wrappers_of_the_article_are_kept():
     assert pages.main_text(f"<body><nav>Menu</nav><div class='has-sidebar'><div><p>{text}</div>{side}</div>") == text
 
 
+def test_ids_made_from_headings_do_not_drop_text():
+    text = "A long line of the article that says quite a lot about its subject."
+    links = "".join(f"<li><a href=/{k}>Go {k}</a>" for k in range(9))
+    for outer in ("article", "div"):
+        page = (f"<body><{outer}><h1>Title</h1><p>{text}<section id='social-effects'><h2>Social effects</h2><p>{text}</section>"
+                f"<ul id='share-this-now'>{links}</ul><div id='comments-list'><p>{text}</div></{outer}></body>")
+        assert pages.main_text(page) == f"Title\n{text}\nSocial effects\n{text}"
+
+
+def test_the_header_of_an_article_is_part_of_it():
+    text = "A long line of the article that says quite a lot about its subject."
+    page = f"<body><header>Site</header><article><header><h1>Title</h1><nav>Up</nav></header><p>{text}<footer>Tags</footer></article>"
+    assert pages.main_text(page) == f"Title\n{text}"
+    assert pages.main_text(page.replace("<header><h1>", "<div class='post-header'><h1>").replace("</nav></header>", "</nav></div>")) == f"Title\n{text}"
+
+
+def test_lines_of_few_characters_a_tag_are_no_content(monkeypatch):
+    text = "A long line of the text that says quite a lot about its subject. " * 3
+    links = "".join(f"<li><a href=/{k}><b>Go {k}</b></a>" for k in range(12))
+    page = f"<body><div><ul>{links}</ul></div><div><p>{text}<p>Short.<p>{text}</div><div><ul>{links}</ul></div></body>"
+    assert pages.main_text(page) == f"{text.strip()}\nShort.\n{text.strip()}"
+    monkeypatch.setattr(pages, "_content", lambda lines: [True] * len(lines))
+    assert pages.main_text(page).count("Go ") == 24
+
+
 def test_all_marked_blocks_are_kept():
     first, second = "The first block of the text is rather long. " * 12, "The second block is shorter, but is text. " * 2
     page = f"<body><div><p>{first}</p></div><div><p>{second}</p></div></body>"
