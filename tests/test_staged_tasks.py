@@ -6,7 +6,7 @@ import pytest
 from helpers import write_store
 from pyspark.sql import functions as F
 
-from itemlake.operators import scan
+from itemlake.operators import profile, scan
 from itemlake.sources import staging, store
 
 LIMIT = 4000
@@ -30,9 +30,11 @@ def largest_tasks(monkeypatch):
 
 @pytest.mark.parametrize("job", [
     scan.decode_tagged_items,
+    profile.dedupe_columns,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
-    lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"}})
+    lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
+                          "Size": {"Str": "small"}, "next": {"Str": f"{day}-{i + 1}"}})
               for i in range(1000)] for day in range(2)]
     write_store(spark, scratch, lines, [("size", "size", "string")], "tagged")
     assert job(spark, scratch).count() > 0
