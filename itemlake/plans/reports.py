@@ -31,10 +31,9 @@ def load_report(spark: SparkSession, root: str, policy: str = "strict", how: str
     db = f"{catalog.database(spark)}_{policy}"
     stats: dict = {}
     parsed = export.stage_lines(spark, root, store.snapshot_exports(spark, root))
-    outcome = export.export_all(spark, root, policy=policy, how=how, db=db, column_stats=stats,
-                                parsed=parsed)
-    exported = outcome.where(F.col("status") == "exported").select("table_id")
-    valid = parsed.where(F.col("status") == "ok").join(exported, "table_id", "left_semi")
+    export.export_all(spark, root, policy=policy, how=how, db=db, column_stats=stats, parsed=parsed)
+    # The exported tables are those with counts. A join with them could gather a table's items in one task.
+    valid = parsed.where((F.col("status") == "ok") & F.col("table_id").isin(list(stats)))
     inf = profile.infer(profile.profile(valid)).where(F.col("depth") == 1)
     n = F.col("n")
     source = (profile.top_level_nodes(valid, "table_id")

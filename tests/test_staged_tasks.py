@@ -7,6 +7,7 @@ from helpers import write_store
 from pyspark.sql import functions as F
 
 from itemlake.operators import profile, scan
+from itemlake.plans import reports
 from itemlake.sources import staging, store
 
 LIMIT = 4000
@@ -39,3 +40,16 @@ def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job
     write_store(spark, scratch, lines, [("size", "size", "string")], "tagged")
     assert job(spark, scratch).count() > 0
     assert largest_tasks and max(largest_tasks) < 2 * LIMIT
+
+
+def test_load_report_reads_exported_items_without_a_join(spark, scratch, capsys):
+    write_store(spark, scratch, [['{"id": "a", "size": 1}', '{"id": "b", "size": null}']])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = reports.load_report(spark, scratch)
+        report.explain()
+        assert "LeftSemi" not in capsys.readouterr().out
+        assert {(r.path, r.n_non_null, r.n_lost) for r in report.collect()} == {("id", 2, 0), ("size", 1, 0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
