@@ -6,7 +6,7 @@ import pytest
 from helpers import write_store
 from pyspark.sql import functions as F
 
-from itemlake.operators import profile, scan
+from itemlake.operators import profile, project, scan
 from itemlake.plans import reports
 from itemlake.sources import staging, store
 
@@ -32,6 +32,7 @@ def largest_tasks(monkeypatch):
 @pytest.mark.parametrize("job", [
     scan.decode_tagged_items,
     profile.dedupe_columns,
+    project.make_struct,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
