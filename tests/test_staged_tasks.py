@@ -33,12 +33,14 @@ def largest_tasks(monkeypatch):
     scan.decode_tagged_items,
     profile.dedupe_columns,
     project.make_struct,
+    project.suggest_target_types,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
                           "Size": {"Str": "small"}, "next": {"Str": f"{day}-{i + 1}"}})
               for i in range(1000)] for day in range(2)]
-    write_store(spark, scratch, lines, [("size", "size", "string")], "tagged")
+    declared = [] if job is project.suggest_target_types else [("size", "size", "string")]
+    write_store(spark, scratch, lines, declared, "tagged")
     assert job(spark, scratch).count() > 0
     assert largest_tasks and max(largest_tasks) < 2 * LIMIT
 
