@@ -61,7 +61,7 @@ def stage_lines(spark: SparkSession, root: str, exports: DataFrame, *, canon: bo
     discovery and projection all read the parsed rows instead of parsing
     again, and a lost executor recomputes from the staged files. The text of
     valid lines is left out unless ``valid_text`` asks for it."""
-    parsed = scan.parsed_lines(spark, root, exports, canon=canon, keep_line=True).drop("plain")
+    parsed = scan.parsed_lines(spark, root, exports, canon=canon, keep_line=True, even=True).drop("plain")
     if not valid_text:
         parsed = scan.corrupt_text_only(parsed)
     return staging.stage(parsed, "parsed", ["table_id"])
