@@ -36,6 +36,7 @@ def largest_tasks(monkeypatch):
     project.suggest_target_types,
     nested.export_nested_tables,
     profile.choice_examples,
+    profile.attribute_fill_rates,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
