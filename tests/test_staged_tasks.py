@@ -7,7 +7,7 @@ from helpers import write_store
 from pyspark.sql import functions as F
 
 from itemlake.operators import profile, project, scan
-from itemlake.plans import nested, reports
+from itemlake.plans import nested, reports, source_view
 from itemlake.sources import staging, store
 
 LIMIT = 4000
@@ -37,6 +37,7 @@ def largest_tasks(monkeypatch):
     nested.export_nested_tables,
     profile.choice_examples,
     profile.attribute_fill_rates,
+    source_view.crawl_all_tables,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
