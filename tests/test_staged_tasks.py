@@ -6,7 +6,7 @@ import pytest
 from helpers import write_store
 from pyspark.sql import functions as F
 
-from itemlake.operators import profile, project, scan
+from itemlake.operators import profile, project, references, scan
 from itemlake.plans import nested, reports, source_view
 from itemlake.sources import staging, store
 
@@ -38,6 +38,7 @@ def largest_tasks(monkeypatch):
     profile.choice_examples,
     profile.attribute_fill_rates,
     source_view.crawl_all_tables,
+    references.discover_references,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
