@@ -41,6 +41,7 @@ def largest_tasks(monkeypatch):
     references.discover_references,
     export.export_all_tables,
     project.published_column_stats,
+    export.resume_export_all,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
