@@ -21,8 +21,8 @@ def publish_export_runs(spark: SparkSession, root: str, db: str | None = None) -
 
     All runs are parsed in one pass; the report has one row per run."""
     db = db or "runs_" + catalog.new_run_id().replace("-", "_").lower()
-    parsed = staging.stage(scan.corrupt_text_only(scan.parsed_lines(spark, root, canon=False, keep_line=True)), "runs",
-                           ["export_id"])
+    parsed = staging.stage(scan.corrupt_text_only(scan.parsed_lines(spark, root, canon=False, keep_line=True, even=True)),
+                           "runs", ["export_id"])
     scan.quarantine(parsed).write.partitionBy("export_id").parquet(staging.quarantine_folder(spark, "runs"))
     valid = parsed.where(F.col("status") == "ok")
     counts = {r["export_id"]: r["count"] for r in valid.groupBy("export_id").count().collect()}
@@ -61,7 +61,8 @@ def publish_entity_tables(spark: SparkSession, root: str, db: str = "entities")
     similar attribute sets. Corrupt lines go to a quarantine folder with their text. Returns one
     row per published column. Items without attributes have nothing to publish."""
     lines = store.read_table(spark, root, "mixed_items").select(F.col("item_id").alias("line_id"), "table_id", "line")
-    parsed = staging.stage(store.parse_text(lines, {}, tagged=False, canon=False), "mixed", ["table_id"])
+    parsed = staging.stage(store.parse_text(store.evenly(lines, "table_id"), {}, tagged=False, canon=False), "mixed",
+                           ["table_id"])
     (parsed.where(F.col("status") != "ok").select("line_id", "table_id", F.col("status").alias("reason"), "line")
      .write.partitionBy("table_id").parquet(staging.quarantine_folder(spark, "mixed")))
     items = parsed.where((F.col("status") == "ok") & (F.col("n_attributes") > 0)).drop("line", "plain", "canon")

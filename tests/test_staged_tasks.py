@@ -7,7 +7,7 @@ from helpers import write_store
 from pyspark.sql import functions as F
 
 from itemlake.operators import profile, project, references, scan
-from itemlake.plans import export, nested, reports, source_view
+from itemlake.plans import export, nested, reports, runs, source_view
 from itemlake.sources import staging, store
 
 LIMIT = 4000
@@ -42,6 +42,7 @@ def largest_tasks(monkeypatch):
     export.export_all_tables,
     project.published_column_stats,
     export.resume_export_all,
+    runs.publish_export_runs,
 ], ids=lambda job: job.__name__)
 def test_large_dumps_are_staged_by_many_tasks(spark, scratch, largest_tasks, job):
     lines = [[json.dumps({"id": {"Str": f"{day}-{i}"}, "size": {"Num": str(i)} if i % 2 else {"Str": "large"},
