@@ -1,6 +1,7 @@
 """Jobs that stage parsed items deal the dump to tasks of bounded size."""
 
 import json
+import re
 
 import pytest
 from helpers import write_store
@@ -65,3 +66,20 @@ def test_load_report_reads_exported_items_without_a_join(spark, scratch, capsys)
         assert {(r.path, r.n_non_null, r.n_lost) for r in report.collect()} == {("id", 2, 0), ("size", 1, 0)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [
+    profile.choice_examples,
+    profile.dedupe_columns,
+], ids=lambda job: job.__name__)
+def test_values_of_all_items_are_not_sorted(spark, scratch, monkeypatch, capsys, job):
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: (df.explain(), collect(df))[1])
+    write_store(spark, scratch, [['{"id": "a", "size": 1, "Size": 2}', '{"id": "b", "size": "large"}']])
+    job(spark, scratch).collect()
+    plans = capsys.readouterr().out
+    assert "Generate explode" in plans
+    # Such aggregates sort their input, or do so once they have many groups.
+    sorting = r"(?:Sort \[|ObjectHashAggregate).*\n(?:.*[- ](?:Project|Filter) .*\n)*.*Generate explode"
+    assert not re.search(sorting, plans)
