@@ -97,10 +97,8 @@ def discovered_schemas(valid: DataFrame, key: str = "table_id") -> dict[object,
     depth, spellings) from one aggregation pass over ``valid``; the driver gets the
     top-level paths, which are the columns to publish."""
     inf = profile.infer(profile.profile(valid, (key,)), (key,))
-    n = F.col("n")
-    spell = (profile.top_level_nodes(valid, key)
-             .groupBy(key, n["ppath"].alias("path"))
-             .agg(F.array_sort(F.collect_set(n["name"])).alias("spellings")))
+    spell = (profile.top_level_names(valid, key)
+             .groupBy(key, "path").agg(F.array_sort(F.collect_list("name")).alias("spellings")))
     rows = (inf.join(spell, [key, "path"], "left")
             .select(key, "path", "type", "is_choice", "families", "depth", "spellings")
             .where("depth = 1").collect())
