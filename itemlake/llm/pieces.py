@@ -22,8 +22,8 @@ from itemlake.llm import textbytes
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-# Segments and borders that a task remembers, and their longest; both are forgotten when full.
-REMEMBERED, LONGEST_REMEMBERED = 50_000, 64
+# Segments and borders that a task remembers since it last forgot, and their longest.
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
 
 
 class Transducer:
@@ -37,13 +37,18 @@ class Transducer:
         for byte, i in enumerate(byte_ids):
             self.written[i] = bytes([byte])
         self.code = [np.int32(i).tobytes() for i in range(size)]
-        # The arcs of the piece machine by character; "" leads to the id of the piece that ends there.
+        # The arcs of the piece machine by character: where each leads, and the longest piece that ends
+        # there or before (-1: none). ``shorter`` has the next shorter piece with the same start.
         self.arcs: dict = {}
-        for piece, i in ids.items():
-            node = self.arcs
+        self.length, self.shorter = [1] * size, [-1] * size
+        for piece in sorted(ids, key=len):
+            node, longest = self.arcs, -1
             for c in piece:
-                node = node.setdefault(c, {})
-            node[""] = i
+                arc = node.setdefault(c, [{}, longest])
+                node, longest = arc
+            i = arc[1] = ids[piece]
+            self.length[i], self.shorter[i] = len(piece), longest
+        self.longest = max(self.length)
         joined = {c for p in ids if len(p) > 1 for c in p}
         letters = re.escape("".join(sorted(joined - {SPACE})))
         # Paths of segments are independent where no piece crosses: after a character of no
@@ -51,7 +56,7 @@ class Transducer:
         leads = not any(SPACE in p.lstrip(SPACE) for p in ids)
         self.segments = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]" if leads and letters
                                    else f"[{SPACE}{letters}]+|[^{SPACE}{letters}]", re.S)
-        self.known, self.borders = Remembered(self._path), {}
+        self.known, self.borders, self.halves = Remembered(self._path), Remembered(self._free), {}
 
     @classmethod
     def load(cls, path: str) -> Transducer:
@@ -75,53 +80,65 @@ class Transducer:
     def __reduce__(self):
         return Transducer, (self.ids, self.scores, self.byte_ids, len(self.written))
 
-    def _merged(self, text: str) -> list[str]:
-        """What the merges make of a short text: the best pair first, the leftmost of equals."""
-        parts = list(text)
+    def _merged(self, piece: str) -> list[str]:
+        """The two parts that the last merge of a piece joins (none for a character or a piece that no merge makes): merges
+        take the best pair first, the leftmost of equals."""
+        parts = self.halves.get(piece)
+        if parts is None:
+            parts = list(piece)
+            while len(parts) > 2 and (pairs := [(-self.scores[p], k) for k in range(len(parts) - 1)
+                                                if (p := parts[k] + parts[k + 1]) in self.scores]):
+                k = min(pairs)[1]
+                parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            parts = self.halves[piece] = parts if len(parts) == 2 else []
+        return parts
+
+    def _free(self, border: tuple[int, int]) -> bool:
+        """Whether the second piece may follow the first: no merge crosses their border. Their own
+        merges are undone from the last to the first; one across would have to come before those undone."""
+        a, b = (self.written[i].decode() for i in border)
+        undone = (-np.inf, 0)
         while True:
-            pairs = [(-self.scores[p], k) for k in range(len(parts) - 1) if (p := parts[k] + parts[k + 1]) in self.scores]
-            if not pairs:
-                return parts
-            k = min(pairs)[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
-
-    def _free(self, a: int, b: int) -> bool:
-        """Whether piece ``b`` may follow piece ``a``: no merge crosses their border."""
-        key = a << 32 | b
-        free = self.borders.get(key)
-        if free is None:
-            if len(self.borders) >= REMEMBERED:
-                self.borders.clear()
-            pair = [self.written[a].decode(), self.written[b].decode()]
-            free = self.borders[key] = self._merged("".join(pair)) == pair
-        return free
+            across = self.scores.get(a + b)
+            if across is not None and (across, 1) > undone:
+                return False
+            left, right = self._merged(a), self._merged(b)
+            if left and (not right or self.scores[a] < self.scores[b]):
+                undone, a = (self.scores[a], 1), left[1]
+            elif right:
+                undone, b = (self.scores[b], 0), right[0]
+            else:
+                return True
 
     def _path(self, text: str) -> bytes:
         """Ids (4 bytes each) of the shortest path through a segment. Borders weigh nothing
-        or are infinitely far, so at most one finite path reaches a place: the first found."""
-        n, borders, arcs = len(text), self.borders, self.arcs
-        came, last = [-1] * (n + 1), [-1] * (n + 1)
-        came[0] = 0
-        for i in range(n):
-            if came[i] < 0:
+        or are infinitely far, so at most one finite path reaches a place: the search takes
+        the longest piece first, and never comes back to a place that led nowhere."""
+        n, borders, length, shorter = len(text), self.borders, self.length, self.shorter
+        longest = self.longest
+        path, nowhere, start, at, before = [], set(), 0, 0, -1
+        while at < n:
+            node, piece = self.arcs, -1
+            for c in text[at:at + longest]:
+                arc = node.get(c)
+                if arc is None:
+                    break
+                node, piece = arc
+            if node is self.arcs:
+                path += [self.byte_ids[b] for b in text[at].encode("utf-8", "replace")]
+                start = at = at + 1
+                before = -1
                 continue
-            before, node, end = last[i], arcs, i
-            while end < n and (node := node.get(text[end])) is not None:
-                end += 1
-                piece = node.get("")
-                if piece is not None and came[end] < 0 and (
-                        before < 0 or borders.get(before << 32 | piece) or self._free(before, piece)):
-                    came[end], last[end] = i, piece
-            if end == i and came[i + 1] < 0:
-                came[i + 1] = i
-        path, at = [], n
-        while at:
-            start = came[at]
-            path.append(self.code[last[at]] if last[at] >= 0 else
-                        b"".join(self.code[self.byte_ids[b]] for b in text[start:at].encode("utf-8", "replace")))
-            at = start
-        path.reverse()
-        return b"".join(path)
+            while piece < 0 or at + length[piece] in nowhere or (before >= 0 and not borders[before, piece]):
+                if piece < 0:
+                    nowhere.add(at)
+                    piece = path.pop()
+                    at -= length[piece]
+                    before = path[-1] if at > start else -1
+                piece = shorter[piece]
+            path.append(piece)
+            at, before = at + length[piece], piece
+        return b"".join([self.code[i] for i in path])
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
@@ -137,17 +154,22 @@ class Transducer:
 
 
 class Remembered(dict):
-    """Results of a function of one value, forgotten when too many."""
+    """Results of a function of one value. When there are too many, those not asked for
+    since the last time are forgotten."""
 
     def __init__(self, of) -> None:
-        self.of = of
+        self.of, self.earlier = of, {}
 
     def __missing__(self, value):
         if len(value) > LONGEST_REMEMBERED:
             return self.of(value)
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
-        out = self[value] = self.of(value)
+        out = self.earlier.get(value)
+        if out is None:
+            out = self.of(value)
+        self[value] = out
         return out
 
 

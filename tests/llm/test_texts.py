@@ -183,6 +183,22 @@ def test_pieces_are_those_of_the_library(spark, words):
         assert r.token_ids == library.encode(r.text or "") and r.n_tokens == len(r.token_ids) and r.decodes
 
 
+def test_a_longest_piece_that_merging_would_not_make_is_left():
+    ids = {p: i for i, p in enumerate(["▁", "a", "b", "c", "bc", "ab"])}
+    model = pieces.Transducer(ids, {p: -float(i) for p, i in ids.items()}, list(range(6, 262)), 262)
+    assert model.encode("abc").tolist() == [ids["▁"], ids["a"], ids["bc"]]
+    assert model.encode("ab?").tolist() == [ids["▁"], ids["ab"], 6 + ord("?")]
+
+
+def test_results_still_asked_for_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 10)
+    asked = []
+    known = pieces.Remembered(lambda word: asked.append(word) or word.encode())
+    for i in range(100):
+        assert known["often"] == b"often" and known[f"once{i}"] == f"once{i}".encode()
+    assert asked.count("often") == 1 and len(known) + len(known.earlier) <= 20
+
+
 def test_mix_follows_weights_and_epochs(spark, words):
     rows = [(i, prose(words, 10, i), "en" if i % 4 else "fr", "a" if i % 2 else "b") for i in range(400)]
     docs = frame(spark, rows + [(900, None, "en", "a"), (901, "", None, None), (902, "one", None, None)])
