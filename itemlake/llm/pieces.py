@@ -6,12 +6,16 @@ piece. Composed with a text they give a graph whose arcs are pieces; the ids are
 its shortest path, where weights add and the smallest sum wins (the tropical semiring).
 A model of merges allows two pieces to stand side by side only if no merge crosses their
 border; such a border weighs nothing, any other is infinitely far. So the path is the
-one that merging pair by pair gives."""
+one that merging pair by pair gives. The composed machine is made deterministic as texts
+lead through it: places of texts that are alike in all that matters later are one state."""
 
 from __future__ import annotations
 
 import os
-import re
+import sys
+from collections.abc import Iterator
+from itertools import accumulate
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,26 @@ from itemlake.llm import textbytes
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-# Segments and borders that a task remembers since it last forgot, and their longest.
-REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
+# Judgements on borders that a task remembers since it last forgot, and their longest.
+REMEMBERED, LONGEST_REMEMBERED = 50_000, 64
+# Places that a task remembers, and characters of a text that it encodes at a time.
+PLACES, PART = 200_000, 1 << 16
+
+
+class Place(dict):
+    """A place in a text, as far as it matters later: the characters before it with which a longer piece may
+    begin (``open``), and the piece before each of them (``before``; empty if any may follow). ``code`` and
+    ``length`` are those of the piece that ends here. By character, it has the place that follows."""
+
+    __slots__ = ("follow", "open", "before", "code", "length")
+
+    def __init__(self, follow, open: str, before: tuple, code: bytes, length: int) -> None:
+        self.follow, self.open, self.before, self.code, self.length = follow, open, before, code, length
+
+    def __missing__(self, c: str) -> Place:
+        place = self.follow(self, c)
+        self[c] = place
+        return place
 
 
 class Transducer:
@@ -37,26 +59,14 @@ class Transducer:
         for byte, i in enumerate(byte_ids):
             self.written[i] = bytes([byte])
         self.code = [np.int32(i).tobytes() for i in range(size)]
-        # The arcs of the piece machine by character: where each leads, and the longest piece that ends
-        # there or before (-1: none). ``shorter`` has the next shorter piece with the same start.
-        self.arcs: dict = {}
-        self.length, self.shorter = [1] * size, [-1] * size
-        for piece in sorted(ids, key=len):
-            node, longest = self.arcs, -1
-            for c in piece:
-                arc = node.setdefault(c, [{}, longest])
-                node, longest = arc
-            i = arc[1] = ids[piece]
-            self.length[i], self.shorter[i] = len(piece), longest
-        self.longest = max(self.length)
-        joined = {c for p in ids if len(p) > 1 for c in p}
-        letters = re.escape("".join(sorted(joined - {SPACE})))
-        # Paths of segments are independent where no piece crosses: after a character of no
-        # longer piece, and before spaces if spaces only lead pieces.
-        leads = not any(SPACE in p.lstrip(SPACE) for p in ids)
-        self.segments = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|[^{SPACE}{letters}]" if leads and letters
-                                   else f"[{SPACE}{letters}]+|[^{SPACE}{letters}]", re.S)
-        self.known, self.borders, self.halves = Remembered(self._path), Remembered(self._free), {}
+        # What longer pieces begin with, and the best score of those pieces.
+        self.begun: dict[str, float] = {}
+        for piece, score in scores.items():
+            for k in range(1, len(piece)):
+                self.begun[piece[:k]] = max(score, self.begun.get(piece[:k], score))
+        self.joined = {p[k:k + 2] for p in ids for k in range(len(p) - 1)}
+        self.places, self.halves = {}, {}
+        self.borders, self.matter = Remembered(self._free), Remembered(self._matters)
 
     @classmethod
     def load(cls, path: str) -> Transducer:
@@ -93,10 +103,10 @@ class Transducer:
             parts = self.halves[piece] = parts if len(parts) == 2 else []
         return parts
 
-    def _free(self, border: tuple[int, int]) -> bool:
+    def _free(self, border: tuple[str, str]) -> bool:
         """Whether the second piece may follow the first: no merge crosses their border. Their own
         merges are undone from the last to the first; one across would have to come before those undone."""
-        a, b = (self.written[i].decode() for i in border)
+        a, b = border
         undone = (-np.inf, 0)
         while True:
             across = self.scores.get(a + b)
@@ -110,42 +120,69 @@ class Transducer:
             else:
                 return True
 
-    def _path(self, text: str) -> bytes:
-        """Ids (4 bytes each) of the shortest path through a segment. Borders weigh nothing
-        or are infinitely far, so at most one finite path reaches a place: the search takes
-        the longest piece first, and never comes back to a place that led nowhere."""
-        n, borders, length, shorter = len(text), self.borders, self.length, self.shorter
-        longest = self.longest
-        path, nowhere, start, at, before = [], set(), 0, 0, -1
-        while at < n:
-            node, piece = self.arcs, -1
-            for c in text[at:at + longest]:
-                arc = node.get(c)
-                if arc is None:
-                    break
-                node, piece = arc
-            if node is self.arcs:
-                path += [self.byte_ids[b] for b in text[at].encode("utf-8", "replace")]
-                start = at = at + 1
-                before = -1
-                continue
-            while piece < 0 or at + length[piece] in nowhere or (before >= 0 and not borders[before, piece]):
-                if piece < 0:
-                    nowhere.add(at)
-                    piece = path.pop()
-                    at -= length[piece]
-                    before = path[-1] if at > start else -1
-                piece = shorter[piece]
-            path.append(piece)
-            at, before = at + length[piece], piece
-        return b"".join([self.code[i] for i in path])
+    def _matters(self, border: tuple[str, str]) -> bool:
+        """Whether some piece that begins with the second text may not follow the first piece: a merge
+        across their border could come before one of the first piece's own."""
+        (piece, text), undone = border, -np.inf
+        while True:
+            across = max(self.begun.get(piece + text, -np.inf),
+                         *(self.scores.get(piece + text[:k], -np.inf) for k in range(1, len(text) + 1)))
+            if -np.inf < across >= undone:
+                return True
+            parts = self._merged(piece)
+            if not parts:
+                return False
+            undone, piece = self.scores[piece], parts[1]
+
+    def _place(self, open: str, before: tuple) -> Place:
+        """The place with these characters and pieces; the last piece ends there."""
+        place = self.places.get((open, before))
+        if place is None:
+            if len(self.places) >= PLACES:
+                for known in self.places.values():
+                    known.clear()
+                self.places.clear()
+            last = before[-1]
+            code = [self.ids[last]] if last in self.ids else [self.byte_ids[b] for b in last.encode("utf-8", "replace")]
+            place = Place(self._follow, open, before, b"".join([self.code[i] for i in code]), len(last))
+            self.places[open, before] = place
+        return place
+
+    def _follow(self, place: Place, c: str) -> Place:
+        """The place after one more character. Borders weigh nothing or are infinitely far, so
+        just one of the pieces that end there is on a finite path."""
+        text, before = place.open + c, place.before
+        last = next(p for k, b in enumerate(before) if (p := text[k:]) == c or p in self.ids and self._merged(p)
+                    if not b or self.borders[b, p])
+        going = [text[k:] in self.begun for k in range(len(text))]
+        first = going.index(True) if True in going else len(text)
+        kept = [b if b and going[k] and self.matter[b, text[k:]] else "" for k, b in enumerate(before)]
+        return self._place(sys.intern(text[first:]), (*kept[first:], sys.intern(last)))
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """Parts of a text that no piece crosses, so that their paths are independent."""
+        first = 0
+        while first < len(text):
+            end = first + PART
+            while end < len(text) and text[end - 1:end + 1] in self.joined:
+                end += 1
+            yield text[first:end]
+            first = end
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
         if not text:
             return np.zeros(0, np.int32)
-        normal = SPACE + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.segments.findall(normal))), np.int32)
+        codes = []
+        for part in self._parts(SPACE + text.replace(" ", SPACE)):
+            places = list(accumulate(part, getitem, initial=self._place("", ("",))))
+            at, path = len(part), []
+            while at:
+                place = places[at]
+                path.append(place.code)
+                at -= place.length
+            codes.append(b"".join(reversed(path)))
+        return np.frombuffer(b"".join(codes), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids. Marks that stood in the encoded text come back as spaces."""
@@ -173,12 +210,13 @@ class Remembered(dict):
         return out
 
 
-def encode(docs: DataFrame, model: Transducer) -> DataFrame:
+def encode(docs: DataFrame, model: Transducer, kept: list[str] | None = None) -> DataFrame:
     """Adds ``n_tokens``, ``token_ids`` and ``decodes`` (whether the ids decode to the
-    text, with spaces for any marks in it) to ``docs``, column ``text``. A null text is
-    encoded as an empty one. Columns of ``docs`` with these names are replaced."""
+    text, with spaces for any marks in it) to the columns ``kept`` of ``docs`` (by default
+    all); column ``text`` is encoded. A null text is encoded as an empty one. Columns of
+    ``docs`` with these names are replaced. Texts that aren't kept needn't be copied back."""
     new = ["n_tokens", "token_ids", "decodes"]
-    names = [c for c in docs.columns if c not in new]
+    names = [c for c in (docs.columns if kept is None else kept) if c not in new]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
@@ -209,4 +247,4 @@ def model_path(folder: str | None = None) -> str:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """The token ids of every document: doc_id, n_tokens, token_ids, decodes."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return encode(docs, Transducer.load(model_path())).drop("text")
+    return encode(docs, Transducer.load(model_path()), ["doc_id"])

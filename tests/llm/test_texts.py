@@ -190,6 +190,27 @@ def test_a_longest_piece_that_merging_would_not_make_is_left():
     assert model.encode("ab?").tolist() == [ids["▁"], ids["ab"], 6 + ord("?")]
 
 
+def test_new_words_lead_through_known_places(words):
+    model = pieces.Transducer.load(pieces.model_path())
+    follow, asked = model._follow, []
+    model._follow = lambda place, c: asked.append(c) or follow(place, c)
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices(["the", "ing", "on", "er", "ti"], k=6)) for _ in range(2000)) for _ in range(2)]
+    model.encode(texts[0])
+    asked.clear()
+    model.encode(texts[1])
+    assert len(asked) < len(texts[1]) / 100
+
+
+def test_forgotten_places_and_parts_of_texts_change_no_ids(monkeypatch, words):
+    text = prose(words, 300, 12) + "  \n日本 " + "y" * 300
+    path = pieces.model_path()
+    want = pieces.Transducer.load(path).encode(text).tolist()
+    monkeypatch.setattr(pieces, "PLACES", 7)
+    monkeypatch.setattr(pieces, "PART", 5)
+    assert pieces.Transducer.load(path).encode(text).tolist() == want
+
+
 def test_results_still_asked_for_are_not_forgotten(monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED", 10)
     asked = []
@@ -252,8 +273,7 @@ def test_a_hundred_languages(spark):
 
 
 def test_pipeline_runs_over_odd_rows(spark, words, scratch):
-    import corpus_pipeline
-    rows = [(i, prose(words, 40, i % 90), "en", f"src{i % 12}") for i in range(100)]
+        rows = [(i, prose(words, 40, i % 90), "en", f"src{i % 12}") for i in range(100)]
     rows += [(3, None, None, None), (3, "again", "en", None), (None, "no id", "en", "x"), (200, "1 2 3", "fr", "x")]
     os.makedirs(f"{scratch}/t")
     (spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
