@@ -31,8 +31,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with its id, language and source."""
-    tokens = pieces.encode(docs, pieces.Transducer.load(pieces.model_path()))
-    return tokens.select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    return pieces.encode(docs, pieces.Transducer.load(pieces.model_path()), ["doc_id", "lang", "source"]).drop("decodes")
 
 
 STAGES = [

@@ -27,9 +27,9 @@ from itemlake.llm import textbytes
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 # Judgements on borders that a task remembers since it last forgot, and their longest.
-REMEMBERED, LONGEST_REMEMBERED = 50_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 15_000, 64
 # Places that a task remembers, and characters of a text that it encodes at a time.
-PLACES, PART = 200_000, 1 << 16
+PLACES, PART = 120_000, 1 << 16
 
 
 class Place(dict):

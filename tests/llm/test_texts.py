@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from itemlake.llm import language, mixing, near_duplicates, personal_data, pieces, repeated_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, spans int, epoch int"
@@ -211,6 +212,12 @@ def test_forgotten_places_and_parts_of_texts_change_no_ids(monkeypatch, words):
     assert pieces.Transducer.load(path).encode(text).tolist() == want
 
 
+def test_texts_that_are_not_kept_are_not_copied_back(spark):
+    docs = frame(spark, [(1, "one text", "en", "s")])
+    plan = corpus_pipeline.encode_pieces(spark, docs, "")._jdf.queryExecution().analyzed().toString()
+    assert "text#" not in next(line for line in plan.splitlines() if "MapInArrow" in line)
+
+
 def test_results_still_asked_for_are_not_forgotten(monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED", 10)
     asked = []
@@ -273,7 +280,8 @@ def test_a_hundred_languages(spark):
 
 
 def test_pipeline_runs_over_odd_rows(spark, words, scratch):
-        rows = [(i, prose(words, 40, i % 90), "en", f"src{i % 12}") for i in range(100)]
+    import corpus_pipeline
+    rows = [(i, prose(words, 40, i % 90), "en", f"src{i % 12}") for i in range(100)]
     rows += [(3, None, None, None), (3, "again", "en", None), (None, "no id", "en", "x"), (200, "1 2 3", "fr", "x")]
     os.makedirs(f"{scratch}/t")
     (spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
